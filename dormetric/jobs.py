@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormetric.plans import reports
+from dormetric.plans import quality, reports
 from dormetric.sources.tables import Tables
 
 
@@ -76,3 +76,54 @@ def eviction_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def resident_arrears(spark: SparkSession, root: str) -> DataFrame:
     return reports.resident_arrears(_t(spark, root))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_t(spark, root))
+
+
+def check_phone_format(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_phone_format(_t(spark, root))
+
+
+def check_name_initial(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_name_initial(_t(spark, root))
+
+
+def check_room_number(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_room_number(_t(spark, root))
+
+
+def check_numeric_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_numeric_range(_t(spark, root))
+
+
+def check_year_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_year_range(_t(spark, root))
+
+
+def check_allowed_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_allowed_values(_t(spark, root))
+
+
+def check_width(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_width(_t(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_keys(_t(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, root))
+
+
+def check_alt_phone(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_alt_phone(_t(spark, root))
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_report(_t(spark, root))
