@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormetric.plans import quality, reports
+from dormetric.plans import lookups, occupancy, quality, receivables, reports
 from dormetric.sources.tables import Tables
 
 
@@ -127,3 +127,76 @@ def check_alt_phone(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.data_quality_report(_t(spark, root))
+
+
+# ---------------------------------------------------------------- lookups
+
+
+def student_points(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.student_points(_t(spark, root))
+
+
+def resident_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.resident_contacts(_t(spark, root))
+
+
+def room_availability(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.room_availability(_t(spark, root))
+
+
+def roommates(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.roommates(_t(spark, root))
+
+
+def residence_months(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.residence_months(_t(spark, root))
+
+
+def invoice_totals_by_phone(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.invoice_totals_by_phone(_t(spark, root))
+
+
+# ---------------------------------------------------------------- receivables
+
+
+def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.receivables_aging(_t(spark, root))
+
+
+def monthly_invoice_summary(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.monthly_invoice_summary(_t(spark, root))
+
+
+def arrears_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.arrears_trend_monthly(_t(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.payment_reconciliation(_t(spark, root))
+
+
+def top_debtors_per_dorm(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.top_debtors_per_dorm(_t(spark, root))
+
+
+# ---------------------------------------------------------------- occupancy
+
+
+def occupancy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.occupancy_by_month(_t(spark, root))
+
+
+def overbooked_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.overbooked_rooms(_t(spark, root))
+
+
+def overlapping_stays_by_resident(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.overlapping_stays_by_resident(_t(spark, root))
+
+
+def nationality_mix_by_dorm(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.nationality_mix_by_dorm(_t(spark, root))
+
+
+def faculty_presence_by_dorm(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.faculty_presence_by_dorm(_t(spark, root))
