@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormetric.plans import lookups, occupancy, quality, receivables, reports
+from dormetric.plans import cascade, loading, lookups, occupancy, publishing, quality, receivables, reports, workflows
+from dormetric.session import new_work_dir
+from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 
 
@@ -19,6 +21,11 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _store(spark: SparkSession, purpose: str) -> TableStore:
+    """A fresh table store for one run, under the shared checkpoint folder."""
+    return TableStore(spark, new_work_dir(spark, purpose))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -200,3 +207,79 @@ def nationality_mix_by_dorm(spark: SparkSession, root: str) -> DataFrame:
 
 def faculty_presence_by_dorm(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.faculty_presence_by_dorm(_t(spark, root))
+
+
+# ---------------------------------------------------------------- workflows
+
+
+def dedupe_intake(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.dedupe_intake(_t(spark, root), _store(spark, "dedupe_intake"))
+
+
+def intake_latency_by_kind(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.intake_latency_by_kind(_t(spark, root))
+
+
+def issue_monthly_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.issue_monthly_invoices(_t(spark, root), _store(spark, "invoicing"))
+
+
+def apply_payments(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.apply_payments(_t(spark, root), _store(spark, "payments"))
+
+
+def verify_applications(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.verify_applications(_t(spark, root))
+
+
+def allocate_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.allocate_rooms(_t(spark, root), _store(spark, "allocation"))
+
+
+def exchange_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.exchange_rooms(_t(spark, root), _store(spark, "exchange"))
+
+
+def check_in_out(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.check_in_out(_t(spark, root), _store(spark, "moves"))
+
+
+def assign_stay_ids(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.assign_stay_ids(_t(spark, root), _store(spark, "stay_ids"))
+
+
+# ---------------------------------------------------------------- cascade
+
+
+def cascade_delete_residents(spark: SparkSession, root: str) -> DataFrame:
+    return cascade.cascade_delete_residents(_t(spark, root), _store(spark, "delete_residents"))
+
+
+def cascade_delete_dormitories(spark: SparkSession, root: str) -> DataFrame:
+    return cascade.cascade_delete_dormitories(_t(spark, root), _store(spark, "delete_dormitories"))
+
+
+def restrict_delete_dormitories(spark: SparkSession, root: str) -> DataFrame:
+    return cascade.restrict_delete_dormitories(_t(spark, root))
+
+
+def cascade_update_phone(spark: SparkSession, root: str) -> DataFrame:
+    return cascade.cascade_update_phone(_t(spark, root), _store(spark, "phone_change"))
+
+
+# ---------------------------------------------------------------- loading
+
+
+def load_validated_tables(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_validated_tables(_t(spark, root), _store(spark, "load"))
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    return loading.quarantine_invalid_rows(_t(spark, root), _store(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def publish_arrears_view(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.publish_arrears_view(_t(spark, root), _store(spark, "views"))
