@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dormetric.plans import cascade, loading, lookups, occupancy, publishing, quality, receivables, reports, workflows
 from dormetric.session import new_work_dir
+from dormetric.streaming import intake
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 
@@ -283,3 +284,18 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_arrears_view(spark: SparkSession, root: str) -> DataFrame:
     return publishing.publish_arrears_view(_t(spark, root), _store(spark, "views"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def payments_stream_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return intake.payments_stream_settlement(spark, root, _store(spark, "settlement"))
+
+
+def daily_payments_stream(spark: SparkSession, root: str) -> DataFrame:
+    return intake.daily_payments_stream(spark, root, _store(spark, "daily_payments"))
+
+
+def move_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    return intake.move_counts_stream(spark, root, _store(spark, "move_counts"))

@@ -68,6 +68,23 @@ class TableStore:
         df.write.mode("append").parquet(self.path(name, version))
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def committed(self, name: str, version: int) -> bool:
+        """Whether ``version`` of ``name`` was completely written (has its success marker)."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(self.path(name, version) + "/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(marker))
+
+    def write_version(self, name: str, df: DataFrame, version: int) -> None:
+        """Write ``df`` as exactly ``version`` of ``name``; a committed version is
+        left as it is, so replaying the same write is harmless."""
+        if not self.committed(name, version):
+            df.write.mode("overwrite").parquet(self.path(name, version))
+        self._register(name, version)
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, version))
+
     def _register(self, name: str, version: int) -> None:
         table = self.qualified(name)
         location = self.path(name, version).replace("'", "\\'")
