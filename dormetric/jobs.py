@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormetric.plans import cascade, loading, lookups, occupancy, publishing, quality, receivables, reports, workflows
+from dormetric.plans import cascade, graphs, loading, lookups, matching, models, occupancy, publishing, quality, receivables, reports, sketches, workflows
 from dormetric.session import new_work_dir
 from dormetric.streaming import intake
 from dormetric.sources.store import TableStore
@@ -299,3 +299,55 @@ def daily_payments_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def move_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     return intake.move_counts_stream(spark, root, _store(spark, "move_counts"))
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def household_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.household_clusters(_t(spark, root))
+
+
+def roommate_contact_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.roommate_contact_groups(_t(spark, root))
+
+
+# ---------------------------------------------------------------- matching
+
+
+def stable_room_matching(spark: SparkSession, root: str) -> DataFrame:
+    return matching.stable_room_matching(_t(spark, root))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_payers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_payers_by_month(_t(spark, root))
+
+
+def approx_debt_quantiles_by_dorm(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_debt_quantiles_by_dorm(_t(spark, root))
+
+
+def approx_top_payers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_payers(_t(spark, root))
+
+
+def approx_ranking_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_ranking_percentiles(_t(spark, root))
+
+
+# ---------------------------------------------------------------- models
+
+
+def payment_default_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.payment_default_model(_t(spark, root))
+
+
+def application_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.application_demand_forecast(_t(spark, root))
+
+
+def rent_billing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return models.rent_billing_gaps(_t(spark, root))
