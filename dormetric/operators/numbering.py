@@ -51,8 +51,13 @@ def dense_positions(
     )
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0)))
+    # NULL is a group of its own, so group keys are matched null-safely.
+    b = blocks.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_part").alias("_bpart"), "_offset", "_first")
+    cond = F.col("_part") == F.col("_bpart")
+    for i, g in enumerate(group):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     return (
-        ranged.join(blocks.select(*group, "_part", "_offset", "_first"), [*group, "_part"])
+        ranged.join(b, cond)
         .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long"))
-        .drop("_rid", "_part", "_local", "_offset", "_first")
+        .drop("_rid", "_part", "_local", "_offset", "_first", "_bpart", *[f"_g{i}" for i in range(len(group))])
     )
