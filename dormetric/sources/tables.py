@@ -15,6 +15,17 @@ from dormetric.sources.schemas import SCHEMAS
 
 # Tables whose repeated rows are separate facts.
 BAGS = frozenset({"student_activities"})
+# Tables whose first column never repeats, so they hold no copies.
+UNIQUE_ROWS = frozenset({"activities", "enrollments", "dormitories", "room_types"})
+# Tables whose rows agreeing on these columns are copies of one row. Removing
+# copies by key lets Spark read only the columns a query uses.
+COPY_KEYS = {
+    "students": ("student_id",),
+    "stays": ("stay_id",),
+    "requests": ("request_id",),
+    "rooms": ("dorm_id", "room_no"),
+    "prices": ("dorm_id", "room_type_id"),
+}
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,7 +39,8 @@ class Tables:
     """The housing tables of one folder (or of given DataFrames).
 
     ``t["invoices"]`` is the table with exact copies removed; ``t.raw("invoices")``
-    is the table as stored. Frames are cached per instance so that one query
+    is the table as stored. Copies are removed by the columns that identify a
+    row where the data promises such columns, and by the whole row otherwise. Frames are cached per instance so that one query
     reuses a single plan node per table.
     """
 
@@ -52,7 +64,12 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._clean:
             df = self.raw(name)
-            self._clean[name] = df if name in BAGS else df.distinct()
+            if name in BAGS or name in UNIQUE_ROWS:
+                self._clean[name] = df
+            elif name in COPY_KEYS:
+                self._clean[name] = df.dropDuplicates(list(COPY_KEYS[name]))
+            else:
+                self._clean[name] = df.distinct()
         return self._clean[name]
 
     def with_frame(self, name: str, df: DataFrame) -> Tables:
