@@ -87,7 +87,7 @@ def overlapping_stays_by_resident(t: Tables) -> DataFrame:
 
 def current_residence(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """``dorm_id, phone`` pairs with a current stay."""
-    return t["stays"].where(is_current(as_of)).select("dorm_id", "phone").distinct()
+    return t.rows("stays", "dorm_id", "phone", "date_to").where(is_current(as_of)).select("dorm_id", "phone").distinct()
 
 
 def nationality_mix_by_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -105,7 +105,7 @@ def nationality_mix_by_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame
 
 def faculty_presence_by_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Students of each faculty currently living in each building."""
-    living = current_residence(t, as_of).join(t["students"].select("student_id", "phone"), "phone")
+    living = current_residence(t, as_of).join(t.rows("students", "student_id", "phone"), "phone")
     studying = t["enrollments"].where(
         F.col("date_to").isNull() | (F.col("date_to") > clock(as_of))
     ).select("student_id", F.upper(F.trim("faculty_code")).alias("faculty_code"))

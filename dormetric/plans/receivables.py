@@ -154,7 +154,7 @@ def top_debtors_per_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF, n: int = 3) ->
     The rank filter becomes a per-partition group limit before the shuffle, so
     a crowded building never sends all its residents to one task.
     """
-    residents = t["stays"].where(is_current(as_of)).select("dorm_id", "phone").distinct()
+    residents = t.rows("stays", "dorm_id", "phone", "date_to").where(is_current(as_of)).select("dorm_id", "phone").distinct()
     debt = overdue_debt_by_phone(t, as_of).where(F.col("debt") > 0)
     w = Window.partitionBy("dorm_id").orderBy(F.desc("debt"), F.asc("phone"))
     return (

@@ -32,7 +32,7 @@ def approx_distinct_payers_by_month(t: Tables, rsd: float = 0.01) -> DataFrame:
 def approx_debt_quantiles_by_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Approximate median, 90th and 99th percentile of overdue debt of each
     building's current residents (0 for residents with none)."""
-    residents = t["stays"].where(is_current(as_of)).select("dorm_id", "phone").distinct()
+    residents = t.rows("stays", "dorm_id", "phone", "date_to").where(is_current(as_of)).select("dorm_id", "phone").distinct()
     debt = overdue_debt_by_phone(t, as_of)
     q = F.percentile_approx(F.col("d"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (

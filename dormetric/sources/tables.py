@@ -66,12 +66,23 @@ class Tables:
             df = self.raw(name)
             if name in BAGS or name in UNIQUE_ROWS:
                 self._clean[name] = df
-            elif name in COPY_KEYS:
-                self._clean[name] = df.dropDuplicates(list(COPY_KEYS[name]))
             else:
                 self._clean[name] = df.distinct()
         return self._clean[name]
 
+    def rows(self, name: str, *cols: str) -> DataFrame:
+        """Columns ``cols`` of ``name``, one row per distinct row of the table.
+
+        Where the data names the columns identifying a row, copies are removed
+        over those columns plus ``cols`` only, so the scan reads no more.
+        """
+        if name in BAGS or name in UNIQUE_ROWS:
+            return self.raw(name).select(*cols)
+        if name in COPY_KEYS:
+            keep = list(dict.fromkeys([*COPY_KEYS[name], *cols]))
+            return self.raw(name).select(*keep).distinct().select(*cols)
+        return self[name].select(*cols)
+
     def with_frame(self, name: str, df: DataFrame) -> Tables:
         """A copy of these tables with ``name`` replaced."""
         frames = {k: v for k, v in self._frames.items()}
