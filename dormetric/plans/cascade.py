@@ -183,3 +183,21 @@ UNION ALL SELECT 'student_activities', COUNT(*), COUNT(*) FILTER (WHERE student_
 UNION ALL SELECT 'enrollments', COUNT(*), COUNT(*) FILTER (WHERE student_id IN (SELECT student_id FROM s)),
        COUNT(*) - COUNT(*) FILTER (WHERE student_id IN (SELECT student_id FROM s)) FROM enrollments
 """
+
+CASCADE_DELETE_DORMITORIES_SQL = """
+WITH ids AS (SELECT * FROM (VALUES (1), (3), (5)) v(dorm_id)),
+blocked AS (SELECT COUNT(*) > 0 AS b FROM rooms r WHERE r.dorm_id IN (SELECT dorm_id FROM ids)
+            AND NOT EXISTS (SELECT 1 FROM prices p WHERE p.dorm_id = r.dorm_id AND p.room_type_id = r.room_type_id)),
+gone AS (SELECT dorm_id FROM ids WHERE NOT (SELECT b FROM blocked)),
+rp AS (SELECT DISTINCT dorm_id, room_type_id FROM prices WHERE dorm_id IN (SELECT dorm_id FROM gone)),
+rr AS (SELECT DISTINCT r.room_no, r.dorm_id FROM rooms r JOIN rp ON rp.dorm_id = r.dorm_id AND rp.room_type_id = r.room_type_id),
+c AS (
+  SELECT 'dormitories' AS table_name, COUNT(*) AS rows_before,
+         COUNT(*) FILTER (WHERE dorm_id IN (SELECT dorm_id FROM gone)) AS rows_removed FROM dormitories
+  UNION ALL SELECT 'prices', COUNT(*), COUNT(*) FILTER (WHERE dorm_id IN (SELECT dorm_id FROM gone)) FROM prices
+  UNION ALL SELECT 'rooms', COUNT(*), COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM rr WHERE rr.room_no = rooms.room_no
+                                                                   AND rr.dorm_id = rooms.dorm_id)) FROM rooms
+  UNION ALL SELECT 'stays', COUNT(*), COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM rr WHERE rr.room_no = stays.room_no
+                                                                   AND rr.dorm_id = stays.dorm_id)) FROM stays)
+SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM c
+"""

@@ -113,7 +113,8 @@ def test_check_in_out_opens_and_closes(spark, store):
         ],
     )
     got = sorted((r.request_id, r.stay_id or 0, r.status) for r in workflows.check_in_out(t, store).collect())
-    assert got == [(1, 6, "done"), (2, 0, "refused"), (3, 5, "done"), (3, 6, "done"), (4, 0, "refused")]
+    # Both check-outs fall inside both open stays; the earlier one sets the end.
+    assert got == [(1, 6, "done"), (2, 0, "refused"), (3, 5, "done"), (3, 6, "done"), (4, 5, "done"), (4, 6, "done")]
     ends = {r.stay_id: r.date_to for r in store.read("stays").collect()}
     assert ends == {5: D(2024, 2, 1), 6: D(2024, 2, 1)}
 
