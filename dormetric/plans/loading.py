@@ -68,6 +68,24 @@ def _batch_violations(t: Tables, store: TableStore, table: str, batch: DataFrame
     return out.distinct()
 
 
+def admit_batch(t: Tables, store: TableStore, table: str, batch: DataFrame) -> DataFrame:
+    """Append ``batch`` to ``table`` only when none of its rows breaks a rule.
+
+    Returns the violations found (empty when the batch was written). The batch
+    is checkpointed first, so the rows checked are the rows written.
+    """
+    coerced = coerce_batch(batch, table).checkpoint(eager=True)
+    found = _batch_violations(t, store, table, coerced).checkpoint(eager=True)
+    if found.isEmpty():
+        store.append(table, coerced.drop("_conversion"))
+    return found
+
+
+def append_rows(store: TableStore, table: str, batch: DataFrame) -> None:
+    """Append rows by column name; omitted columns take their defaults, no checks."""
+    store.append(table, coerce_batch(batch, table).drop("_conversion"))
+
+
 def load_validated_tables(t: Tables, store: TableStore) -> DataFrame:
     """Load every raw table, parents first, writing a table only when its whole batch is valid.
 

@@ -135,8 +135,8 @@ def application_demand_forecast(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataF
     ts = to_datetime(as_of) or dt.datetime.now()
     this_year = ts.year if ts.month >= 10 else ts.year - 1
     apps = (
-        requests_once(t)
-        .where((F.col("kind") == "application") & F.col("dorm_id").isNotNull())
+        requests_once(t, ("application",))
+        .where(F.col("dorm_id").isNotNull())
         .withColumn("year", academic_year(F.col("event_date")))
         .where(F.col("year") <= this_year)
         .groupBy("dorm_id", "year")

@@ -13,16 +13,26 @@ from dormetric.plans.reports import overdue_debt_by_phone
 from dormetric.sources.tables import Tables
 
 
-def requests_once(t: Tables) -> DataFrame:
-    """The intake log with each request_id once (repeated deliveries are copies)."""
-    return t.raw("requests").dropDuplicates(["request_id"])
+def requests_once(t: Tables, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """The intake log (optionally only ``kinds``) with each request_id once.
+
+    Repeated deliveries are exact copies, so a hash de-duplication of whole
+    rows keeps one; the kind filter is applied before it, at the scan.
+    """
+    raw = t.raw("requests")
+    if kinds is not None:
+        raw = raw.where(F.col("kind").isin(list(kinds)))
+    return raw.distinct()
 
 
 def payments(t: Tables) -> DataFrame:
     """Payment requests, each once, with ``invoice_key`` normalized."""
+    cols = ["request_id", "phone", "invoice_no", "amount", "event_date", "received_at"]
     return (
-        requests_once(t)
+        t.raw("requests")
         .where(F.col("kind") == "payment")
+        .select(*cols)
+        .distinct()
         .withColumn("invoice_key", normalize_invoice_no(F.col("invoice_no")))
     )
 

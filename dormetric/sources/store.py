@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from dormetric.sources.schemas import LOAD_ORDER, SCHEMAS
+
 VERSION_PROPERTY = "dormetric.version"
 
 
@@ -102,3 +104,26 @@ class TableStore:
         return self.spark.table(view)
 
 
+
+
+def create_tables(store: TableStore, tables=None) -> list[str]:
+    """Create the housing tables, typed and empty, parents first."""
+    created = []
+    for name in tables or LOAD_ORDER:
+        if not store.exists(name):
+            store.write(name, store.spark.createDataFrame([], SCHEMAS[name]))
+            created.append(name)
+    return created
+
+
+def drop_tables(store: TableStore, tables=None) -> list[str]:
+    """Drop the housing tables from the catalog, children first; repeatable.
+
+    Only catalog entries are dropped; the version folders stay where they are.
+    """
+    dropped = []
+    for name in reversed(tables or LOAD_ORDER):
+        if store.exists(name):
+            store.spark.sql(f"DROP TABLE IF EXISTS {store.qualified(name)}")
+            dropped.append(name)
+    return dropped

@@ -197,3 +197,27 @@ def test_default_model_beats_chance_on_held_out_invoices(spark, data_dir):
     model = models.default_model_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.6
+
+
+def test_store_round_trip_and_batch_admission(spark, store):
+    from dormetric.sources.store import create_tables, drop_tables
+
+    assert "residents" in create_tables(store)
+    assert store.read("residents").count() == 0
+    # Invented rows; the second batch repeats a stored phone and is rejected whole.
+    good = spark.createDataFrame([("600000001", "Anna", "Nowak")], "phone string, first_name string, last_name string")
+    t = Tables.from_frames(spark, {"residents": good})
+    assert loading.admit_batch(t, store, "residents", good).isEmpty()
+    clash = spark.createDataFrame(
+        [("600000001", "Anna", "Nowak"), ("600000002", "Jan", "Kowalski")], "phone string, first_name string, last_name string"
+    )
+    found = loading.admit_batch(t.with_frame("residents", clash), store, "residents", clash)
+    assert {r.rule for r in found.collect()} == {"unique:phone"}
+    assert store.read("residents").count() == 1
+    # Omitted is_paid takes its default; an explicit NULL would stay NULL.
+    loading.append_rows(store, "invoices", spark.createDataFrame(
+        [("FV/1", D(2024, 1, 1), Decimal("10.00"), "600000001")], "invoice_no string, issue_date date, amount decimal(10,2), phone string"
+    ))
+    assert [r.is_paid for r in store.read("invoices").collect()] == [False]
+    assert drop_tables(store)[0] == "stays"
+    assert not store.exists("residents")
