@@ -169,3 +169,38 @@ def test_phone_rule_rejects_line_break_and_short(spark):
     t = make(spark, residents=[("600000001", "A", "B"), ("60000001", "A", "B"), ("600000002\n", "A", "B")])
     got = {r[2] for r in rows(quality.violations(t, ["phone"], ["residents"]))}
     assert got == {"60000001", "600000002\n"}
+
+
+def test_resident_contacts_match_trimmed_names_case_insensitively(spark):
+    # Invented residents; one name appears with padding and lower case.
+    t = make(
+        spark,
+        residents=[("600000001", "Anna", "Nowak"), ("600000002", " anna", "NOWAK "), ("600000003", "Ewa", "Nowak"), ("600000004", "Ánna", "Nowak")],
+        students=[(1, "600000001", "600000009", "P", "x"), (2, "600000001", None, "P", "y")],
+    )
+    got = rows(lookups.resident_contacts(t, [("ANNA", "nowak")]))
+    assert got == [
+        ("600000001", "Anna", "Nowak", 1, "600000009"),
+        ("600000001", "Anna", "Nowak", 2, None),
+        ("600000002", " anna", "NOWAK ", None, None),
+    ]
+    everyone = {r[0] for r in rows(lookups.resident_contacts(t, [(None, "Nowak")]))}
+    assert everyone == {"600000001", "600000002", "600000003", "600000004"}
+
+
+def test_published_view_reads_the_clock_at_query_time(spark):
+    import tempfile
+
+    from dormetric.plans.publishing import arrears_view_sql, publish_arrears_view
+    from dormetric.sources.store import TableStore
+
+    t = make(
+        spark,
+        residents=[("600000001", "Anna", "Nowak")],
+        invoices=[("FV/1", D(2099, 1, 1), False, Decimal("10.00"), "600000001")],
+    )
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert "localtimestamp()" in arrears_view_sql(store, None)
+    assert publish_arrears_view(t, store, None).count() == 0  # issued in the future: not overdue yet
+    at = rows(publish_arrears_view(t, store, dt.datetime(2099, 3, 1)))
+    assert at == [("600000001", "Anna", "Nowak", Decimal("10.00"))]
