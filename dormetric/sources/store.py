@@ -70,26 +70,50 @@ class TableStore:
         df.write.mode("append").parquet(self.path(name, version))
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def committed(self, name: str, version: int) -> bool:
-        """Whether ``version`` of ``name`` was completely written (has its success marker)."""
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(self.path(name, version) + "/_SUCCESS")
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+    def _attempts(self, name: str, version: int):
+        """Folders one version may live in: the plain one, then retry folders."""
+        base = self.path(name, version)
+        yield base
+        n = 1
+        while True:
+            yield f"{base}-retry{n}"
+            n += 1
+
+    def committed_path(self, name: str, version: int) -> str | None:
+        """The completely written folder of ``version`` (with its success marker), if any."""
+        for path in self._attempts(name, version):
+            if not self._exists(path):
+                return None
+            if self._exists(path + "/_SUCCESS"):
+                return path
 
     def write_version(self, name: str, df: DataFrame, version: int) -> None:
-        """Write ``df`` as exactly ``version`` of ``name``; a committed version is
-        left as it is, so replaying the same write is harmless."""
-        if not self.committed(name, version):
-            df.write.mode("overwrite").parquet(self.path(name, version))
-        self._register(name, version)
+        """Write ``df`` as exactly ``version`` of ``name``.
+
+        A committed version is left as it is, so replaying the same write is
+        harmless; a folder left incomplete by an interrupted attempt is kept
+        and the write goes to the next retry folder.
+        """
+        path = self.committed_path(name, version)
+        if path is None:
+            path = next(p for p in self._attempts(name, version) if not self._exists(p))
+            df.write.mode("errorifexists").parquet(path)
+        self._register(name, version, path)
 
     def read_version(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, version))
+        path = self.committed_path(name, version)
+        if path is None:
+            raise FileNotFoundError(f"version {version} of {name} was never completed")
+        return self.spark.read.parquet(path)
 
-    def _register(self, name: str, version: int) -> None:
+    def _register(self, name: str, version: int, path: str | None = None) -> None:
         table = self.qualified(name)
-        location = self.path(name, version).replace("'", "\\'")
+        location = (path or self.path(name, version)).replace("'", "\\'")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
             f"CREATE TABLE {table} USING parquet LOCATION '{location}' "
