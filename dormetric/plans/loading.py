@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dormetric.functions.text import key_text
 from dormetric.plans.quality import ALL_KINDS, _sql_checks, _sql_key, violations
 from dormetric.sources.schemas import LOAD_ORDER, RULES, SCHEMAS
+from dormetric.session import ensure_checkpoint_dir
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 
@@ -89,42 +90,58 @@ def append_rows(store: TableStore, table: str, batch: DataFrame) -> None:
 def load_validated_tables(t: Tables, store: TableStore) -> DataFrame:
     """Load every raw table, parents first, writing a table only when its whole batch is valid.
 
-    A table already loaded into ``store`` by an earlier run is not written
-    again, so a rerun never writes a row twice.
+    Row counts and violation counts of all tables are each computed in one
+    job; only the per-table verdicts reach the driver. A table already loaded
+    into ``store`` by an earlier run is not written again, so a rerun never
+    writes a row twice.
     """
     spark = t.spark
     loaded = set()
     if store.exists(LOAD_LEDGER):
         loaded = {r["table_name"] for r in store.read(LOAD_LEDGER).collect()}
+    batches = {table: coerce_batch(t.raw(table), table) for table in LOAD_ORDER}
+    counts = None
+    found = None
+    for table, batch in batches.items():
+        c = batch.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), "n")
+        v = _batch_violations(t, store, table, batch).select(F.lit(table).alias("table_name"), "rule", "row_key")
+        counts = c if counts is None else counts.unionByName(c)
+        found = v if found is None else found.unionByName(v)
+    rows_read = {r["table_name"]: r["n"] for r in counts.collect()}
+    bad = {r["table_name"]: r["n"] for r in found.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     results = []
     for table in LOAD_ORDER:
-        batch = coerce_batch(t.raw(table), table)
-        rows_read = batch.count()
-        n_bad = _batch_violations(t, store, table, batch).count()
+        n_bad = bad.get(table, 0)
         admitted = n_bad == 0
         written = 0
         if admitted and table not in loaded:
-            store.write(table, batch.drop("_conversion"))
+            store.write(table, batches[table].drop("_conversion"))
             store.append(LOAD_LEDGER, spark.createDataFrame([(table,)], "table_name string"))
-            written = rows_read
-        results.append((table, rows_read, n_bad, admitted, written))
+            written = rows_read[table]
+        results.append((table, rows_read[table], n_bad, admitted, written))
     return spark.createDataFrame(results, LOAD_SCHEMA)
 
 
 def quarantine_invalid_rows(t: Tables, store: TableStore) -> DataFrame:
     """Write valid rows to the stored tables and invalid rows, with the rules
-    they break, to a ``quarantine`` table. Returns per-table counts."""
+    they break, to a ``quarantine`` table. Returns per-table counts.
+
+    The violations of all tables are found in one job and materialized; each
+    table is then split by one join against its violating keys.
+    """
+    ensure_checkpoint_dir(t.spark)
+    broken = (
+        violations(t, ALL_KINDS, LOAD_ORDER)
+        .groupBy("table_name", "row_key")
+        .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+        .checkpoint(eager=True)
+    )
     summary = []
     for table in LOAD_ORDER:
         rules = RULES[table]
         rows = t.raw(table).distinct().withColumn("_row_key", key_text(*rules.key))
-        broken = (
-            violations(t, ALL_KINDS, [table])
-            .groupBy("row_key")
-            .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-            .withColumnRenamed("row_key", "_row_key")
-        )
-        tagged = rows.join(broken, "_row_key", "left").checkpoint(eager=True)
+        mine = broken.where(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "rules")
+        tagged = rows.join(mine, "_row_key", "left").checkpoint(eager=True)
         store.write(table, tagged.where(F.col("rules").isNull()).drop("_row_key", "rules"))
         bad = tagged.where(F.col("rules").isNotNull())
         payload = F.to_json(F.struct(*[F.col(c) for c in t.raw(table).columns]))

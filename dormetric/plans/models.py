@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dormetric.functions.clock import DEFAULT_AS_OF, AsOf, clock, is_current, to_datetime
 from dormetric.functions.money import total_or_zero
 from dormetric.plans.receivables import payments, requests_once
+from dormetric.session import ensure_checkpoint_dir
 from dormetric.sources.tables import Tables
 
 FEATURES = [
@@ -89,11 +90,11 @@ def default_training_split(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def default_model_pipeline() -> Pipeline:
+    """Assembled features into a logistic regression (which standardizes internally)."""
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01, tol=1e-5),
         ]
     )
 
@@ -104,7 +105,11 @@ def payment_default_model(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     Returns ``invoice_no, phone, issue_date, amount, default_probability,
     predicted_default`` for every unpaid invoice younger than the maturity age.
     """
-    labelled, current = default_training_split(invoice_features(t, as_of))
+    ensure_checkpoint_dir(t.spark)
+    # Features are joined once and materialized: training iterates over them
+    # and scoring reads them again.
+    features = invoice_features(t, as_of).checkpoint(eager=True)
+    labelled, current = default_training_split(features)
     model = default_model_pipeline().fit(labelled)
     scored = model.transform(current)
     return scored.select(

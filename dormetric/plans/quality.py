@@ -53,21 +53,25 @@ def row_rule_conditions(rules: TableRules, kinds: Iterable[str]) -> list[tuple[s
 
 
 def row_violations(df: DataFrame, table: str, kinds: Iterable[str] = ROW_KINDS) -> DataFrame | None:
-    """Row-level violations of one table in a single projection: one array of
-    broken rules per row, exploded. ``None`` when the table has no such rule."""
+    """Row-level violations of one table from a single scan: rows breaking any
+    rule, then one row per broken rule. ``None`` when the table has no such rule."""
     rules = RULES[table]
     conds = row_rule_conditions(rules, kinds)
     if not conds:
         return None
-    # coalesce(cond, false): a NULL comparison is not a violation.
-    broken = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in conds]),
-        lambda x: x.isNotNull(),
-    )
+    # coalesce(cond, false): a NULL comparison is not a violation. The combined
+    # test is one generated predicate; rule names are listed only for the
+    # (rare) rows that fail it.
+    flags = [(name, F.coalesce(cond, F.lit(False))) for name, cond in conds]
+    any_broken = flags[0][1]
+    for _, flag in flags[1:]:
+        any_broken = any_broken | flag
+    names = F.array(*[F.when(flag, F.lit(name)) for name, flag in flags])
     return (
-        df.select(key_text(*rules.key).alias("row_key"), broken.alias("rules"))
-        .where(F.size("rules") > 0)
-        .select(F.lit(table).alias("table_name"), F.explode("rules").alias("rule"), "row_key")
+        df.where(any_broken)
+        .select(key_text(*rules.key).alias("row_key"), F.explode(names).alias("rule"))
+        .where(F.col("rule").isNotNull())
+        .select(F.lit(table).alias("table_name"), "rule", "row_key")
     )
 
 
