@@ -10,6 +10,7 @@ reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 
 LOAD_SCHEMA = "table_name string, rows_read bigint, violations bigint, admitted boolean, rows_written bigint"
+QUARANTINE_SCHEMA = "table_name string, rows_read bigint, rows_accepted bigint, rows_quarantined bigint"
 LOAD_LEDGER = "load_ledger"
 
 # Defaults of omitted columns; an explicit NULL stays NULL.
@@ -127,7 +129,8 @@ def quarantine_invalid_rows(t: Tables, store: TableStore) -> DataFrame:
     they break, to a ``quarantine`` table. Returns per-table counts.
 
     The violations of all tables are found in one job and materialized; each
-    table is then split by one join against its violating keys.
+    table is split by one join against its violating keys. The split rows are
+    kept (memory, else disk) while they are written and counted.
     """
     ensure_checkpoint_dir(t.spark)
     broken = (
@@ -139,27 +142,29 @@ def quarantine_invalid_rows(t: Tables, store: TableStore) -> DataFrame:
     summary = []
     for table in LOAD_ORDER:
         rules = RULES[table]
-        rows = t.raw(table).distinct().withColumn("_row_key", key_text(*rules.key))
+        raw = t.raw(table)
+        rows = raw.distinct().withColumn("_row_key", key_text(*rules.key))
         mine = broken.where(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "rules")
-        tagged = rows.join(mine, "_row_key", "left").checkpoint(eager=True)
-        store.write(table, tagged.where(F.col("rules").isNull()).drop("_row_key", "rules"))
-        bad = tagged.where(F.col("rules").isNotNull())
-        payload = F.to_json(F.struct(*[F.col(c) for c in t.raw(table).columns]))
-        store.append(
-            "quarantine",
-            bad.select(F.lit(table).alias("table_name"), F.col("_row_key").alias("row_key"), "rules", payload.alias("row")),
-        )
-        summary.append(
-            tagged.agg(
+        tagged = rows.join(mine, "_row_key", "left").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = tagged.agg(
                 F.count(F.lit(1)).alias("rows_read"),
                 F.count(F.when(F.col("rules").isNull(), 1)).alias("rows_accepted"),
                 F.count("rules").alias("rows_quarantined"),
-            ).select(F.lit(table).alias("table_name"), "rows_read", "rows_accepted", "rows_quarantined")
-        )
-    out = summary[0]
-    for s in summary[1:]:
-        out = out.unionByName(s)
-    return out
+            ).first()
+            summary.append((table, counts["rows_read"], counts["rows_accepted"], counts["rows_quarantined"]))
+            store.write(table, tagged.where(F.col("rules").isNull()).drop("_row_key", "rules"))
+            if counts["rows_quarantined"]:
+                payload = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
+                store.append(
+                    "quarantine",
+                    tagged.where(F.col("rules").isNotNull()).select(
+                        F.lit(table).alias("table_name"), F.col("_row_key").alias("row_key"), "rules", payload.alias("row")
+                    ),
+                )
+        finally:
+            tagged.unpersist()
+    return t.spark.createDataFrame(summary, QUARANTINE_SCHEMA)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -33,3 +33,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/dormetric/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def recommended_settings(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are designed for on a large cluster.
+
+    Adaptive execution re-plans joins from measured sizes (broadcasting only
+    what is measured small), splits skewed join partitions and coalesces small
+    ones; the RocksDB state store keeps streaming de-duplication state off the
+    JVM heap. Apply with ``SparkSession.builder.config(map=...)``.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return settings
