@@ -11,11 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormetric.plans import cascade, graphs, loading, lookups, matching, models, occupancy, publishing, quality, receivables, reports, sketches, workflows
+from dormetric.plans import (
+    cascade,
+    graphs,
+    loading,
+    lookups,
+    matching,
+    models,
+    occupancy,
+    publishing,
+    quality,
+    receivables,
+    reports,
+    sketches,
+    workflows,
+)
 from dormetric.session import new_work_dir
-from dormetric.streaming import intake
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
+from dormetric.streaming import intake
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
