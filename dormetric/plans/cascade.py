@@ -201,3 +201,15 @@ c AS (
                                                                    AND rr.dorm_id = stays.dorm_id)) FROM stays)
 SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM c
 """
+
+CASCADE_UPDATE_PHONE_SQL = """
+WITH bad AS (SELECT DISTINCT phone AS old_phone, lpad(phone, 9, '0') AS new_phone FROM residents
+             WHERE NOT regexp_full_match(phone, '[0-9]{9}') AND regexp_full_match(phone, '[0-9]{1,8}')),
+uses AS (SELECT p, COUNT(*) AS n FROM (SELECT old_phone AS p FROM bad UNION ALL SELECT new_phone FROM bad) GROUP BY p),
+ok AS (SELECT * FROM bad WHERE new_phone NOT IN (SELECT phone FROM residents)
+       AND (SELECT n FROM uses WHERE p = old_phone) = 1 AND (SELECT n FROM uses WHERE p = new_phone) = 1)
+SELECT 'residents' AS table_name, COUNT(*) FILTER (WHERE phone IN (SELECT old_phone FROM ok)) AS rows_rewritten FROM residents
+UNION ALL SELECT 'invoices', COUNT(*) FILTER (WHERE phone IN (SELECT old_phone FROM ok)) FROM invoices
+UNION ALL SELECT 'students', COUNT(*) FILTER (WHERE phone IN (SELECT old_phone FROM ok)) FROM students
+UNION ALL SELECT 'stays', COUNT(*) FILTER (WHERE phone IN (SELECT old_phone FROM ok)) FROM stays
+"""

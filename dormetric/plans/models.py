@@ -196,15 +196,14 @@ def rent_billing_gaps(t: Tables, as_of: AsOf = DEFAULT_AS_OF, since: dt.date = d
     """
     today = F.to_date(clock(as_of))
     priced = t["rooms"].join(t["prices"], ["dorm_id", "room_type_id"]).select("room_no", "dorm_id", "price")
-    last = F.least(F.coalesce(F.date_sub("date_to", 1), today), today)
-    months = F.sequence(
-        F.greatest(F.trunc("date_from", "month"), F.lit(since)), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")
-    )
+    last = F.trunc(F.least(F.coalesce(F.date_sub("date_to", 1), today), today), "month")
+    first = F.greatest(F.trunc("date_from", "month"), F.lit(since))
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     stay_months = (
         t["stays"]
         .where(F.col("date_to").isNull() | (F.col("date_to") > F.col("date_from")))
         .join(priced, ["room_no", "dorm_id"])
-        .where(F.trunc("date_from", "month") <= F.trunc(last, "month"))
+        .where(first <= last)
         .select("stay_id", "phone", "dorm_id", "room_no", "price", F.explode(months).alias("month"))
     )
     billed = t["invoices"].groupBy("phone", F.trunc("issue_date", "month").alias("month")).agg(
@@ -228,3 +227,24 @@ def rent_billing_gaps(t: Tables, as_of: AsOf = DEFAULT_AS_OF, since: dt.date = d
             (F.col("expected") - F.col("billed")).cast("decimal(18,2)").alias("shortfall"),
         )
     )
+
+
+RENT_BILLING_GAPS_SQL = """
+WITH sy AS (SELECT DISTINCT * FROM stays WHERE date_to IS NULL OR date_to > date_from),
+r AS (SELECT DISTINCT * FROM rooms), p AS (SELECT DISTINCT * FROM prices), inv AS (SELECT DISTINCT * FROM invoices),
+pr AS (SELECT r.room_no, r.dorm_id, p.price FROM r JOIN p ON p.dorm_id = r.dorm_id AND p.room_type_id = r.room_type_id),
+b AS (SELECT sy.stay_id, sy.phone, sy.dorm_id, sy.room_no, pr.price,
+             greatest(date_trunc('month', sy.date_from), DATE '2000-01-01') AS m0,
+             date_trunc('month', least(COALESCE(sy.date_to - 1, DATE '2024-03-15'), DATE '2024-03-15')) AS m1
+      FROM sy JOIN pr ON pr.room_no = sy.room_no AND pr.dorm_id = sy.dorm_id),
+sm AS (SELECT stay_id, phone, dorm_id, room_no, price, CAST(unnest(generate_series(m0, m1, INTERVAL 1 MONTH)) AS DATE) AS month
+       FROM b WHERE m0 <= m1),
+e AS (SELECT phone, month, SUM(price) AS expected FROM sm GROUP BY 1, 2),
+bl AS (SELECT phone, CAST(date_trunc('month', issue_date) AS DATE) AS month, SUM(amount) AS billed FROM inv GROUP BY 1, 2)
+SELECT sm.stay_id, sm.phone, sm.dorm_id, sm.room_no, sm.month, sm.price AS list_price,
+       CAST(e.expected AS DECIMAL(18,2)) AS expected_total, CAST(COALESCE(bl.billed, 0) AS DECIMAL(18,2)) AS billed,
+       CAST(e.expected - COALESCE(bl.billed, 0) AS DECIMAL(18,2)) AS shortfall
+FROM sm JOIN e ON e.phone = sm.phone AND e.month = sm.month
+LEFT JOIN bl ON bl.phone = sm.phone AND bl.month = sm.month
+WHERE COALESCE(bl.billed, 0) < e.expected
+"""

@@ -204,3 +204,20 @@ def test_published_view_reads_the_clock_at_query_time(spark):
     assert publish_arrears_view(t, store, None).count() == 0  # issued in the future: not overdue yet
     at = rows(publish_arrears_view(t, store, dt.datetime(2099, 3, 1)))
     assert at == [("600000001", "Anna", "Nowak", Decimal("10.00"))]
+
+
+def test_billing_gaps_skip_stays_before_the_billing_era(spark):
+    from dormetric.plans import models
+
+    t = make(
+        spark,
+        rooms=[("101", 1, 1)],
+        prices=[(1, 1, Decimal("500.00"))],
+        stays=[
+            (1, D(1999, 3, 1), D(1999, 9, 1), "600000001", "101", 1),
+            (2, D(2024, 1, 15), D(2024, 3, 1), "600000002", "101", 1),
+        ],
+        invoices=[("FV/1", D(2024, 1, 20), False, Decimal("500.00"), "600000002")],
+    )
+    got = [(r.stay_id, r.month, r.billed) for r in models.rent_billing_gaps(t, dt.datetime(2024, 3, 15)).collect()]
+    assert got == [(2, D(2024, 2, 1), Decimal("0.00"))]
