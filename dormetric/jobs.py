@@ -365,3 +365,10 @@ def application_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def rent_billing_gaps(spark: SparkSession, root: str) -> DataFrame:
     return models.rent_billing_gaps(_t(spark, root))
+
+
+# ---------------------------------------------------------------- receivables
+
+
+def invoice_reissues(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.invoice_reissues(_t(spark, root))

@@ -175,6 +175,26 @@ def top_debtors_per_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF, n: int = 3) ->
     )
 
 
+def invoice_reissues(t: Tables) -> DataFrame:
+    """Invoice numbers issued again with another amount (corrected re-issues).
+
+    One row per such number: the distinct rows holding it, its amounts in
+    ascending order, the paid total among those rows, and the issue-date span.
+    """
+    return (
+        t["invoices"]
+        .groupBy("invoice_no")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sort_array(F.collect_set("amount")).alias("amounts"),
+            total_or_zero(F.when(F.col("is_paid") == F.lit(True), F.col("amount"))).alias("paid_amount"),
+            F.min("issue_date").alias("first_issued"),
+            F.max("issue_date").alias("last_issued"),
+        )
+        .where(F.size("amounts") > 1)
+    )
+
+
 RECEIVABLES_AGING_SQL = """
 WITH inv AS (SELECT DISTINCT * FROM invoices WHERE is_paid = false AND issue_date <= DATE '2024-03-15'),
 a AS (SELECT *, DATE '2024-03-15' - issue_date AS age FROM inv)
@@ -237,3 +257,11 @@ r AS (SELECT sy.dorm_id, sy.phone, d.debt,
       FROM sy JOIN d ON d.phone = sy.phone)
 SELECT dorm_id, CAST(rank AS INTEGER) AS rank, phone, CAST(debt AS DECIMAL(18,2)) AS debt FROM r WHERE rank <= 3
 """
+
+INVOICE_REISSUES_SQL = """
+WITH inv AS (SELECT DISTINCT * FROM invoices)
+SELECT invoice_no, CAST(COUNT(*) AS BIGINT) AS rows, list_sort(list(DISTINCT amount)) AS amounts,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE is_paid = true), 0) AS DECIMAL(18,2)) AS paid_amount,
+       min(issue_date) AS first_issued, max(issue_date) AS last_issued
+FROM inv GROUP BY invoice_no HAVING COUNT(DISTINCT amount) > 1
+"""
