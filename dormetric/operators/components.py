@@ -43,6 +43,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether the edges (each ``u > v``) form disjoint stars around their
+    smallest nodes: every leaf has one centre and no centre is a leaf. Then
+    each star is a whole component and the rounds are done."""
+    roles = edges.select(F.col("u").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("v").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    clash = roles.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
+    return clash.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``node, component, component_size`` for every node.
 
@@ -50,15 +61,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     same type. Self-loops and repeated edges are ignored.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
+    # Every edge is kept as (larger, smaller): a leaf and its candidate centre.
     e = edges.where(F.col("u") != F.col("v")).select(
-        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        stable = nxt.count() == e.count() and nxt.exceptAll(e).isEmpty()
-        e = nxt
-        if stable:
+        if _are_stars(e):
             break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest node.

@@ -89,6 +89,20 @@ def test_components_on_a_long_chain_and_isolated_nodes(spark):
     assert got[f"p{n:04d}"] == (f"p{n:04d}", 1)
 
 
+def test_components_label_small_graphs_by_their_smallest_node(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("e",)], "node string")
+    cases = [
+        ([("b", "a")], {"a": "a", "b": "a", "c": "c"}),
+        ([("a", "b")], {"a": "a", "b": "a"}),
+        ([("c", "b"), ("c", "a")], {"a": "a", "b": "a", "c": "a"}),  # a star whose centre is not the smallest
+        ([("d", "e"), ("b", "c"), ("c", "d")], {"b": "b", "c": "b", "d": "b", "e": "b", "a": "a"}),
+    ]
+    for pairs, want in cases:
+        edges = spark.createDataFrame(pairs, "u string, v string")
+        got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+        assert {k: got[k] for k in want} == want, pairs
+
+
 def _brute_force_da(prefs, places, score):
     """Textbook student-proposing deferred acceptance."""
     nxt = {s: 0 for s in prefs}
