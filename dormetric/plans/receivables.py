@@ -178,20 +178,24 @@ def top_debtors_per_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF, n: int = 3) ->
 def invoice_reissues(t: Tables) -> DataFrame:
     """Invoice numbers issued again with another amount (corrected re-issues).
 
-    One row per such number: the distinct rows holding it, its amounts in
-    ascending order, the paid total among those rows, and the issue-date span.
+    One row per such number: the distinct rows holding it, how many different
+    amounts, the smallest and largest, the paid total among those rows, and
+    the issue-date span. Only counts and extremes are kept per number, so a
+    number repeated on millions of rows is still a handful of values.
     """
     return (
         t["invoices"]
         .groupBy("invoice_no")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sort_array(F.collect_set("amount")).alias("amounts"),
+            F.count_distinct("amount").alias("amounts"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
             total_or_zero(F.when(F.col("is_paid") == F.lit(True), F.col("amount"))).alias("paid_amount"),
             F.min("issue_date").alias("first_issued"),
             F.max("issue_date").alias("last_issued"),
         )
-        .where(F.size("amounts") > 1)
+        .where(F.col("amounts") > 1)
     )
 
 
@@ -260,7 +264,8 @@ SELECT dorm_id, CAST(rank AS INTEGER) AS rank, phone, CAST(debt AS DECIMAL(18,2)
 
 INVOICE_REISSUES_SQL = """
 WITH inv AS (SELECT DISTINCT * FROM invoices)
-SELECT invoice_no, CAST(COUNT(*) AS BIGINT) AS rows, list_sort(list(DISTINCT amount)) AS amounts,
+SELECT invoice_no, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT amount) AS BIGINT) AS amounts,
+       min(amount) AS min_amount, max(amount) AS max_amount,
        CAST(COALESCE(SUM(amount) FILTER (WHERE is_paid = true), 0) AS DECIMAL(18,2)) AS paid_amount,
        min(issue_date) AS first_issued, max(issue_date) AS last_issued
 FROM inv GROUP BY invoice_no HAVING COUNT(DISTINCT amount) > 1
