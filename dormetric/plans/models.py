@@ -248,3 +248,26 @@ FROM sm JOIN e ON e.phone = sm.phone AND e.month = sm.month
 LEFT JOIN bl ON bl.phone = sm.phone AND bl.month = sm.month
 WHERE COALESCE(bl.billed, 0) < e.expected
 """
+
+
+APPLICATION_DEMAND_FORECAST_SQL = """
+WITH req AS (SELECT DISTINCT * FROM requests WHERE kind = 'application' AND dorm_id IS NOT NULL),
+y AS (SELECT dorm_id, CASE WHEN month(event_date) >= 10 THEN year(event_date) ELSE year(event_date) - 1 END AS yr
+      FROM req),
+c AS (SELECT dorm_id, yr, CAST(COUNT(*) AS DOUBLE) AS n FROM y WHERE yr <= 2023 GROUP BY 1, 2),
+f AS (SELECT dorm_id, COUNT(*) AS k, SUM(yr) AS sx, SUM(n) AS sy, SUM(yr * n) AS sxy, SUM(yr * yr) AS sxx,
+             max(CASE WHEN yr = 2023 THEN n END) AS last_n FROM c GROUP BY dorm_id),
+t AS (SELECT *, CASE WHEN k * sxx - sx * sx <> 0 THEN (k * sxy - sx * sy) / (k * sxx - sx * sx) ELSE 0 END AS slope FROM f),
+tr AS (SELECT *, sy / k + slope * (2024 - sx / k) AS trend FROM t),
+r AS (SELECT DISTINCT * FROM rooms), rt AS (SELECT DISTINCT * FROM room_types),
+b AS (SELECT r.dorm_id, SUM(CASE WHEN rt.label LIKE '%2-os%' THEN 2 ELSE 1 END) AS beds
+      FROM r LEFT JOIN rt ON rt.room_type_id = r.room_type_id GROUP BY 1),
+o AS (SELECT dorm_id, COUNT(*) AS occupied FROM (SELECT DISTINCT * FROM stays)
+      WHERE date_to > TIMESTAMP '2024-03-15 12:00:00' GROUP BY 1),
+bo AS (SELECT b.dorm_id, b.beds, COALESCE(o.occupied, 0) AS occupied FROM b LEFT JOIN o ON o.dorm_id = b.dorm_id)
+SELECT tr.dorm_id, 2024 AS academic_year, CAST(COALESCE(tr.last_n, 0) AS BIGINT) AS last_year_applications,
+       round(tr.trend, 3) AS trend_applications, CAST(COALESCE(bo.beds, 0) AS BIGINT) AS beds,
+       CAST(COALESCE(bo.occupied, 0) AS BIGINT) AS occupied,
+       round(greatest(tr.trend * (0.5 + 0.5 * COALESCE(bo.occupied / bo.beds, 1.0)), 0.0), 1) AS forecast_applications
+FROM tr LEFT JOIN bo ON bo.dorm_id = tr.dorm_id
+"""
