@@ -83,6 +83,6 @@ def month_start(col: Column) -> Column:
 
 
 def sql_timestamp(as_of: AsOf = DEFAULT_AS_OF) -> str:
-    """The clock as a SQL literal, for view text and reference SQL."""
+    """The clock as a SQL literal, for view text and test SQL."""
     ts = to_datetime(as_of)
     return "localtimestamp()" if ts is None else f"TIMESTAMP_NTZ '{ts.isoformat(sep=' ')}'"

@@ -167,7 +167,7 @@ def quarantine_invalid_rows(t: Tables, store: TableStore) -> DataFrame:
     return t.spark.createDataFrame(summary, QUARANTINE_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL for the tests
 # Written out per table from the rule specs, over the check SQL of every rule.
 
 

@@ -207,7 +207,7 @@ def data_quality_report(t: Tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL for the tests
 # DuckDB SQL for each check, written out from the rule specs above. Regular
 # expressions use full-match semantics there, so they carry no anchors.
 
