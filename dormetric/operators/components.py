@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dormetric.operators.numbering import dense_positions
 from dormetric.session import ensure_checkpoint_dir
 
 
@@ -21,7 +22,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest node around ``u``."""
     d = _both_ways(edges)
-    low = d.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    low = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
         d.where(F.col("v") > F.col("u"))
         .join(low, "u")
@@ -58,13 +59,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """``node, component, component_size`` for every node.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``u, v`` columns of the
-    same type. Self-loops and repeated edges are ignored.
+    same type. Self-loops and repeated edges are ignored. Nodes are first
+    numbered densely in their own order, so the rounds aggregate fixed-width
+    ids with hash aggregation and the smallest id is the smallest node.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
+    every = nodes.select("node").unionByName(edges.select(F.col("u").alias("node"))).unionByName(
+        edges.select(F.col("v").alias("node"))
+    )
+    ids = dense_positions(every.where(F.col("node").isNotNull()).distinct(), [F.asc("node")], name="nid")
+    a = ids.select(F.col("node").alias("u"), F.col("nid").alias("a"))
+    b = ids.select(F.col("node").alias("v"), F.col("nid").alias("b"))
     # Every edge is kept as (larger, smaller): a leaf and its candidate centre.
-    e = edges.where(F.col("u") != F.col("v")).select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).distinct().checkpoint(eager=True)
+    e = (
+        edges.join(a, "u")
+        .join(b, "v")
+        .where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
     for _ in range(max_rounds):
         if _are_stars(e):
             break
@@ -72,12 +86,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest node.
-    label = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    label = e.select(F.col("u").alias("nid"), F.col("v").alias("cid"))
     out = (
-        nodes.select("node")
-        .distinct()
-        .join(label, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        ids.join(label, "nid", "left")
+        .withColumn("cid", F.coalesce("cid", "nid"))
+        .join(ids.select(F.col("nid").alias("cid"), F.col("node").alias("component")), "cid")
     )
-    sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return out.join(sizes, "component").select("node", "component", "component_size")
+    sizes = out.groupBy("cid").agg(F.count(F.lit(1)).alias("component_size"))
+    wanted = nodes.select("node").distinct()
+    return out.join(sizes, "cid").join(wanted, "node", "left_semi").select("node", "component", "component_size")

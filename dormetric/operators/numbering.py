@@ -61,3 +61,16 @@ def dense_positions(
         .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long"))
         .drop("_rid", "_part", "_local", "_offset", "_first", "_bpart", *[f"_g{i}" for i in range(len(group))])
     )
+
+
+def earliest(df: DataFrame, keys: Sequence[str], first: str, then: str) -> DataFrame:
+    """``keys, first, then`` of the earliest row per key, ordered by ``first``
+    then ``then``. Two hash aggregations over fixed-width values, so partial
+    aggregation runs map-side and no per-key sort is needed."""
+    low = df.groupBy(*keys).agg(F.min(first).alias("_low"))
+    return (
+        df.join(low, list(keys))
+        .where(F.col(first) == F.col("_low"))
+        .groupBy(*keys, first)
+        .agg(F.min(then).alias(then))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dormetric.functions.clock import DEFAULT_AS_OF, AsOf
 from dormetric.operators.matching import deferred_acceptance
-from dormetric.operators.numbering import dense_positions
+from dormetric.operators.numbering import dense_positions, earliest
 from dormetric.plans.reports import ranking_scores
 from dormetric.plans.workflows import applications, free_beds
 from dormetric.sources.tables import Tables
@@ -26,11 +26,9 @@ def stable_room_matching(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     prefer higher ranking scores (NULL last), then smaller student ids.
     """
     apps = applications(t).join(t["students"].select("student_id").distinct(), "student_id", "left_semi")
-    firsts = apps.where(F.col("dorm_id").isNotNull()).groupBy("student_id", "dorm_id").agg(
-        F.min_by(F.struct("received_at", "request_id"), F.struct("received_at", "request_id")).alias("first")
-    )
+    firsts = earliest(apps.where(F.col("dorm_id").isNotNull()), ["student_id", "dorm_id"], "received_at", "request_id")
     choices = dense_positions(
-        firsts.select("student_id", "dorm_id", F.col("first.received_at").alias("t"), F.col("first.request_id").alias("r")),
+        firsts.select("student_id", "dorm_id", F.col("received_at").alias("t"), F.col("request_id").alias("r")),
         [F.asc("t"), F.asc("r")],
         group=["student_id"],
         name="choice",
