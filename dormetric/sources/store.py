@@ -24,7 +24,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or "dormetric_" + uuid.uuid4().hex[:10]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        location = f"{self.root}/_catalog".replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"

@@ -22,7 +22,14 @@ LAZY = sorted(
     and inspect.isfunction(getattr(jobs, name, None))
     and getattr(jobs, name).__module__ == jobs.__name__
 )
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
+FORBIDDEN = (
+    "CartesianProduct",
+    "BroadcastNestedLoopJoin",
+    "BatchEvalPython",
+    "ArrowEvalPython",
+    "PythonUDF",
+    "SortAggregate",  # string or struct aggregation buffers: sort-based, slower than hash
+)
 
 
 def plan_text(df) -> str:
