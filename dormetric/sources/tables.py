@@ -54,6 +54,14 @@ class Tables:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
         return cls(spark, None, frames)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str, names=None) -> Tables:
+        """The tables registered in a catalog ``database`` (for example the
+        stored tables of a validated load)."""
+        present = {t.name for t in spark.catalog.listTables(database)}
+        wanted = present if names is None else set(names) & present
+        return cls(spark, None, {n: spark.table(f"{database}.{n}") for n in wanted})
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:

@@ -221,3 +221,14 @@ def test_store_round_trip_and_batch_admission(spark, store):
     assert [r.is_paid for r in store.read("invoices").collect()] == [False]
     assert drop_tables(store)[0] == "stays"
     assert not store.exists("residents")
+
+
+def test_reports_run_over_stored_tables(spark, small, store):
+    from dormetric.plans import reports
+
+    for name in ("residents", "invoices"):
+        store.write(name, small.raw(name))
+    stored = Tables.from_catalog(spark, store.database)
+    assert sorted(tuple(r) for r in reports.resident_arrears(stored).collect()) == sorted(
+        tuple(r) for r in reports.resident_arrears(small).collect()
+    )
