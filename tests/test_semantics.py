@@ -221,3 +221,26 @@ def test_billing_gaps_skip_stays_before_the_billing_era(spark):
     )
     got = [(r.stay_id, r.month, r.billed) for r in models.rent_billing_gaps(t, dt.datetime(2024, 3, 15)).collect()]
     assert got == [(2, D(2024, 2, 1), Decimal("0.00"))]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "descending"),
+    [
+        ("top_student_debtors", "debt", True),
+        ("resident_arrears", "debt", True),
+        ("student_ranking", "score", True),
+        ("faculty_revenue", "total_amount", True),
+        ("dorm_revenue", "total_amount", True),
+        ("free_rooms", "price", False),
+        ("scholarship_candidates", "points", True),
+    ],
+)
+def test_reports_come_ordered(spark, data_dir, job, column, descending):
+    import os
+
+    from dormetric import jobs
+
+    values = [r[column] for r in getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001")).collect()]
+    present = [v for v in values if v is not None]
+    assert present == sorted(present, reverse=descending)
+    assert values[: len(present)] == present  # NULLs last
