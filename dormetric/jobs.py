@@ -372,3 +372,17 @@ def rent_billing_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_reissues(spark: SparkSession, root: str) -> DataFrame:
     return receivables.invoice_reissues(_t(spark, root))
+
+
+# ---------------------------------------------------------------- receivables
+
+
+def resident_balance(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.resident_balance(_t(spark, root))
+
+
+# ---------------------------------------------------------------- lookups
+
+
+def room_type_vacancy(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.room_type_vacancy(_t(spark, root))

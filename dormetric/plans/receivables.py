@@ -199,6 +199,40 @@ def invoice_reissues(t: Tables) -> DataFrame:
     )
 
 
+def resident_balance(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Per phone with invoices: invoiced and paid amounts up to the clock's date,
+    the balance, and how much the paid flag marks as paid.
+
+    Payments count by their paid-on date and are matched to invoices by
+    normalized number; a number held by several of one phone's invoice rows
+    counts its payments once for that phone.
+    """
+    today = F.to_date(clock(as_of))
+    inv = t["invoices"].where(F.col("issue_date") <= today)
+    pays = (
+        payments(t)
+        .where(F.col("invoice_key").isNotNull() & (F.col("event_date") <= today))
+        .groupBy("invoice_key")
+        .agg(F.sum("amount").alias("paid"))
+    )
+    numbers = inv.select("phone", F.col("invoice_no").alias("invoice_key")).distinct()
+    paid = numbers.join(pays, "invoice_key").groupBy("phone").agg(F.sum("paid").alias("paid_amount"))
+    billed = inv.groupBy("phone").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        total("amount").alias("invoiced_amount"),
+        total_or_zero(F.when(F.col("is_paid") == F.lit(True), F.col("amount"))).alias("flagged_paid_amount"),
+    )
+    paid_amount = F.coalesce(F.col("paid_amount"), F.lit(0)).cast("decimal(18,2)")
+    return billed.join(paid, "phone", "left").select(
+        "phone",
+        "invoices",
+        "invoiced_amount",
+        paid_amount.alias("paid_amount"),
+        (F.col("invoiced_amount") - paid_amount).cast("decimal(18,2)").alias("balance"),
+        "flagged_paid_amount",
+    )
+
+
 RECEIVABLES_AGING_SQL = """
 WITH inv AS (SELECT DISTINCT * FROM invoices WHERE is_paid = false AND issue_date <= DATE '2024-03-15'),
 a AS (SELECT *, DATE '2024-03-15' - issue_date AS age FROM inv)
@@ -270,3 +304,19 @@ SELECT invoice_no, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT amount)
        min(issue_date) AS first_issued, max(issue_date) AS last_issued
 FROM inv GROUP BY invoice_no HAVING COUNT(DISTINCT amount) > 1
 """
+
+RESIDENT_BALANCE_SQL = """
+WITH inv AS (SELECT DISTINCT * FROM invoices WHERE issue_date <= DATE '2024-03-15'),
+req AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM requests) WHERE rn = 1),
+p AS (SELECT upper(trim(invoice_no)) AS k, SUM(amount) AS paid FROM req
+      WHERE kind = 'payment' AND invoice_no IS NOT NULL AND event_date <= DATE '2024-03-15' GROUP BY 1),
+n AS (SELECT DISTINCT phone, invoice_no FROM inv),
+pp AS (SELECT n.phone, SUM(p.paid) AS paid FROM n JOIN p ON p.k = n.invoice_no GROUP BY 1),
+b AS (SELECT phone, COUNT(*) AS invoices, SUM(amount) AS invoiced,
+             COALESCE(SUM(amount) FILTER (WHERE is_paid = true), 0) AS flagged FROM inv GROUP BY 1)
+SELECT b.phone, CAST(b.invoices AS BIGINT) AS invoices, CAST(b.invoiced AS DECIMAL(18,2)) AS invoiced_amount,
+       CAST(COALESCE(pp.paid, 0) AS DECIMAL(18,2)) AS paid_amount,
+       CAST(b.invoiced - COALESCE(pp.paid, 0) AS DECIMAL(18,2)) AS balance,
+       CAST(b.flagged AS DECIMAL(18,2)) AS flagged_paid_amount
+FROM b LEFT JOIN pp ON pp.phone = b.phone
+"""
