@@ -65,3 +65,10 @@ def approx_ranking_percentiles(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFr
     return q.select(
         F.posexplode("q").alias("i", "score")
     ).select(((F.col("i") + 1) / 10.0).alias("q"), F.col("score").cast("double").alias("score"))
+
+
+APPROX_TOP_PAYERS_SQL = """
+WITH p AS (SELECT phone, COUNT(*) AS n FROM requests WHERE kind = 'payment' AND phone IS NOT NULL GROUP BY phone),
+tot AS (SELECT SUM(n) AS total FROM p)
+SELECT phone, CAST(n AS DOUBLE) AS payments_estimate FROM p CROSS JOIN tot WHERE n >= 0.0045 * total
+"""
