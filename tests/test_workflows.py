@@ -181,11 +181,25 @@ def test_sketches_within_bounds(spark, small):
         assert r.score in window or abs(r.score - scores[min(k, len(scores) - 1)]) <= 0.02 * abs(scores[min(k, len(scores) - 1)])
 
 
-def test_debt_quantiles_are_observed_debts(spark, small):
-    debts = {r.phone: float(r.debt) for r in overdue_debt_by_phone(small).collect()}
-    assert debts
+def test_debt_quantiles_within_rank_or_value_tolerance(spark, small):
+    from dormetric.functions.clock import is_current
+
+    residents = small["stays"].where(is_current()).select("dorm_id", "phone").distinct()
+    debts = residents.join(overdue_debt_by_phone(small), "phone", "left").select(
+        "dorm_id", F.coalesce("debt", F.lit(0)).cast("double").alias("d")
+    )
+    by_dorm: dict[int, list[float]] = {}
+    for r in debts.collect():
+        by_dorm.setdefault(r.dorm_id, []).append(r.d)
     for r in sketches.approx_debt_quantiles_by_dorm(small).collect():
-        assert r.p50 <= r.p90 <= r.p99
+        values = sorted(by_dorm[r.dorm_id])
+        n = len(values)
+        assert r.residents == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            rank = q * n
+            exact = values[min(n - 1, max(0, int(-(-rank // 1)) - 1))]
+            near = values[max(0, int(rank - 0.01 * n) - 1) : int(rank + 0.01 * n) + 2]
+            assert got in near or abs(got - exact) <= 0.05 * abs(exact)
 
 
 def test_default_model_beats_chance_on_held_out_invoices(spark, data_dir):
