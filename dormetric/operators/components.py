@@ -55,11 +55,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return clash.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``node, component, component_size`` for every node.
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 64, counted: DataFrame | None = None
+) -> DataFrame:
+    """``node, component, component_size`` for every node of ``nodes``.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``u, v`` columns of the
-    same type. Self-loops and repeated edges are ignored. Nodes are first
+    same type; edge endpoints outside ``nodes`` are helper nodes that join
+    components. ``component_size`` counts the nodes of ``counted`` (default
+    every node). Self-loops and repeated edges are ignored. Nodes are first
     numbered densely in their own order, so the rounds aggregate fixed-width
     ids with hash aggregation and the smallest id is the smallest node.
     """
@@ -92,6 +96,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         .withColumn("cid", F.coalesce("cid", "nid"))
         .join(ids.select(F.col("nid").alias("cid"), F.col("node").alias("component")), "cid")
     )
-    sizes = out.groupBy("cid").agg(F.count(F.lit(1)).alias("component_size"))
     wanted = nodes.select("node").distinct()
+    members = out if counted is None else out.join(counted.select("node").distinct(), "node", "left_semi")
+    sizes = members.groupBy("cid").agg(F.count(F.lit(1)).alias("component_size"))
     return out.join(sizes, "cid").join(wanted, "node", "left_semi").select("node", "component", "component_size")

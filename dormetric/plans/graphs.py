@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.operators.components import connected_components
-from dormetric.operators.intervals import overlap_pairs
+from dormetric.operators.intervals import interval_blocks
 from dormetric.sources.tables import Tables
 
+# Prefix of room-block nodes: U+FFFF sorts after any phone number.
+BLOCK_PREFIX = "\uffff"
+
 
 def household_clusters(t: Tables) -> DataFrame:
     """Phones linked through students' main and second phones, as households."""
@@ -23,14 +26,22 @@ def household_clusters(t: Tables) -> DataFrame:
 
 
 def roommate_contact_groups(t: Tables) -> DataFrame:
-    """Residents connected through chains of shared rooms in overlapping periods."""
-    stays = t["stays"]
-    pairs = overlap_pairs(stays, ["dorm_id", "room_no"], "stay_id", carry=["phone"])
-    edges = pairs.where(F.col("phone") != F.col("other_phone")).select(
-        F.col("phone").alias("u"), F.col("other_phone").alias("v")
+    """Residents connected through chains of shared rooms in overlapping periods.
+
+    Stays of one room are merged into blocks of intervals chained by overlaps;
+    every phone is linked to the blocks of its stays, so linking costs one
+    edge per stay instead of one per pair of roommates.
+    """
+    stays = t.rows("stays", "stay_id", "phone", "dorm_id", "room_no", "date_from", "date_to")
+    blocks = interval_blocks(stays, ["dorm_id", "room_no"], "stay_id")
+    # Block nodes sort after every phone, so a group's smallest node is a phone.
+    block_node = F.concat(
+        F.lit(BLOCK_PREFIX), F.col("dorm_id").cast("string"), F.lit("|"), F.col("room_no"), F.lit("|"), F.col("block").cast("string")
     )
+    edges = blocks.select(F.col("phone").alias("u"), block_node.alias("v"))
     nodes = stays.select(F.col("phone").alias("node"))
-    return connected_components(nodes, edges).select(
+    groups = connected_components(nodes, edges, counted=nodes)
+    return groups.select(
         F.col("node").alias("phone"), F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
     )
 

@@ -10,7 +10,7 @@ import random
 from pyspark.sql import functions as F
 
 from dormetric.operators.components import connected_components
-from dormetric.operators.intervals import max_concurrency, overlap_pairs
+from dormetric.operators.intervals import interval_blocks, max_concurrency, overlap_pairs
 from dormetric.operators.matching import deferred_acceptance
 from dormetric.operators.numbering import dense_positions
 
@@ -77,6 +77,35 @@ def test_max_concurrency_matches_day_by_day_count(spark):
         assert got[room] == (best, first, pairs)
 
 
+def test_interval_blocks_match_overlap_chains_for_any_partitioning(spark):
+    data = _random_intervals(400, 3, 5)  # few groups, so each spans several tasks
+    df = spark.createDataFrame(data, "id long, room long, date_from date, date_to date")
+    # Brute force: union intervals of a room that overlap, then number blocks by first start.
+    parent = {d[0]: d[0] for d in data}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in itertools.combinations(data, 2):
+        if a[1] == b[1] and _overlap((a[2], a[3]), (b[2], b[3])):
+            parent[find(a[0])] = find(b[0])
+    valid = [d for d in data if _covers(d[2], d[3])]
+    first = {}
+    for d in sorted(valid, key=lambda d: (d[1], d[2], d[0])):
+        first.setdefault(find(d[0]), (d[1], d[2], d[0]))
+    want = {}
+    for room in {d[1] for d in valid}:
+        roots = sorted((v, r) for r, v in first.items() if v[0] == room)
+        numbers = {r: i + 1 for i, (_, r) in enumerate(roots)}
+        want.update({d[0]: numbers[find(d[0])] for d in valid if d[1] == room})
+    for parts in (1, 7):
+        got = {r.id: r.block for r in interval_blocks(df, ["room"], "id", partitions=parts).collect()}
+        assert got == want
+
+
 def test_components_on_a_long_chain_and_isolated_nodes(spark):
     n = 300
     nodes = spark.createDataFrame([(f"p{i:04d}",) for i in range(n + 2)], "node string")
