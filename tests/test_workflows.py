@@ -246,3 +246,28 @@ def test_reports_run_over_stored_tables(spark, small, store):
     assert sorted(tuple(r) for r in reports.resident_arrears(stored).collect()) == sorted(
         tuple(r) for r in reports.resident_arrears(small).collect()
     )
+
+
+def test_settlement_ignores_redeliveries_in_later_files(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001", "requests.parquet")
+    full = spark.read.schema(SCHEMAS["requests"]).parquet(src)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src_dir = f"{folder}/in"
+    os.makedirs(src_dir)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    checkpoint = f"{store.root}/_checkpoints/settlement"
+    # The second file re-delivers a third of the payments already seen.
+    redelivered = full.where((F.col("kind") == "payment") & (F.col("request_id") % 3 == 0))
+    for i, part in enumerate((full, redelivered)):
+        path = f"{folder}/p{i}"
+        part.coalesce(1).write.parquet(path)
+        name = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        os.link(f"{path}/{name}", f"{src_dir}/requests-{i}.parquet")
+        result = intake.payments_stream_settlement(spark, src_dir, store, checkpoint)
+    once = (
+        full.where((F.col("kind") == "payment") & F.col("invoice_no").isNotNull())
+        .dropDuplicates(["request_id"])
+        .groupBy(F.upper(F.trim("invoice_no")).alias("invoice_no"))
+        .agg(F.sum("amount").cast("decimal(18,2)").alias("paid_total"), F.count(F.lit(1)).alias("payments"), F.max("event_date").alias("last_paid_on"))
+    )
+    assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in once.collect())
