@@ -86,3 +86,8 @@ def sql_timestamp(as_of: AsOf = DEFAULT_AS_OF) -> str:
     """The clock as a SQL literal, for view text and test SQL."""
     ts = to_datetime(as_of)
     return "localtimestamp()" if ts is None else f"TIMESTAMP_NTZ '{ts.isoformat(sep=' ')}'"
+
+
+def utc_date(col: str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int"))

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dormetric.functions.clock import utc_date
 from dormetric.functions.text import normalize_invoice_no
 from dormetric.sources.schemas import SCHEMAS
 from dormetric.sources.store import TableStore
@@ -33,11 +34,6 @@ def intake_stream(spark: SparkSession, folder: str, file_glob: str = "requests*.
     )
 
 
-def utc_date(col: str) -> F.Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int"))
-
-
 class VersionedMerge:
     """``foreachBatch`` sink merging each micro-batch into a versioned table."""
 
