@@ -1,5 +1,7 @@
 """Edge cases on tiny invented tables: the ranking fan-out, the clock, NULL
-payment states, month arithmetic and text rules."""
+payment states, month arithmetic and text rules.
+
+Every name, phone number and amount below is made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,6 +1,8 @@
 """Properties of the writing jobs: reruns add nothing, cascades leave no
 orphans, swaps and moves update stays, streams resume without
-double-counting, sketches stay within their error bounds."""
+double-counting, sketches stay within their error bounds.
+
+Rows built inside these tests (names, phones, requests) are made up for them."""
 
 from __future__ import annotations
 
