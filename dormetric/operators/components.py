@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.operators.numbering import dense_positions
-from dormetric.session import ensure_checkpoint_dir
+from dormetric.session import ensure_checkpoint_dir, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -81,12 +81,12 @@ def connected_components(
         .where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         .distinct()
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     for _ in range(max_rounds):
         if _are_stars(e):
             break
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = _small_star(_large_star(e)).transform(materialize)
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest node.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.operators.numbering import dense_positions
-from dormetric.session import ensure_checkpoint_dir
+from dormetric.session import ensure_checkpoint_dir, materialize
 
 
 def deferred_acceptance(
@@ -32,18 +32,18 @@ def deferred_acceptance(
     Returns ``student_id, dorm_id, choice`` for matched students.
     """
     ensure_checkpoint_dir(choices.sparkSession)
-    choices = choices.checkpoint(eager=True)
-    current = choices.where(F.col("choice") == 1).checkpoint(eager=True)
+    choices = choices.transform(materialize)
+    current = choices.where(F.col("choice") == 1).transform(materialize)
     caps = places.select("dorm_id", F.col("places").cast("long").alias("places"))
     for _ in range(max_rounds):
         ranked = dense_positions(current, preference, group=["dorm_id"], name="_rank")
         judged = ranked.join(caps, "dorm_id", "left").withColumn(
             "_held", F.col("_rank") <= F.coalesce(F.col("places"), F.lit(0))
         )
-        judged = judged.drop("_rank", "places").checkpoint(eager=True)
+        judged = judged.drop("_rank", "places").transform(materialize)
         rejected = judged.where(~F.col("_held")).select("student_id", (F.col("choice") + 1).alias("choice"))
         if rejected.isEmpty():
             return judged.select("student_id", "dorm_id", "choice")
         moved = choices.join(rejected, ["student_id", "choice"])
-        current = judged.where(F.col("_held")).drop("_held").unionByName(moved).checkpoint(eager=True)
+        current = judged.where(F.col("_held")).drop("_held").unionByName(moved).transform(materialize)
     raise RuntimeError("deferred acceptance did not finish")

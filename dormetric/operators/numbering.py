@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dormetric.session import ensure_checkpoint_dir
+from dormetric.session import ensure_checkpoint_dir, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -41,7 +41,7 @@ def dense_positions(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
     local = F.col("_rid") - F.shiftleft(part, _LOCAL_BITS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dormetric.functions.text import PHONE_PATTERN
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
+from dormetric.session import materialize
 
 COUNT_SCHEMA = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
 
@@ -52,7 +53,7 @@ def cascade_delete_residents(t: Tables, store: TableStore, phones: DataFrame | N
     ``phones`` (a one-column DataFrame) defaults to the residents phones that
     are not exactly nine digits.
     """
-    keys = (malformed_resident_phones(t) if phones is None else phones.select("phone").distinct()).checkpoint(eager=True)
+    keys = (malformed_resident_phones(t) if phones is None else phones.select("phone").distinct()).transform(materialize)
     removed_students = t.raw("students").join(keys, "phone", "left_semi").select("student_id").distinct()
     plan = [
         ("residents", keys, ["phone"]),
@@ -128,7 +129,7 @@ def cascade_update_phone(t: Tables, store: TableStore, mapping: DataFrame | None
     residents are checked to keep unique phones.
     """
     pairs = (default_phone_repairs(t) if mapping is None else mapping).select("old_phone", "new_phone").distinct()
-    pairs = pairs.checkpoint(eager=True)
+    pairs = pairs.transform(materialize)
     uses = (
         pairs.select(F.col("old_phone").alias("p"))
         .unionAll(pairs.select(F.col("new_phone").alias("p")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dormetric.functions.text import key_text
 from dormetric.plans.quality import ALL_KINDS, _sql_checks, _sql_key, violations
 from dormetric.sources.schemas import LOAD_ORDER, RULES, SCHEMAS
-from dormetric.session import ensure_checkpoint_dir
+from dormetric.session import ensure_checkpoint_dir, materialize
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 
@@ -77,8 +77,8 @@ def admit_batch(t: Tables, store: TableStore, table: str, batch: DataFrame) -> D
     Returns the violations found (empty when the batch was written). The batch
     is checkpointed first, so the rows checked are the rows written.
     """
-    coerced = coerce_batch(batch, table).checkpoint(eager=True)
-    found = _batch_violations(t, store, table, coerced).checkpoint(eager=True)
+    coerced = coerce_batch(batch, table).transform(materialize)
+    found = _batch_violations(t, store, table, coerced).transform(materialize)
     if found.isEmpty():
         store.append(table, coerced.drop("_conversion"))
     return found
@@ -137,7 +137,7 @@ def quarantine_invalid_rows(t: Tables, store: TableStore) -> DataFrame:
         violations(t, ALL_KINDS, LOAD_ORDER)
         .groupBy("table_name", "row_key")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     summary = []
     for table in LOAD_ORDER:

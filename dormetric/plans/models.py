@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dormetric.functions.clock import DEFAULT_AS_OF, AsOf, clock, is_current, to_datetime
 from dormetric.functions.money import total_or_zero
 from dormetric.plans.receivables import payments, requests_once
-from dormetric.session import ensure_checkpoint_dir
+from dormetric.session import ensure_checkpoint_dir, materialize
 from dormetric.sources.tables import Tables
 
 FEATURES = [
@@ -108,7 +108,7 @@ def payment_default_model(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     ensure_checkpoint_dir(t.spark)
     # Features are joined once and materialized: training iterates over them
     # and scoring reads them again.
-    features = invoice_features(t, as_of).checkpoint(eager=True)
+    features = invoice_features(t, as_of).transform(materialize)
     labelled, current = default_training_split(features)
     model = default_model_pipeline().fit(labelled)
     scored = model.transform(current)

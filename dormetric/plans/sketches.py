@@ -14,6 +14,7 @@ from dormetric.functions.clock import DEFAULT_AS_OF, AsOf, is_current
 from dormetric.plans.receivables import overdue_debt_by_phone
 from dormetric.plans.reports import ranking_scores
 from dormetric.sources.tables import Tables
+from dormetric.session import materialize
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 QUANTILE_ACCURACY = 10_000  # rank error about 1 / accuracy of the group size
@@ -51,7 +52,7 @@ def approx_top_payers(t: Tables, share: float = 0.0045) -> DataFrame:
     third of all payments costs one row per partition; the estimate is exact.
     """
     pays = t.raw("requests").where((F.col("kind") == "payment") & F.col("phone").isNotNull())
-    counts = pays.groupBy("phone").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counts = pays.groupBy("phone").agg(F.count(F.lit(1)).alias("n")).transform(materialize)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select(
         "phone", F.col("n").cast("double").alias("payments_estimate")

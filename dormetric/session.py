@@ -56,3 +56,13 @@ def recommended_settings(shuffle_partitions: int | None = None) -> dict[str, str
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     return settings
+
+
+def materialize(df):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return it read back: the lineage is cut and the rows are computed by a
+    single job, in a form any executor can re-read after a failure."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/dormetric/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
