@@ -40,7 +40,8 @@ def deferred_acceptance(
         judged = ranked.join(caps, "dorm_id", "left").withColumn(
             "_held", F.col("_rank") <= F.coalesce(F.col("places"), F.lit(0))
         )
-        judged = judged.drop("_rank", "places").transform(materialize)
+        # Cheap to recompute from the materialized ranking, so not written.
+        judged = judged.drop("_rank", "places")
         rejected = judged.where(~F.col("_held")).select("student_id", (F.col("choice") + 1).alias("choice"))
         if rejected.isEmpty():
             return judged.select("student_id", "dorm_id", "choice")
