@@ -19,6 +19,14 @@ from dormetric.session import ensure_checkpoint_dir, materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def range_partition(df: DataFrame, keys, partitions: int | None) -> DataFrame:
+    """Range-partition ``df`` on ``keys``. Without a count, adaptive execution
+    may merge neighbouring ranges, which keeps the order intact."""
+    if partitions is None:
+        return df.repartitionByRange(*keys)
+    return df.repartitionByRange(partitions, *keys)
+
+
 def dense_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -33,12 +41,11 @@ def dense_positions(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + list(order)
     # Reliable checkpoint: the local numbers are computed once and both uses
     # below read the same materialized rows.
     ranged = (
-        df.repartitionByRange(n, *keys)
+        range_partition(df, keys, partitions)
         .sortWithinPartitions(*keys)
         .withColumn("_rid", F.monotonically_increasing_id())
         .transform(materialize)
