@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.functions.text import key_text
-from dormetric.plans.quality import ALL_KINDS, _sql_checks, _sql_key, violations
+from dormetric.plans.quality import ALL_KINDS, checks_sql, key_sql, violations
 from dormetric.sources.schemas import LOAD_ORDER, RULES, SCHEMAS
 from dormetric.session import ensure_checkpoint_dir, materialize
 from dormetric.sources.store import TableStore
@@ -179,7 +179,7 @@ def _load_sql() -> str:
             f"(SELECT COUNT(*) FROM (SELECT DISTINCT rule, row_key FROM v WHERE table_name = '{table}')) AS violations"
         )
     return (
-        "WITH v AS (" + _sql_checks(ALL_KINDS) + "),\nc AS (" + "\nUNION ALL ".join(parts) + ")\n"
+        "WITH v AS (" + checks_sql(ALL_KINDS) + "),\nc AS (" + "\nUNION ALL ".join(parts) + ")\n"
         "SELECT table_name, rows_read, violations, violations = 0 AS admitted, "
         "CASE WHEN violations = 0 THEN rows_read ELSE 0 END AS rows_written FROM c"
     )
@@ -188,13 +188,13 @@ def _load_sql() -> str:
 def _quarantine_sql() -> str:
     parts = []
     for table in LOAD_ORDER:
-        key = _sql_key(RULES[table].key)
+        key = key_sql(RULES[table].key)
         bad = f"k IN (SELECT row_key FROM v WHERE table_name = '{table}')"
         parts.append(
             f"SELECT '{table}' AS table_name, COUNT(*) AS rows_read, COUNT(*) FILTER (WHERE NOT {bad}) AS rows_accepted, "
             f"COUNT(*) FILTER (WHERE {bad}) AS rows_quarantined FROM (SELECT *, {key} AS k FROM (SELECT DISTINCT * FROM {table}))"
         )
-    return "WITH v AS (" + _sql_checks(ALL_KINDS) + ")\n" + "\nUNION ALL ".join(parts)
+    return "WITH v AS (" + checks_sql(ALL_KINDS) + ")\n" + "\nUNION ALL ".join(parts)
 
 
 LOAD_VALIDATED_TABLES_SQL = _load_sql()

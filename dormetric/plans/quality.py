@@ -212,13 +212,13 @@ def data_quality_report(t: Tables) -> DataFrame:
 # expressions use full-match semantics there, so they carry no anchors.
 
 
-def _sql_key(cols: Iterable[str]) -> str:
+def key_sql(cols: Iterable[str]) -> str:
     return " || '|' || ".join(f"COALESCE(CAST({c} AS VARCHAR), '')" for c in cols)
 
 
-def _sql_row_rules(table: str, kind: str) -> list[str]:
+def row_rules_sql(table: str, kind: str) -> list[str]:
     r = RULES[table]
-    key = _sql_key(r.key)
+    key = key_sql(r.key)
     sel = []
 
     def add(rule: str, cond: str) -> None:
@@ -255,18 +255,18 @@ def _sql_row_rules(table: str, kind: str) -> list[str]:
     return sel
 
 
-def _sql_unique() -> list[str]:
+def unique_sql() -> list[str]:
     out = []
     for table in HOUSING_TABLES:
         for key in RULES[table].unique:
             out.append(
-                f"SELECT '{table}' AS table_name, 'unique:{','.join(key)}' AS rule, {_sql_key(key)} AS row_key, "
+                f"SELECT '{table}' AS table_name, 'unique:{','.join(key)}' AS rule, {key_sql(key)} AS row_key, "
                 f"COUNT(*) AS occurrences FROM {table} GROUP BY {', '.join(key)} HAVING COUNT(*) > 1"
             )
     return out
 
 
-def _sql_fk() -> list[str]:
+def foreign_keys_sql() -> list[str]:
     out = []
     for fk in FOREIGN_KEYS:
         present = " AND ".join(f"c.{x} IS NOT NULL" for x in fk.child_cols)
@@ -279,32 +279,32 @@ def _sql_fk() -> list[str]:
     return out
 
 
-def _sql_checks(kinds: Iterable[str], tables: Iterable[str] = HOUSING_TABLES) -> str:
+def checks_sql(kinds: Iterable[str], tables: Iterable[str] = HOUSING_TABLES) -> str:
     parts: list[str] = []
     for kind in kinds:
         if kind == "unique":
-            parts += [f"SELECT table_name, rule, row_key FROM ({q})" for q in _sql_unique()]
+            parts += [f"SELECT table_name, rule, row_key FROM ({q})" for q in unique_sql()]
         elif kind == "fk":
-            parts += _sql_fk()
+            parts += foreign_keys_sql()
         else:
             for table in tables:
-                parts += _sql_row_rules(table, kind)
+                parts += row_rules_sql(table, kind)
     return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
 
 
-CHECK_NOT_NULL_SQL = _sql_checks(["not_null"])
-CHECK_PHONE_FORMAT_SQL = _sql_checks(["phone"])
-CHECK_NAME_INITIAL_SQL = _sql_checks(["initial"], ["residents"])
-CHECK_ROOM_NUMBER_SQL = _sql_checks(["room_no"], ["rooms", "stays"])
-CHECK_NUMERIC_RANGE_SQL = _sql_checks(["range"])
-CHECK_YEAR_RANGE_SQL = _sql_checks(["year"])
-CHECK_ALLOWED_VALUES_SQL = _sql_checks(["allowed"])
-CHECK_WIDTH_SQL = _sql_checks(["width"])
-CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(_sql_unique())
-CHECK_FOREIGN_KEYS_SQL = _sql_checks(["fk"])
-CHECK_ALT_PHONE_SQL = _sql_checks(["alt_phone"], ["students"])
+CHECK_NOT_NULL_SQL = checks_sql(["not_null"])
+CHECK_PHONE_FORMAT_SQL = checks_sql(["phone"])
+CHECK_NAME_INITIAL_SQL = checks_sql(["initial"], ["residents"])
+CHECK_ROOM_NUMBER_SQL = checks_sql(["room_no"], ["rooms", "stays"])
+CHECK_NUMERIC_RANGE_SQL = checks_sql(["range"])
+CHECK_YEAR_RANGE_SQL = checks_sql(["year"])
+CHECK_ALLOWED_VALUES_SQL = checks_sql(["allowed"])
+CHECK_WIDTH_SQL = checks_sql(["width"])
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(unique_sql())
+CHECK_FOREIGN_KEYS_SQL = checks_sql(["fk"])
+CHECK_ALT_PHONE_SQL = checks_sql(["alt_phone"], ["students"])
 DATA_QUALITY_REPORT_SQL = (
     "SELECT table_name, rule, COUNT(DISTINCT row_key) AS violations FROM (\n"
-    + _sql_checks(ALL_KINDS)
+    + checks_sql(ALL_KINDS)
     + "\n) GROUP BY table_name, rule"
 )
