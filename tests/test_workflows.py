@@ -273,3 +273,32 @@ def test_settlement_ignores_redeliveries_in_later_files(spark, data_dir):
         .agg(F.sum("amount").cast("decimal(18,2)").alias("paid_total"), F.count(F.lit(1)).alias("payments"), F.max("event_date").alias("last_paid_on"))
     )
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_phone_change_refusals_and_rewrites(spark, store):
+    t = make(
+        spark,
+        residents=[("600000001", "A", "B"), ("600000002", "C", "D"), ("600000003", "E", "F"), ("600000004", "G", "H")],
+        invoices=[("FV/1", D(2024, 1, 1), False, Decimal("1.00"), "600000001"), ("FV/2", D(2024, 1, 1), False, Decimal("1.00"), "600000001")],
+        students=[(1, "600000001", "600000002", "P", "x")],
+        stays=[(1, D(2023, 10, 1), None, "600000003", "101", 1)],
+    )
+    mapping = spark.createDataFrame(
+        [
+            ("600000001", "700000001"),  # accepted
+            ("600000002", "600000004"),  # refused: the new phone belongs to a resident
+            ("600000003", "700000003"),  # refused: 700000003 is also the old phone of the next pair
+            ("700000003", "700000004"),
+        ],
+        "old_phone string, new_phone string",
+    )
+    counts = {r.table_name: r.rows_rewritten for r in cascade.cascade_update_phone(t, store, mapping).collect()}
+    assert counts == {"residents": 1, "invoices": 2, "students": 1, "stays": 0}
+    refused = {(r.old_phone, r.reason) for r in store.read("refused_phone_changes").collect()}
+    assert refused == {
+        ("600000002", "new_phone_exists"),
+        ("600000003", "phone_in_several_pairs"),
+        ("700000003", "phone_in_several_pairs"),
+    }
+    assert [r.alt_phone for r in store.read("students").collect()] == ["600000002"]  # not a reference
+    assert store.read("phone_key_check").isEmpty()
