@@ -302,3 +302,12 @@ def test_phone_change_refusals_and_rewrites(spark, store):
     }
     assert [r.alt_phone for r in store.read("students").collect()] == ["600000002"]  # not a reference
     assert store.read("phone_key_check").isEmpty()
+
+
+def test_daily_stream_finalizes_only_days_past_the_lateness_bound(spark, data_dir, store):
+    totals = intake.daily_payments_stream(spark, os.path.join(data_dir, "sf0.001"), store)
+    final = store.read("daily_payments_final")
+    latest = totals.agg(F.max("event_date")).first()[0]
+    assert final.count() > 0
+    assert final.agg(F.max("event_date")).first()[0] < latest - dt.timedelta(days=intake.LATENESS_DAYS)
+    assert final.join(totals, ["event_date", "payments", "amount_total"], "left_anti").isEmpty()
