@@ -35,6 +35,15 @@ FEATURES = [
 MATURITY_DAYS = 180
 
 
+def _track_record(known: F.Column) -> F.Column:
+    """Unpaid share of the resident's other known invoices, 0 without any."""
+    own_known = F.when(known, 1).otherwise(0)
+    own_unpaid = F.when(known & (F.col("is_paid") == F.lit(False)), 1).otherwise(0)
+    others = F.coalesce(F.col("_known"), F.lit(0)) - own_known
+    unpaid = F.coalesce(F.col("_unpaid"), F.lit(0)) - own_unpaid
+    return F.when(others > 0, unpaid / others).otherwise(F.lit(0.0)).cast("double")
+
+
 def invoice_features(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """One row per invoice with payment, history and residence features.
 
@@ -50,9 +59,15 @@ def invoice_features(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
         .groupBy("invoice_key")
         .agg(F.sum("amount").alias("paid_sum"))
     )
+    # A resident's track record: invoices of known state issued before the
+    # maturity cutoff. Each invoice's own state is taken out of its record,
+    # so the label never leaks into its features.
+    cutoff = F.date_sub(today, MATURITY_DAYS)
+    known = F.col("is_paid").isNotNull() & (F.col("issue_date") < cutoff)
     history = t["invoices"].groupBy("phone").agg(
         F.count(F.lit(1)).alias("prior_invoices"),
-        F.avg(F.when(F.col("is_paid") == F.lit(False), 1.0).when(F.col("is_paid"), 0.0)).alias("prior_unpaid_share"),
+        F.count(F.when(known, 1)).alias("_known"),
+        F.count(F.when(known & (F.col("is_paid") == F.lit(False)), 1)).alias("_unpaid"),
     )
     students = t["students"].select("phone").distinct().withColumn("is_student", F.lit(1.0))
     living = t["stays"].where(is_current(as_of)).select("phone").distinct().withColumn("has_current_stay", F.lit(1.0))
@@ -70,7 +85,7 @@ def invoice_features(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
             F.datediff(today, F.col("issue_date")).cast("double").alias("age_days"),
             (F.coalesce(F.col("paid_sum"), F.lit(0)) / F.col("amount")).cast("double").alias("paid_share"),
             F.log1p(F.coalesce(F.col("prior_invoices"), F.lit(0))).alias("log_prior_invoices"),
-            F.coalesce(F.col("prior_unpaid_share"), F.lit(0.0)).alias("prior_unpaid_share"),
+            _track_record(known).alias("prior_unpaid_share"),
             F.coalesce(F.col("is_student"), F.lit(0.0)).alias("is_student"),
             F.coalesce(F.col("has_current_stay"), F.lit(0.0)).alias("has_current_stay"),
         )
