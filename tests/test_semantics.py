@@ -246,3 +246,15 @@ def test_reports_come_ordered(spark, data_dir, job, column, descending):
     present = [v for v in values if v is not None]
     assert present == sorted(present, reverse=descending)
     assert values[: len(present)] == present  # NULLs last
+
+
+def test_lookups_take_id_lists_or_dataframes(spark):
+    t = make(
+        spark,
+        students=[(1, "600000001", None, "P", "x"), (2, "600000002", None, "P", "y"), (3, "600000003", None, "P", "z")],
+        activities=[(1, "A", 10)],
+        student_activities=[(1, 1), (1, 1)],
+    )
+    by_list = rows(lookups.student_points(t, [1, 3, 99]))
+    by_frame = rows(lookups.student_points(t, spark.createDataFrame([(1,), (3,), (99,)], "id long")))
+    assert by_list == by_frame == [(1, 20), (3, 0)]
