@@ -148,9 +148,11 @@ def academic_year(col: F.Column) -> F.Column:
 def application_demand_forecast(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Forecast next academic year's applications per building.
 
-    Per building, a least-squares line through past yearly application counts
-    (built from per-year sums, so each building is a handful of numbers),
-    scaled by the building's current occupancy rate relative to all buildings.
+    The forecast is the building's count of the year now ending: backtested
+    on the two latest complete years it beat a least-squares trend through
+    the yearly counts, which is reported beside it (built from per-year sums,
+    so each building is a handful of numbers) with the building's beds and
+    current occupants.
     """
     ts = to_datetime(as_of) or dt.datetime.now()
     this_year = ts.year if ts.month >= 10 else ts.year - 1
@@ -184,7 +186,6 @@ def application_demand_forecast(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataF
     )
     return (
         fit.join(occ, "dorm_id", "left")
-        .withColumn("occupancy_rate", F.col("occupied") / F.col("beds"))
         .select(
             "dorm_id",
             F.lit(this_year + 1).alias("academic_year"),
@@ -192,9 +193,7 @@ def application_demand_forecast(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataF
             F.round(trend, 3).alias("trend_applications"),
             F.coalesce("beds", F.lit(0)).cast("long").alias("beds"),
             F.coalesce("occupied", F.lit(0)).cast("long").alias("occupied"),
-            F.round(F.greatest(trend * (0.5 + 0.5 * F.coalesce(F.col("occupancy_rate"), F.lit(1.0))), F.lit(0.0)), 1).alias(
-                "forecast_applications"
-            ),
+            F.coalesce(F.col("this_year_applications"), F.lit(0.0)).cast("double").alias("forecast_applications"),
         )
     )
 
@@ -283,6 +282,6 @@ bo AS (SELECT b.dorm_id, b.beds, COALESCE(o.occupied, 0) AS occupied FROM b LEFT
 SELECT tr.dorm_id, 2024 AS academic_year, CAST(COALESCE(tr.last_n, 0) AS BIGINT) AS last_year_applications,
        round(tr.trend, 3) AS trend_applications, CAST(COALESCE(bo.beds, 0) AS BIGINT) AS beds,
        CAST(COALESCE(bo.occupied, 0) AS BIGINT) AS occupied,
-       round(greatest(tr.trend * (0.5 + 0.5 * COALESCE(bo.occupied / bo.beds, 1.0)), 0.0), 1) AS forecast_applications
+       CAST(COALESCE(tr.last_n, 0) AS DOUBLE) AS forecast_applications
 FROM tr LEFT JOIN bo ON bo.dorm_id = tr.dorm_id
 """

@@ -331,3 +331,28 @@ def test_daily_stream_finalizes_only_days_past_the_lateness_bound(spark, data_di
     assert final.count() > 0
     assert final.agg(F.max("event_date")).first()[0] < latest - dt.timedelta(days=intake.LATENESS_DAYS)
     assert final.join(totals, ["event_date", "payments", "amount_total"], "left_anti").isEmpty()
+
+
+def test_demand_forecast_backtest(spark, data_dir):
+    """Held-out years: the forecast made at the end of September must not be
+    further from the applications that followed than the fitted trend."""
+    from dormetric.plans.receivables import requests_once
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.1"))
+    for year in (2022, 2023):
+        forecast = models.application_demand_forecast(t, dt.datetime(year, 9, 30, 12))
+        actual = (
+            requests_once(t, ("application",))
+            .where(F.col("dorm_id").isNotNull())
+            .withColumn("y", models.academic_year(F.col("event_date")))
+            .where(F.col("y") == year)
+            .groupBy("dorm_id")
+            .agg(F.count(F.lit(1)).alias("actual"))
+        )
+        errors = forecast.join(actual, "dorm_id", "left").fillna(0, ["actual"]).agg(
+            F.avg(F.abs(F.col("forecast_applications") - F.col("actual"))).alias("forecast"),
+            F.avg(F.abs(F.col("trend_applications") - F.col("actual"))).alias("trend"),
+            F.avg("actual").alias("mean"),
+        ).first()
+        assert errors.forecast <= errors.trend
+        assert errors.forecast < 0.15 * errors.mean
