@@ -17,15 +17,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The published split pattern of this family of byte-level vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-DOUBLE_SPACE = re.compile(r"\s\s")
-KNOWN_WORDS = 600_000
-CHUNK_CHARS = 1_000_000
+WHITE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+BROKEN_RUN = f"{WHITE} (?:{WHITE}|$)"
+KNOWN_PIECES = 250_000
+CHUNK_BYTES = 3_000_000
 NEVER = np.int64(1) << 40
 
 
@@ -185,46 +187,55 @@ class Vocabulary:
     def _forget(self) -> None:
         self._known, self._words = ({}, {}), {}
 
-    def _ordinary(self, text: str) -> list[tuple[int, list[str]]]:
-        """Cut a text where its words split anyway: at each space that stands
-        between words, or by the split pattern where white space meets."""
-        if text[0] == " " or text[-1] == " " or DOUBLE_SPACE.search(text):
-            return [(0, SPLIT.findall(text))]
-        pieces = text.split(" ")
-        return [(0, pieces[:1]), (1, pieces[1:])]
-
-    def _parts(self, text: str) -> list[tuple[int, list[str]] | bytes]:
-        """The pieces of a text, with the ids of added tokens between them."""
-        if not any(map(text.__contains__, self.added)):
-            return self._ordinary(text) if text else []
+    def _tokens_of(self, pieces: list[str], table: int) -> list[bytes]:
+        known = self._known[table]
+        if new := [p for p in pieces if p not in known]:
+            self._learn(set(new), table)
+        return list(map(known.__getitem__, pieces))
+
+    def encode(self, text: str) -> bytes:
+        """The token ids of one text as little-endian 32-bit integers."""
         parts, at = [], 0
-        for found in self._added.finditer(text):
-            if found.start() > at:
-                parts += self._ordinary(text[at : found.start()])
-            parts.append(np.int32(self.added[found[0]]).tobytes())
+        for found in self._added.finditer(text) if any(map(text.__contains__, self.added)) else ():
+            parts += [*self._tokens_of(SPLIT.findall(text[at : found.start()]), 0), np.int32(self.added[found[0]]).tobytes()]
             at = found.end()
-        return parts + (self._ordinary(text[at:]) if at < len(text) else [])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The token ids of each text as little-endian 32-bit integers."""
-        out: list[bytes] = []
-        start = 0
-        while start < len(texts):
-            stop, chars = start, 0
-            while stop < len(texts) and (stop == start or chars < CHUNK_CHARS):
-                chars += len(texts[stop] or "")
-                stop += 1
-            docs = [self._parts(t or "") for t in texts[start:stop]]
-            if len(self._words) > KNOWN_WORDS or sum(map(len, self._known)) > KNOWN_WORDS:
-                self._forget()
-            for table in (0, 1):
-                met = set().union(*(p[1] for doc in docs for p in doc if p[0] == table and isinstance(p, tuple)))
-                if new := met - self._known[table].keys():
-                    self._learn(new, table)
-            known = [t.__getitem__ for t in self._known]
-            out += [b"".join([b"".join(map(known[p[0]], p[1])) if isinstance(p, tuple) else p for p in doc]) for doc in docs]
-            start = stop
-        return out
+        return b"".join(parts + self._tokens_of(SPLIT.findall(text[at:]), 0))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of every text (null: none), a stretch of texts at a time."""
+        texts = pc.fill_null(texts, "")
+        chars = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(chars)) + 1).tolist(), len(texts)]
+        done = [self._encode_stretch(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]) if b > a]
+        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+
+    def _encode_stretch(self, texts: pa.Array) -> pa.ListArray:
+        """Texts are cut at their spaces, which belong to the word after them,
+        and each different piece is looked up once. Where that would cut a run
+        of white space, or an added token occurs, a text is split by pattern."""
+        if sum(map(len, self._known)) > KNOWN_PIECES:
+            self._forget()
+        odd = pc.match_substring_regex(texts, BROKEN_RUN).to_numpy(zero_copy_only=False)
+        for token in self.added:
+            odd |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        odd_ids = [self.encode(t) for t in texts.filter(pa.array(odd)).to_pylist()]
+        cut = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
+        starts = cut.offsets.to_numpy()[:-1]
+        pieces = cut.flatten().dictionary_encode()
+        spaced = self._tokens_of(pieces.dictionary.to_pylist(), 1)
+        # The first piece of a text has no space before it; an odd text has all its tokens there.
+        first = self._tokens_of(cut.flatten().take(pa.array(starts)).to_pylist(), 0)
+        for i, ids in zip(np.flatnonzero(odd).tolist(), odd_ids):
+            first[i] = ids
+        which = pieces.indices.to_numpy().copy()
+        which[starts] = len(spaced) + np.arange(len(texts))
+        spelled = spaced + first
+        sizes = np.fromiter(map(len, spelled), dtype=np.int64, count=len(spelled)) // 4
+        taken = sizes[which]
+        shift = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(taken) - taken)
+        ids = np.frombuffer(b"".join(spelled), dtype=np.int32)[np.arange(int(taken.sum())) + np.repeat(shift, taken)]
+        ends = np.concatenate([[0], np.cumsum(np.add.reduceat(taken, starts))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes the ids spell; ids outside the vocabulary spell nothing."""
@@ -260,11 +271,9 @@ def encode(text: Column, definition: str) -> Column:
     def token_ids(texts: pa.Array) -> pa.Array:
         gc.disable()  # the many small lists hold no cycles; walking them again and again takes longer than encoding
         try:
-            found = _vocabulary(definition).encode(texts.to_pylist())
+            return _vocabulary(definition).encode_all(texts)
         finally:
             gc.enable()
-        ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
 
     return token_ids(text)
 
@@ -276,8 +285,7 @@ def decode(ids: Column, definition: str) -> Column:
     @F.arrow_udf("string")
     def spelled(lists: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(definition)
-        values = lists.values.to_numpy(zero_copy_only=False)
-        ends = lists.offsets.to_numpy()
-        return pa.array([vocabulary.decode(values[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])], pa.string())
+        values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+        return pa.array((vocabulary.decode(values[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])), pa.string())
 
     return spelled(F.coalesce(ids, F.array().cast("array<int>")))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormetric.llm import bpe, exact_dedup, mixing
+from dormetric.llm import bpe, exact_dedup, mixing, near_dedup, quality, toxicity
+from dormetric.llm.labels import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +44,26 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), definition), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts sharing four fifths of their word pairs."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), words=2, similarity=0.8).withColumnRenamed("id", "doc_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; every fifth stays out of training."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = quality.fit_from_tables(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; every third stays out of training."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxicity.fit_from_tables(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
