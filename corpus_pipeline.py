@@ -12,15 +12,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormetric.llm import bpe, exact_dedup, mixing
+from dormetric.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
 from dormetric.session import materialize
 
 
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose toxicity stays below 0.7, judged by a model learned from
+    the folder's ``labels``."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    model = toxicity.fit_from_tables(docs, labels)
+    return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.7)
+
+
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with equal texts."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group sharing four fifths of their five-word shingles."""
+    return near_dedup.drop_near_duplicates(docs, words=5, similarity=0.8)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources in their target proportions; a document taken twice is two rows."""
     return mixing.take_mix(docs)
@@ -41,7 +54,9 @@ def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", without_toxic),
     ("exact duplicates", without_exact_copies),
+    ("near duplicates", without_near_copies),
     ("mixing", mixed),
     ("tokens", tokenized),
 ]

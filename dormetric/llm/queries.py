@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormetric.llm import bpe, exact_dedup, mixing, near_dedup, quality, toxicity
+from dormetric.llm import bpe, exact_dedup, main_text, mixing, near_dedup, quality, toxicity, vector_search, warc
 from dormetric.llm.labels import fold
+from dormetric.session import materialize, new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +68,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_from_tables(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back, with the page whose
+    stored payload it repeats, if any."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path, captured_at="2024-10-01T00:00:00Z")
+    read = warc.captures(materialize(warc.read_records(spark, path, payload=False)))
+    page = F.regexp_extract(F.col("metadata.body").cast("string"), r"page-id: (-?\d+)", 1).cast("long")
+    pages = materialize(read.select("record_id", page.alias("page_id"), "response.type", "response.refers_to", "response.target_uri", "response.payload_digest", "response.payload_bytes"))
+    stored = pages.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"))
+    return pages.drop("record_id").join(stored, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("first_page").alias("refers_to"), "target_uri"
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.quantized(F.col("embedding")).alias("v")
+    )
+    return vector_search.top_inner_products(vectors, F.col("id") % 50 == 0, k=5)
