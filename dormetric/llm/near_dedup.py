@@ -3,7 +3,8 @@
 Texts whose shingle sets are equal are one class. Classes meet in buckets of
 equal MinHash bands. A sketch of 512 parity bits, in which every MinHash sample
 flips one, tells by its differing bits which meetings are worth checking; those
-are compared on their full sets. Groups are found without comparing all their
+are compared on their full sets. Within large buckets a longer parity bitmap of
+the full sets rules out pairs for certain before any is written. Groups are found without comparing all their
 members: first each class with the smallest of its buckets, then only classes
 that are still apart, so a bucket of many copies costs little more than its
 size, and every pair the bands bring together is either linked, connected
@@ -26,6 +27,7 @@ BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 BITS = 512
 PACK = 250
+PARITY_BITS = 4_096
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = [f"s{i}" for i in range(BITS // 64)]
 _SIGNATURE = "struct<n:bigint,h1:bigint,h2:bigint,bands:array<bigint>," + ",".join(f"{s}:bigint" for s in _SKETCH) + ">"
@@ -82,40 +84,55 @@ def signatures(text: Column, words: int) -> Column:
 
 
 def shingle_hashes(text: Column, words: int) -> Column:
-    """The full set of a text's shingles, as sorted hashes."""
+    """The full set of a text's shingles as sorted hashes, and the parity of
+    how many fall on each of :data:`PARITY_BITS` places."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<shingles:array<bigint>,parity:array<bigint>>")
     def hashes(texts: pa.Array) -> pa.Array:
         sets = list(shingle_sets(texts, words))
         ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
+        parity = np.zeros((len(sets), PARITY_BITS // 8), np.uint8)
+        for i, s in enumerate(sets):
+            parity[i] = np.packbits((np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8))
+        words_each = PARITY_BITS // 64
+        return pa.StructArray.from_arrays(
+            [
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, len(sets) * words_each + 1, words_each, dtype=np.int32)), pa.array(parity.view(np.int64).ravel())),
+            ],
+            names=["shingles", "parity"],
+        )
 
     return hashes(text)
 
 
-def _pairs_apart(most_bits: int, nearest: bool):
-    """Pairs of members of two packs that are in different groups and have
-    similar sketches; with ``nearest`` only each member's closest such partner."""
+def _pairs_apart(most_bits: int, similarity: float, nearest: bool):
+    """Pairs of members of two packs that are in different groups and may be
+    similar enough; with ``nearest`` only each member's closest such partner.
+
+    Every place where two parity bitmaps differ is a shingle that only one of
+    the sets has, so too many of them refute a pair.
+    """
+    # Sets of a and b shingles are similar when they differ in this share of a + b at most.
+    share = (1 - similarity) / (1 + similarity) + 1e-9
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def pairs(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(left, right):
-            x, y = x.values, y.values
-            ids, groups, sketches = zip(*((z.field("id").to_numpy(), z.field("grp").to_numpy(), np.column_stack([z.field(s).to_numpy() for s in _SKETCH]).view(np.uint64)) for z in (x, y)))
-            differ = np.zeros((len(ids[0]), len(ids[1])), dtype=np.int16)
+            (ids, groups, sizes, sketch, parity), (ids2, groups2, sizes2, sketch2, parity2) = (_members(z.values) for z in (x, y))
+            differ = np.zeros((len(ids), len(ids2)), dtype=np.int16)
             for i in range(BITS // 64):
-                differ += np.bitwise_count(sketches[0][:, i, None] ^ sketches[1][None, :, i])
-            differ[groups[0][:, None] == groups[1][None, :]] = BITS + 1
+                differ += np.bitwise_count(sketch[:, i, None] ^ sketch2[None, :, i])
+            i, j = np.nonzero((differ <= most_bits) & (groups[:, None] != groups2[None, :]))
+            apart = np.zeros(len(i), dtype=np.int64)
+            for k in range(PARITY_BITS // 64):
+                apart += np.bitwise_count(parity[i, k] ^ parity2[j, k])
+            close = np.flatnonzero(apart <= share * (sizes[i] + sizes2[j]))
             if nearest:
-                i, j = np.arange(len(ids[0])), differ.argmin(axis=1)
-                k, m = differ.argmin(axis=0), np.arange(len(ids[1]))
-                i, j = np.concatenate([i, k]), np.concatenate([j, m])
-                close = differ[i, j] <= most_bits
-                i, j = i[close], j[close]
-            else:
-                i, j = np.nonzero(differ <= most_bits)
-            a, b = ids[0][i], ids[1][j]
+                close = close[np.argsort(apart[close], kind="stable")]
+                close = np.union1d(close[np.unique(i[close], return_index=True)[1]], close[np.unique(j[close], return_index=True)[1]])
+            a, b = ids[i[close]], ids2[j[close]]
             out.append(np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0))
         ends = np.concatenate([[0], np.cumsum([len(p) for p in out])]).astype(np.int32)
         both = np.concatenate([np.zeros((0, 2), np.int64), *out])
@@ -126,6 +143,12 @@ def _pairs_apart(most_bits: int, nearest: bool):
     return pairs
 
 
+def _members(pack: pa.StructArray) -> tuple[np.ndarray, ...]:
+    ids, groups, sizes = (pack.field(c).to_numpy() for c in ("id", "grp", "n"))
+    sketch = np.column_stack([pack.field(s).to_numpy() for s in _SKETCH]).view(np.uint64)
+    return ids, groups, sizes, sketch, pack.field("parity").flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those pairs ``a, b`` whose full sets are similar enough, as edges ``u, v``."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -165,7 +188,7 @@ def near_duplicates(
     sets = materialize(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .join(met, "id", "left_semi")
-        .select("id", shingle_hashes(F.col("text"), words).alias("shingles"))
+        .select("id", shingle_hashes(F.col("text"), words).alias("s")).select("id", "s.*")
         .dropDuplicates(["id"])
     )
 
@@ -183,7 +206,8 @@ def near_duplicates(
     groups = _groups(met, links)
     # First the closest pairs still apart, which joins nearly all that belong together, then every other.
     for nearest in (True, False):
-        apart = _apart(buckets, groups, sketches, most_bits, nearest)
+        marks = sketches.join(sets.select("id", F.size("shingles").cast("long").alias("n"), "parity"), "id")
+        apart = _apart(buckets, groups, marks, _pairs_apart(most_bits, similarity, nearest))
         found = materialize(_linked(apart, sets, similarity))
         if not found.isEmpty():
             links = links.unionByName(found)
@@ -205,7 +229,7 @@ def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(nodes.join(found, "id", "left").select("id", F.coalesce("grp", "id").alias("grp")))
 
 
-def _apart(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, most_bits: int, nearest: bool) -> DataFrame:
+def _apart(buckets: DataFrame, groups: DataFrame, marks: DataFrame, pairs_apart) -> DataFrame:
     """Pairs ``a, b`` that share a bucket but no group and have similar
     sketches. Buckets are cut into packs of a few hundred members, and two
     packs are compared at once, so no task holds a whole large bucket."""
@@ -213,12 +237,12 @@ def _apart(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, most_bits
     mixed = placed.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
     pack = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / PACK)).alias("pack")
     packs = (
-        placed.join(materialize(mixed), "key").select("key", "id", "grp", pack).join(sketches, "id")
-        .groupBy("key", "pack").agg(F.collect_list(F.struct("id", "grp", *_SKETCH)).alias("members"))
+        placed.join(materialize(mixed), "key").select("key", "id", "grp", pack).join(marks, "id")
+        .groupBy("key", "pack").agg(F.collect_list(F.struct("id", "grp", "n", "parity", *_SKETCH)).alias("members"))
     )
     packs = materialize(packs)
     other = packs.select("key", F.col("pack").alias("other_pack"), F.col("members").alias("others"))
-    pairs = _pairs_apart(most_bits, nearest)(F.col("members"), F.col("others"))
+    pairs = pairs_apart(F.col("members"), F.col("others"))
     return packs.join(other, "key").where("pack <= other_pack").select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
 
 
