@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WHITE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 BROKEN_RUN = f"{WHITE} (?:{WHITE}|$)"
-KNOWN_PIECES = 250_000
-CHUNK_BYTES = 3_000_000
+KNOWN_PIECES = 120_000
+CHUNK_BYTES = 2_000_000
 NEVER = np.int64(1) << 40
 
 
@@ -77,14 +77,9 @@ class Vocabulary:
         for t in self.proposed:
             self._longest[t[:3]] = max(len(t), self._longest.get(t[:3], 0))
         self._id_bytes = [i.tobytes() for i in self.ids]
-        self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self.added = added_tokens(spec)
         self._added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
         self._forget()
-        pieces = {int(i): t for i, t in zip(self.ids, tokens)} | {i: t.encode() for t, i in self.added.items()}
-        spelled = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
-        self._lengths = np.array([len(t) for t in spelled], dtype=np.int64)
-        self._starts = np.concatenate([[0], np.cumsum(self._lengths)[:-1]])
-        self._bytes = np.frombuffer(b"".join(spelled), dtype=np.uint8)
 
     def _no_merge_crosses(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """For each border between whole tokens ``a`` and ``b``: does merging
@@ -237,6 +232,24 @@ class Vocabulary:
         ends = np.concatenate([[0], np.cumsum(np.add.reduceat(taken, starts))]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
+
+def added_tokens(spec: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+
+
+class Speller:
+    """The bytes of every token, to decode with."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        letters = _byte_letters()
+        pieces = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
+        pieces |= {i: t.encode() for t, i in added_tokens(spec).items()}
+        spelled = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+        self._lengths = np.array([len(t) for t in spelled], dtype=np.int64)
+        self._starts = np.concatenate([[0], np.cumsum(self._lengths)[:-1]])
+        self._bytes = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes the ids spell; ids outside the vocabulary spell nothing."""
         ids = ids[(ids >= 0) & (ids < len(self._lengths))]
@@ -245,14 +258,14 @@ class Vocabulary:
         return self._bytes[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)].tobytes()
 
 
-_loaded: dict[int, Vocabulary] = {}
+_loaded: dict[tuple[type, int], Vocabulary | Speller] = {}
 
 
-def _vocabulary(definition: str) -> Vocabulary:
+def _load(kind: type, definition: str):
     """One table per worker process, however many batches it gets."""
-    key = hash(definition)
+    key = kind, hash(definition)
     if key not in _loaded:
-        _loaded[key] = Vocabulary(definition)
+        _loaded[key] = kind(definition)
     return _loaded[key]
 
 
@@ -271,9 +284,10 @@ def encode(text: Column, definition: str) -> Column:
     def token_ids(texts: pa.Array) -> pa.Array:
         gc.disable()  # the many small lists hold no cycles; walking them again and again takes longer than encoding
         try:
-            return _vocabulary(definition).encode_all(texts)
+            return _load(Vocabulary, definition).encode_all(texts)
         finally:
             gc.enable()
+            pa.default_memory_pool().release_unused()
 
     return token_ids(text)
 
@@ -284,8 +298,8 @@ def decode(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def spelled(lists: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(definition)
+        speller = _load(Speller, definition)
         values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        return pa.array((vocabulary.decode(values[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])), pa.string())
+        return pa.array((speller.decode(values[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])), pa.string())
 
     return spelled(F.coalesce(ids, F.array().cast("array<int>")))
