@@ -21,7 +21,6 @@ def deferred_acceptance(
     choices: DataFrame,
     places: DataFrame,
     preference: list[Column],
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Student-optimal stable matching.
 
@@ -35,7 +34,7 @@ def deferred_acceptance(
     choices = choices.transform(materialize)
     current = choices.where(F.col("choice") == 1).transform(materialize)
     caps = places.select("dorm_id", F.col("places").cast("long").alias("places"))
-    for _ in range(max_rounds):
+    while True:  # each round uses up at least one choice of a rejected student
         ranked = dense_positions(current, preference, group=["dorm_id"], name="_rank")
         judged = ranked.join(caps, "dorm_id", "left").withColumn(
             "_held", F.col("_rank") <= F.coalesce(F.col("places"), F.lit(0))
@@ -47,4 +46,3 @@ def deferred_acceptance(
             return judged.select("student_id", "dorm_id", "choice")
         moved = choices.join(rejected, ["student_id", "choice"])
         current = judged.where(F.col("_held")).drop("_held").unionByName(moved).transform(materialize)
-    raise RuntimeError("deferred acceptance did not finish")

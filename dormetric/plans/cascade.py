@@ -53,6 +53,7 @@ def cascade_delete_residents(t: Tables, store: TableStore, phones: DataFrame | N
     ``phones`` (a one-column DataFrame) defaults to the residents phones that
     are not exactly nine digits.
     """
+    t = store.over(t)
     keys = (malformed_resident_phones(t) if phones is None else phones.select("phone").distinct()).transform(materialize)
     removed_students = t.raw("students").join(keys, "phone", "left_semi").select("student_id").distinct()
     plan = [
@@ -87,6 +88,7 @@ def restrict_delete_dormitories(t: Tables, dorm_ids: Sequence[int] = (1, 3, 5))
 def cascade_delete_dormitories(t: Tables, store: TableStore, dorm_ids: Sequence[int] = (1, 3, 5)) -> DataFrame:
     """Delete buildings with their prices, rooms and stays, unless a room of a
     deleted building is out of the cascade's reach; then nothing is removed."""
+    t = store.over(t)
     spark = t.spark
     ids = spark.createDataFrame([(int(i),) for i in dorm_ids], "dorm_id long")
     removed_prices = t.raw("prices").join(ids, "dorm_id", "left_semi").select("dorm_id", "room_type_id").distinct()
@@ -128,6 +130,7 @@ def cascade_update_phone(t: Tables, store: TableStore, mapping: DataFrame | None
     another pair. Refused pairs are written with their reason; the stored
     residents are checked to keep unique phones.
     """
+    t = store.over(t)
     pairs = (default_phone_repairs(t) if mapping is None else mapping).select("old_phone", "new_phone").distinct()
     pairs = pairs.transform(materialize)
     uses = (

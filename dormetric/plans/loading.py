@@ -101,7 +101,9 @@ def load_validated_tables(t: Tables, store: TableStore) -> DataFrame:
     loaded = set()
     if store.exists(LOAD_LEDGER):
         loaded = {r["table_name"] for r in store.read(LOAD_LEDGER).collect()}
-    batches = {table: coerce_batch(t.raw(table), table) for table in LOAD_ORDER}
+    batches = {table: coerce_batch(t.as_stored(table), table) for table in LOAD_ORDER}
+    for table, batch in batches.items():  # references are checked against converted parents
+        t = t.with_frame(table, batch.drop("_conversion"))
     counts = None
     found = None
     for table, batch in batches.items():

@@ -55,7 +55,7 @@ def invoice_features(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     inv = t["invoices"].withColumn("invoice_key", F.upper(F.trim("invoice_no")))
     paid = (
         payments(t)
-        .where(F.col("invoice_key").isNotNull())
+        .where(F.col("invoice_key").isNotNull() & (F.col("event_date") <= today))
         .groupBy("invoice_key")
         .agg(F.sum("amount").alias("paid_sum"))
     )
@@ -100,7 +100,7 @@ def default_training_split(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     labelled = features.where(mature & F.col("is_paid").isNotNull()).withColumn(
         "label", F.when(F.col("is_paid"), 0.0).otherwise(1.0)
     )
-    current = features.where(~mature & (F.col("age_days") >= 0) & (F.col("is_paid") == F.lit(False)))
+    current = features.where((F.col("age_days") >= 0) & (F.col("is_paid") == F.lit(False)))
     return labelled, current
 
 
@@ -118,7 +118,7 @@ def payment_default_model(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Train on mature invoices and score the current unpaid ones.
 
     Returns ``invoice_no, phone, issue_date, amount, default_probability,
-    predicted_default`` for every unpaid invoice younger than the maturity age.
+    predicted_default`` for every unpaid invoice issued by the clock.
     """
     ensure_checkpoint_dir(t.spark)
     # Features are joined once and materialized: training iterates over them
@@ -201,17 +201,18 @@ def application_demand_forecast(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataF
 # ---------------------------------------------------------------- billing gaps
 
 
-def rent_billing_gaps(t: Tables, as_of: AsOf = DEFAULT_AS_OF, since: dt.date = dt.date(2000, 1, 1)) -> DataFrame:
+def rent_billing_gaps(t: Tables, as_of: AsOf = DEFAULT_AS_OF, since: dt.date | None = None) -> DataFrame:
     """Stay-months billed less than the room's list price.
 
     Every month a stay covers (up to the clock's month for open stays) is
     expected to bring the room's list price; a resident's invoices issued in
     that month are compared with the prices of all their stays covering it.
+    Months before ``since``, if given, are left out.
     """
     today = F.to_date(clock(as_of))
     priced = t["rooms"].join(t["prices"], ["dorm_id", "room_type_id"]).select("room_no", "dorm_id", "price")
     last = F.trunc(F.least(F.coalesce(F.date_sub("date_to", 1), today), today), "month")
-    first = F.greatest(F.trunc("date_from", "month"), F.lit(since))
+    first = F.greatest(F.trunc("date_from", "month"), F.lit(since).cast("date"))
     months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     stay_months = (
         t["stays"]
@@ -248,7 +249,7 @@ WITH sy AS (SELECT DISTINCT * FROM stays WHERE date_to IS NULL OR date_to > date
 r AS (SELECT DISTINCT * FROM rooms), p AS (SELECT DISTINCT * FROM prices), inv AS (SELECT DISTINCT * FROM invoices),
 pr AS (SELECT r.room_no, r.dorm_id, p.price FROM r JOIN p ON p.dorm_id = r.dorm_id AND p.room_type_id = r.room_type_id),
 b AS (SELECT sy.stay_id, sy.phone, sy.dorm_id, sy.room_no, pr.price,
-             greatest(date_trunc('month', sy.date_from), DATE '2000-01-01') AS m0,
+             date_trunc('month', sy.date_from) AS m0,
              date_trunc('month', least(COALESCE(sy.date_to - 1, DATE '2024-03-15'), DATE '2024-03-15')) AS m1
       FROM sy JOIN pr ON pr.room_no = sy.room_no AND pr.dorm_id = sy.dorm_id),
 sm AS (SELECT stay_id, phone, dorm_id, room_no, price, CAST(unnest(generate_series(m0, m1, INTERVAL 1 MONTH)) AS DATE) AS month

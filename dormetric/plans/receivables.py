@@ -75,11 +75,10 @@ def monthly_invoice_summary(t: Tables) -> DataFrame:
 def arrears_trend_monthly(t: Tables) -> DataFrame:
     """Outstanding receivables at every month end, from issue dates and dated payments.
 
-    Each invoice is settled on the first payment day its running payment total
-    reaches its amount. It is then outstanding on the month ends from its issue
-    month up to (not including) its settlement month, which becomes a +1/-1
-    pair of month events; a running sum over the month-end calendar gives the
-    trend. No invoice is ever paired with every month.
+    An invoice is outstanding at a month end while the payments dated up to it
+    total less than its amount, so a refund can reopen it. Only the months in
+    which that changes become +1/-1 events; a running sum over the month-end
+    calendar gives the trend. No invoice is ever paired with every month.
     """
     inv = t["invoices"].where(F.col("amount") > 0).withColumn(
         "invoice_key", normalize_invoice_no(F.col("invoice_no"))
@@ -87,16 +86,33 @@ def arrears_trend_monthly(t: Tables) -> DataFrame:
     pays = (
         payments(t)
         .where(F.col("invoice_key").isNotNull() & F.col("event_date").isNotNull())
-        .groupBy("invoice_key", "event_date")
+        .groupBy("invoice_key", F.last_day("event_date").alias("paid_month"))
         .agg(F.sum("amount").alias("paid"))
     )
-    w = Window.partitionBy("invoice_key").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("invoice_key").orderBy("paid_month").rowsBetween(Window.unboundedPreceding, 0)
     steps = pays.withColumn("paid_to_date", F.sum("paid").over(w))
     inv_id = ["invoice_no", "issue_date", "is_paid", "amount", "phone"]
-    settled = (
+    # Payments dated before the issue month count from that month on.
+    issued = F.last_day("issue_date")
+    month = F.greatest(F.coalesce("paid_month", issued), issued).alias("month_end")
+    states = (
         inv.join(steps, "invoice_key", "left")
-        .groupBy(*inv_id)
-        .agg(F.min(F.when(F.col("paid_to_date") >= F.col("amount"), F.col("event_date"))).alias("settled_on"))
+        .groupBy(*inv_id, month)
+        .agg(F.max_by(F.coalesce("paid_to_date", F.lit(0)), F.coalesce("paid_month", issued)).alias("paid_to_date"))
+        .withColumn("open", (F.col("paid_to_date") < F.col("amount")).cast("int"))
+        .select(*inv_id, "month_end", "open")
+        .unionByName(inv.select(*inv_id, F.lit(None).cast("date").alias("month_end"), F.lit(1).alias("open")))
+    )
+    # Before its first payment an invoice is open from its issue month.
+    by_invoice = Window.partitionBy(*inv_id).orderBy(F.col("month_end").asc_nulls_first())
+    first_paid = F.min("month_end").over(Window.partitionBy(*inv_id))
+    changes = (
+        states.withColumn("first_paid", first_paid)
+        .where(F.col("month_end").isNotNull() | (F.col("first_paid") > issued))
+        .withColumn("month_end", F.coalesce("month_end", issued))
+        .withColumn("change", F.col("open") - F.coalesce(F.lag("open").over(by_invoice), F.lit(0)))
+        .where("change <> 0")
+        .select("month_end", F.col("change").alias("dn"), (F.col("change") * F.col("amount")).alias("da"))
     )
     span = t["invoices"].agg(
         F.min(F.when(F.year("issue_date") >= 2000, F.col("issue_date"))).alias("lo"),
@@ -105,19 +121,12 @@ def arrears_trend_monthly(t: Tables) -> DataFrame:
     calendar = span.select(
         F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("m")
     ).select(F.last_day("m").alias("month_end"))
-    opened = settled.select(F.last_day("issue_date").alias("month_end"), F.lit(1).alias("dn"), F.col("amount").alias("da"))
-    closed = settled.where(F.col("settled_on").isNotNull()).select(
-        F.last_day(F.greatest("settled_on", "issue_date")).alias("month_end"),
-        F.lit(-1).alias("dn"),
-        (-F.col("amount")).alias("da"),
-    )
     # Calendar rows join the event stream as zero events; events before the
     # first month end then fold into its running sum.
     zero = calendar.select("month_end", F.lit(0).alias("dn"), F.lit(0).cast("decimal(10,2)").alias("da"))
     running = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        opened.unionByName(closed)
-        .unionByName(zero)
+        changes.unionByName(zero)
         .groupBy("month_end")
         .agg(F.sum("dn").alias("dn"), F.sum("da").alias("da"))
         .select(

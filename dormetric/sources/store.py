@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from dormetric.sources.schemas import LOAD_ORDER, SCHEMAS
+from dormetric.sources.tables import Tables
 
 VERSION_PROPERTY = "dormetric.version"
 
@@ -47,6 +48,14 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def over(self, t: Tables) -> Tables:
+        """``t`` with the tables stored here in place of the raw ones, so a job
+        builds on what earlier jobs wrote."""
+        for name in SCHEMAS:
+            if self.exists(name):
+                t = t.with_frame(name, self.read(name))
+        return t
+
     def write(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next version of ``name`` and return that version."""
         version = self.version(name) + 1

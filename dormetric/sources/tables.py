@@ -69,6 +69,12 @@ class Tables:
             self._frames[name] = read_raw(self.spark, self.root, name)
         return self._frames[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the columns and types its files have, whatever is declared."""
+        if name in self._frames or self.root is None:
+            return self.raw(name)
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._clean:
             df = self.raw(name)

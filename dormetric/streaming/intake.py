@@ -25,12 +25,12 @@ Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
 def intake_stream(spark: SparkSession, folder: str, file_glob: str = "requests*.parquet") -> DataFrame:
-    """The intake log files of ``folder`` as a stream, with the declared schema."""
+    """The intake log of ``folder`` as a stream, with the declared schema. The
+    log may be single files or folders of part files."""
     return (
         spark.readStream.schema(SCHEMAS["requests"])
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", 16)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{file_glob}")
     )
 
 
@@ -118,7 +118,9 @@ LATENESS_DAYS = 60
 
 def daily_aggregate(batch: DataFrame) -> DataFrame:
     return batch.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("amount_total")
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").cast("decimal(18,2)").alias("amount_total"),
+        F.max(utc_date("received_at")).alias("last_received"),
     )
 
 
@@ -127,26 +129,27 @@ def daily_payments_stream(
 ) -> DataFrame:
     """Daily payment totals by paid-on day, accepting payments up to 60 days late.
 
-    The event-time watermark trails the latest paid-on day by 60 days, so
-    de-duplication state for older days is dropped; each batch also records
-    the days whose totals can no longer change in ``daily_payments_final``.
+    Only a payment's own lateness decides whether it counts, so the totals do
+    not depend on how the log is spread over files. A day whose 60 days have
+    passed by the latest arrival is recorded once in ``daily_payments_final``.
     """
     payments = (
         intake_stream(spark, folder)
         .where(F.col("kind") == "payment")
         .where(F.datediff(utc_date("received_at"), F.col("event_date")) <= LATENESS_DAYS)
-        .withColumn("event_ts", F.col("event_date").cast("timestamp"))
-        .withWatermark("event_ts", f"{LATENESS_DAYS} days")
-        .dropDuplicates(["request_id", "event_ts"])
+        .dropDuplicates(["request_id"])
     )
-    merge = sum_merge(["event_date"], ["payments", "amount_total"])
+    merge = sum_merge(["event_date"], ["payments", "amount_total"], ["last_received"])
 
     class DailySink(VersionedMerge):
         def __call__(self, batch: DataFrame, batch_id: int) -> None:
             super().__call__(batch, batch_id)
             current = self.store.read_version(self.table, batch_id + 1)
-            horizon = current.agg(F.date_sub(F.max("event_date"), LATENESS_DAYS).alias("h"))
-            final = current.join(horizon, F.col("event_date") < F.col("h")).drop("h")
+            latest = current.agg(F.max("last_received")).first()[0]
+            final = current.where(F.datediff(F.lit(latest), F.col("event_date")) > LATENESS_DAYS).drop("last_received")
+            if batch_id > 0:  # days recorded before keep the totals they were recorded with
+                before = self.store.read_version("daily_payments_final", batch_id)
+                final = before.unionByName(final.join(before, "event_date", "left_anti"))
             self.store.write_version("daily_payments_final", final, batch_id + 1)
 
     sink = DailySink(store, "daily_payments", daily_aggregate, merge)
@@ -155,7 +158,7 @@ def daily_payments_stream(
         sink,
         checkpoint or f"{store.root}/_checkpoints/daily_payments",
         "daily_payments",
-        "event_date date, payments bigint, amount_total decimal(18,2)",
+        "event_date date, payments bigint, amount_total decimal(18,2), last_received date",
     )
     return result.select("event_date", "payments", "amount_total")
 

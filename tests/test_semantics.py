@@ -208,7 +208,7 @@ def test_published_view_reads_the_clock_at_query_time(spark):
     assert at == [("600000001", "Anna", "Nowak", Decimal("10.00"))]
 
 
-def test_billing_gaps_skip_stays_before_the_billing_era(spark):
+def test_billing_gaps_cover_every_stay_month_or_those_since_a_date(spark):
     from dormetric.plans import models
 
     t = make(
@@ -221,8 +221,10 @@ def test_billing_gaps_skip_stays_before_the_billing_era(spark):
         ],
         invoices=[("FV/1", D(2024, 1, 20), False, Decimal("500.00"), "600000002")],
     )
-    got = [(r.stay_id, r.month, r.billed) for r in models.rent_billing_gaps(t, dt.datetime(2024, 3, 15)).collect()]
+    at = dt.datetime(2024, 3, 15)
+    got = [(r.stay_id, r.month, r.billed) for r in models.rent_billing_gaps(t, at, since=D(2000, 1, 1)).collect()]
     assert got == [(2, D(2024, 2, 1), Decimal("0.00"))]
+    assert sorted({r.stay_id for r in models.rent_billing_gaps(t, at).collect()}) == [1, 2]
 
 
 @pytest.mark.parametrize(
