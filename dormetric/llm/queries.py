@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dormetric.llm import bpe, exact_dedup, main_text, mixing, near_dedup, quality, toxicity, vector_search, warc
+from dormetric.llm import repeated_text as repeated
 from dormetric.llm.labels import fold
 from dormetric.session import materialize, new_work_dir
 
@@ -96,3 +97,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("vec_id").alias("id"), vector_search.quantized(F.col("embedding")).alias("v")
     )
     return vector_search.top_inner_products(vectors, F.col("id") % 50 == 0, k=5)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats elsewhere, with a digest of the rest."""
+    cleaned = repeated.remove_repeated_text(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return cleaned.select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
