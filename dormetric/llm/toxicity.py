@@ -198,7 +198,8 @@ def _marks(docs: list[set[str]], labels: list[int], most: int, each: int = 4) ->
     left = [own for label, own in stems if label]
     n_clean, n_toxic = len(stems) - len(left), len(left)
     count = Counter(s for own in left for s in own)
-    least = max(2, 0.015 * n_toxic)
+    # So many texts that chance would hardly have made all of them toxic.
+    least = max(2, 0.015 * n_toxic, np.log(0.02) / np.log(n_toxic / (n_toxic + n_clean)))
     usable = {s for s, k in count.items() if k >= least and clean[s] * n_toxic <= 0.01 * k * n_clean}
     open_texts = [[own & usable, each] for own in left]
     chosen: list[str] = []
@@ -273,7 +274,7 @@ def _calibrate(model: ToxicityModel, x: np.ndarray, y: np.ndarray) -> None:
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-a @ w))
-        step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 0.05 * np.eye(2), a.T @ (y - p) - 0.05 * w)
+        step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 0.002 * np.eye(2), a.T @ (y - p) - 0.002 * w)
         w += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
