@@ -281,7 +281,7 @@ def _calibrate(model: ToxicityModel, x: np.ndarray, y: np.ndarray) -> None:
     model.slope, model.offset = max(float(w[0]), 0.0), float(w[1])
 
 
-def fit_from_tables(docs: DataFrame, labels: DataFrame, per_class: int = 2_000, max_chars: int = 20_000) -> ToxicityModel:
+def fit_from_tables(docs: DataFrame, labels: DataFrame, per_class: int = 1_200, max_chars: int = 20_000) -> ToxicityModel:
     """A model from at most ``per_class`` documents of each label, none over ``max_chars``."""
     return fit(*labelled_sample(docs, labels, "toxic", per_class, max_chars))
 
