@@ -333,6 +333,10 @@ def stable_room_matching(spark: SparkSession, root: str) -> DataFrame:
     return matching.stable_room_matching(_t(spark, root))
 
 
+def rehouse_displaced_students(spark: SparkSession, root: str) -> DataFrame:
+    return matching.rehouse_displaced_students(_t(spark, root))
+
+
 # ---------------------------------------------------------------- sketches
 
 
@@ -386,3 +390,18 @@ def resident_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def room_type_vacancy(spark: SparkSession, root: str) -> DataFrame:
     return lookups.room_type_vacancy(_t(spark, root))
+
+
+# ---------------------------------------------------------------- faculties and vacancies
+
+
+def dorm_faculties_report(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.dorm_faculties_report(_t(spark, root))
+
+
+def check_faculty_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_faculty_catalog(_t(spark, root))
+
+
+def vacancy_losses(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.vacancy_losses(_t(spark, root))

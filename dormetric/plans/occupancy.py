@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dormetric.functions.clock import DEFAULT_AS_OF, AsOf, clock, is_current
 from dormetric.operators.intervals import covers_something, max_concurrency
+from dormetric.plans.reports import priced_rooms
 from dormetric.sources.tables import Tables
 
 
@@ -103,18 +104,80 @@ def nationality_mix_by_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame
     )
 
 
-def faculty_presence_by_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Students of each faculty currently living in each building."""
+def _living_students(t: Tables, as_of: AsOf) -> DataFrame:
+    """``dorm_id, faculty_code, student_id``: who studies at a faculty and lives
+    in a building at the clock. Faculty codes are trimmed and in upper case."""
     living = current_residence(t, as_of).join(t.rows("students", "student_id", "phone"), "phone")
     studying = t["enrollments"].where(
         F.col("date_to").isNull() | (F.col("date_to") > clock(as_of))
     ).select("student_id", F.upper(F.trim("faculty_code")).alias("faculty_code"))
+    return living.join(studying, "student_id").select("dorm_id", "faculty_code", "student_id").distinct()
+
+
+def faculty_presence_by_dorm(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Students of each faculty currently living in each building."""
+    return _living_students(t, as_of).groupBy("dorm_id", "faculty_code").agg(F.count(F.lit(1)).alias("students"))
+
+
+def dorm_faculties_report(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Each faculty's assigned buildings, its students living there and those
+    living in none of them. A faculty without a building has one row."""
+    code = F.upper(F.trim("faculty_code"))
+    assigned = (
+        t["dorm_faculties"].join(t["dormitories"].select("dorm_id"), "dorm_id", "left_semi")
+        .select(code.alias("code"), "dorm_id").distinct()
+    )
+    living = _living_students(t, as_of).withColumnRenamed("faculty_code", "code")
+    here = living.groupBy("code", "dorm_id").agg(F.count(F.lit(1)).alias("students_here"))
+    elsewhere = (
+        living.join(assigned.withColumn("own", F.lit(True)), ["code", "dorm_id"], "left")
+        .groupBy("code", "student_id").agg(F.max("own").alias("own")).where(F.col("own").isNull())
+        .groupBy("code").agg(F.count(F.lit(1)).alias("students_elsewhere"))
+    )
     return (
-        living.join(studying, "student_id")
-        .select("dorm_id", "faculty_code", "student_id")
-        .distinct()
-        .groupBy("dorm_id", "faculty_code")
-        .agg(F.count(F.lit(1)).alias("students"))
+        t["faculties"].withColumn("code", code)
+        .join(assigned, "code", "left").join(here, ["code", "dorm_id"], "left").join(elsewhere, "code", "left")
+        .select(
+            "faculty_code", "name", "dorm_id",
+            F.coalesce("students_here", F.lit(0)).alias("students_here"),
+            F.coalesce("students_elsewhere", F.lit(0)).alias("students_elsewhere"),
+        )
+    )
+
+
+def vacancy_losses(t: Tables, as_of: AsOf = DEFAULT_AS_OF, first: dt.date = dt.date(2020, 10, 1)) -> DataFrame:
+    """Rent lost to empty beds per building and month, up to the last full month.
+
+    Each room's occupancy changes only on the days a stay begins or ends, so a
+    room is a row per change and per month start, weighted by the days until
+    the next. An overbooked room has no empty beds.
+    """
+    lo, hi = F.lit(first), F.to_date(F.date_trunc("month", clock(as_of)))
+    rooms = priced_rooms(t).select("dorm_id", "room_no", "capacity", "price")
+    months = rooms.where(lo < hi).select(
+        "dorm_id", "room_no", F.explode(F.sequence(lo, F.add_months(hi, -1), F.expr("INTERVAL 1 MONTH"))).alias("day"), F.lit(0).alias("change")
+    )
+    stays = t["stays"].where(covers_something()).where((F.col("date_from") < hi) & (F.col("date_to").isNull() | (F.col("date_to") > lo)))
+    changes = stays.select("dorm_id", "room_no", F.greatest("date_from", lo).alias("day"), F.lit(1).alias("change")).unionByName(
+        stays.where(F.col("date_to") < hi).select("dorm_id", "room_no", F.col("date_to").alias("day"), F.lit(-1).alias("change"))
+    )
+    days = months.unionByName(changes).groupBy("dorm_id", "room_no", "day").agg(F.sum("change").alias("change"))
+    room = Window.partitionBy("dorm_id", "room_no").orderBy("day")
+    spells = days.select(
+        "dorm_id", "room_no", F.to_date(F.trunc("day", "month")).alias("month"),
+        F.sum("change").over(room).alias("occupied"),
+        F.date_diff(F.coalesce(F.lead("day").over(room), hi), F.col("day")).alias("days"),
+    )
+    empty = F.greatest(F.col("capacity") - F.col("occupied"), F.lit(0)) * F.col("days")
+    return (
+        spells.join(rooms, ["dorm_id", "room_no"]).withColumn("empty", empty)
+        .groupBy("dorm_id", "month")
+        .agg(
+            F.sum(F.col("capacity") * F.col("days")).cast("long").alias("bed_days"),
+            F.sum("empty").cast("long").alias("empty_bed_days"),
+            F.sum(F.col("price") * F.col("empty").cast("decimal(10,0)")).cast("double").alias("rent"),
+        )
+        .select("dorm_id", "month", "bed_days", "empty_bed_days", (F.col("rent") / F.day(F.last_day("month"))).alias("lost_rent"))
     )
 
 
@@ -178,3 +241,34 @@ WHERE sy.date_to > TIMESTAMP '2024-03-15 12:00:00'
   AND (en.date_to IS NULL OR en.date_to > TIMESTAMP '2024-03-15 12:00:00')
 GROUP BY 1, 2
 """
+
+DORM_FACULTIES_REPORT_SQL = """
+WITH f AS (SELECT DISTINCT * FROM faculties),
+own AS (SELECT DISTINCT upper(trim(faculty_code)) AS code, dorm_id FROM dorm_faculties
+        WHERE dorm_id IN (SELECT dorm_id FROM dormitories)),
+lives AS (SELECT DISTINCT upper(trim(en.faculty_code)) AS code, st.student_id, sy.dorm_id
+          FROM enrollments en JOIN students st ON st.student_id = en.student_id JOIN stays sy ON sy.phone = st.phone
+          WHERE sy.date_to > TIMESTAMP '2024-03-15 12:00:00'
+            AND (en.date_to IS NULL OR en.date_to > TIMESTAMP '2024-03-15 12:00:00'))
+SELECT f.faculty_code, f.name, own.dorm_id,
+       (SELECT COUNT(*) FROM lives l WHERE l.code = upper(trim(f.faculty_code)) AND l.dorm_id = own.dorm_id) AS students_here,
+       (SELECT COUNT(DISTINCT l.student_id) FROM lives l WHERE l.code = upper(trim(f.faculty_code))
+        AND NOT EXISTS (SELECT 1 FROM lives m JOIN own o ON o.code = m.code AND o.dorm_id = m.dorm_id
+                        WHERE m.code = l.code AND m.student_id = l.student_id)) AS students_elsewhere
+FROM f LEFT JOIN own ON own.code = upper(trim(f.faculty_code))
+"""
+
+VACANCY_LOSSES_SQL = """
+WITH r AS (SELECT DISTINCT r.dorm_id, r.room_no, p.price, CASE WHEN y.label LIKE '%2-os%' THEN 2 ELSE 1 END AS beds
+           FROM rooms r JOIN prices p ON p.dorm_id = r.dorm_id AND p.room_type_id = r.room_type_id
+           JOIN room_types y ON y.room_type_id = r.room_type_id),
+d AS (SELECT CAST(unnest(generate_series(DATE '2020-10-01', DATE '2024-02-29', INTERVAL 1 DAY)) AS DATE) AS day),
+n AS (SELECT s.dorm_id, s.room_no, d.day, COUNT(*) AS taken FROM (SELECT DISTINCT * FROM stays) s
+      JOIN d ON d.day >= s.date_from AND (s.date_to IS NULL OR d.day < s.date_to) GROUP BY ALL),
+e AS (SELECT r.dorm_id, CAST(date_trunc('month', d.day) AS DATE) AS month, r.price, r.beds,
+             greatest(r.beds - COALESCE(n.taken, 0), 0) AS free
+      FROM r CROSS JOIN d LEFT JOIN n ON n.dorm_id = r.dorm_id AND n.room_no = r.room_no AND n.day = d.day)
+SELECT dorm_id, month, CAST(SUM(beds) AS BIGINT) AS bed_days, CAST(SUM(free) AS BIGINT) AS empty_bed_days,
+       CAST(SUM(price * free) AS DOUBLE) / day(last_day(month)) AS lost_rent
+FROM e GROUP BY dorm_id, month
+"""

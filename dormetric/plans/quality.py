@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.functions.text import INITIAL_PATTERN, PHONE_PATTERN, ROOM_PATTERN, key_text
-from dormetric.sources.schemas import FOREIGN_KEYS, HOUSING_TABLES, RULES, TableRules
+from dormetric.sources.schemas import CATALOG_KEYS, FOREIGN_KEYS, HOUSING_TABLES, RULES, ForeignKey, TableRules
 from dormetric.sources.tables import Tables
 
 ROW_KINDS = ("not_null", "phone", "initial", "room_no", "range", "year", "allowed", "width", "alt_phone")
@@ -95,11 +95,13 @@ def unique_violations(t: Tables, tables: Iterable[str] = HOUSING_TABLES) -> Data
     return _union(parts)
 
 
-def foreign_key_violations(t: Tables, tables: Iterable[str] = HOUSING_TABLES) -> DataFrame | None:
+def foreign_key_violations(
+    t: Tables, tables: Iterable[str] = HOUSING_TABLES, keys: Iterable[ForeignKey] = FOREIGN_KEYS
+) -> DataFrame | None:
     """Child rows whose non-NULL reference has no parent row (an anti-join per edge)."""
     tables = set(tables)
     parts = []
-    for fk in FOREIGN_KEYS:
+    for fk in keys:
         if fk.child not in tables:
             continue
         child = t.raw(fk.child)
@@ -121,6 +123,14 @@ def foreign_key_violations(t: Tables, tables: Iterable[str] = HOUSING_TABLES) ->
     return _union(parts)
 
 
+def check_faculty_catalog(t: Tables) -> DataFrame:
+    """Faculties, their assigned buildings and enrollments that break the
+    catalog's rules: widths, building numbers and references."""
+    tables = ("faculties", "dorm_faculties")
+    parts = [row_violations(t.raw(table), table, ("width", "range")) for table in tables]
+    return _union([*parts, foreign_key_violations(t, (*tables, "enrollments"), CATALOG_KEYS)]).distinct()
+
+
 def _union(parts: list[DataFrame]) -> DataFrame | None:
     if not parts:
         return None
@@ -308,3 +318,16 @@ DATA_QUALITY_REPORT_SQL = (
     + checks_sql(ALL_KINDS)
     + "\n) GROUP BY table_name, rule"
 )
+
+CHECK_FACULTY_CATALOG_SQL = """
+SELECT 'faculties' AS table_name, 'width:faculty_code' AS rule, faculty_code AS row_key FROM faculties WHERE length(faculty_code) > 6
+UNION SELECT 'faculties', 'width:name', faculty_code FROM faculties WHERE length(name) > 64
+UNION SELECT 'faculties', 'range:building_no', faculty_code FROM faculties WHERE building_no <= 0
+UNION SELECT 'dorm_faculties', 'width:faculty_code', concat(dorm_id, '|', faculty_code) FROM dorm_faculties WHERE length(faculty_code) > 6
+UNION SELECT 'dorm_faculties', 'fk:dorm_id->dormitories', concat(dorm_id, '|', faculty_code) FROM dorm_faculties
+      WHERE dorm_id NOT IN (SELECT dorm_id FROM dormitories)
+UNION SELECT 'dorm_faculties', 'fk:faculty_code->faculties', concat(dorm_id, '|', faculty_code) FROM dorm_faculties
+      WHERE faculty_code NOT IN (SELECT faculty_code FROM faculties)
+UNION SELECT 'enrollments', 'fk:faculty_code->faculties', CAST(enrollment_id AS VARCHAR) FROM enrollments
+      WHERE faculty_code NOT IN (SELECT faculty_code FROM faculties)
+"""

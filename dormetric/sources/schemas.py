@@ -205,6 +205,11 @@ RULES: dict[str, TableRules] = {
         widths={"faculty_code": 6, "study_mode": 20},
         unique=(("enrollment_id",),),
     ),
+    # The faculty catalog is kept beside the housing tables.
+    "faculties": TableRules(
+        key=("faculty_code",), positive=("building_no",), widths={"faculty_code": 6, "name": 64}
+    ),
+    "dorm_faculties": TableRules(key=("dorm_id", "faculty_code"), widths={"faculty_code": 6}),
 }
 
 # Foreign-key graph. Every edge cascades except rooms -> dormitories.
@@ -222,6 +227,12 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("stays", ("room_no", "dorm_id"), "rooms", ("room_no", "dorm_id")),
 )
 
+CATALOG_KEYS: tuple[ForeignKey, ...] = (
+    ForeignKey("dorm_faculties", ("dorm_id",), "dormitories", ("dorm_id",)),
+    ForeignKey("dorm_faculties", ("faculty_code",), "faculties", ("faculty_code",)),
+    ForeignKey("enrollments", ("faculty_code",), "faculties", ("faculty_code",)),
+)
+
 # Parents before children: the order loads must follow and deletes must reverse.
 LOAD_ORDER = (
     "residents",
