@@ -42,14 +42,14 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), definition).alias("token_ids"))
+    encoded = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text"), definition).alias("r"))
     return encoded.select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").alias("n_tokens"),
-        (bpe.decode(F.col("token_ids"), definition) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        F.col("r.ids").alias("token_ids"),
+        F.size("r.ids").alias("n_tokens"),
+        (F.col("r.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
 
 

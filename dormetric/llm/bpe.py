@@ -257,6 +257,15 @@ class Speller:
         shift = self._starts[ids] - (np.cumsum(lengths) - lengths)
         return self._bytes[np.arange(int(lengths.sum())) + np.repeat(shift, lengths)].tobytes()
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The text of every list of ids, some hundred lists at a time."""
+        values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy().tolist()
+        done = [pa.array([], pa.string())]
+        for i in range(0, len(lists), 500):
+            some = ends[i : i + 501]
+            done.append(pa.array([self.decode(values[a:b]).decode("utf-8", "replace") for a, b in zip(some, some[1:])], pa.string()))
+        return pa.concat_arrays(done)
+
 
 _loaded: dict[tuple[type, int], Vocabulary | Speller] = {}
 
@@ -298,8 +307,24 @@ def decode(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def spelled(lists: pa.Array) -> pa.Array:
-        speller = _load(Speller, definition)
-        values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        return pa.array((speller.decode(values[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])), pa.string())
+        return _load(Speller, definition).decode_all(lists)
 
     return spelled(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, definition: str) -> Column:
+    """``ids, decoded``: what :func:`encode` gives for a text, and what
+    :func:`decode` gives for those ids. Both run in one Python worker, so the
+    ids are not sent there again and a task needs half the memory."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        gc.disable()
+        try:
+            ids = _load(Vocabulary, definition).encode_all(texts)
+            return pa.StructArray.from_arrays([ids, _load(Speller, definition).decode_all(ids)], names=["ids", "decoded"])
+        finally:
+            gc.enable()
+            pa.default_memory_pool().release_unused()
+
+    return both(text)

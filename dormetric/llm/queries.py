@@ -39,12 +39,12 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
     the text they decode to. ``tokenizer`` is a tokenizer file (default: the
     byte-level vocabulary in the folder named by ``TOKENIZER_DIR``)."""
     definition = bpe.read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
+    encoded = _table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), definition).alias("r")).select("doc_id", "r.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
