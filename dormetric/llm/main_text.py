@@ -6,10 +6,15 @@ being called content and one for being called boilerplate, from where it stands
 and blocks close together in the page's tree differently costs too. The
 cheapest labelling is a minimum cut, found as a maximum flow, so a short line
 inside an article stays with it and a long advert does not.
+
+Elements named like boilerplate often wrap the whole page (one form, or
+``class="has-sidebar"``). Such a name counts for nothing where the element holds
+far more prose than the page has elsewhere.
 """
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 
@@ -28,9 +33,9 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr link meta param source track".split())
-# Elements whose text is never the article's, wherever they stand.
-OUTSIDE = frozenset("nav footer aside form menu dialog head frameset".split())
-HINT = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Elements whose text is hardly ever the article's.
+OUTSIDE = frozenset("nav footer aside menu dialog head frameset".split())
+HINT = re.compile(r"(?P<kind>class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 BAD_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|replies|respond|disqus|consent|cookies?|copyright|"
     r"footer|header|masthead|legal|login|signup|menu|navbar|navigation|nav|newsletter|notices?|alert|pager|pagination|popup|modal|overlay|promo|promotion|"
@@ -38,6 +43,13 @@ BAD_NAME = re.compile(
     r"(?:$|[\s_-]|\d)",
     re.I,
 )
+# Of these, names of what is written in prose as well but is not the article.
+APART = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|comments?|replies|respond|disqus|consent|cookies?|newsletter|promo|promotion|"
+    r"related|recommended|sponsor|sponsored|subscribe|subscription)(?:$|[\s_-]|\d)",
+    re.I,
+)
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())  # their ids are often made from a heading
 GOOD_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.I)
 NEAR, CLOSE = 1.0, 0.5  # cost of parting neighbours, and blocks of one container
 
@@ -45,18 +57,31 @@ NEAR, CLOSE = 1.0, 0.5  # cost of parting neighbours, and blocks of one containe
 class Block:
     """Text between two breaks, with what the classifier looks at."""
 
-    __slots__ = ("text", "linked", "inside", "place", "container")
+    __slots__ = ("text", "linked", "inside", "place", "container", "doubt")
+
+    def __init__(self, text: str, linked: int, inside: float, place: str, container: int, doubt: int):
+        self.text, self.linked, self.inside, self.place, self.container, self.doubt = text, linked, inside, place, container, doubt
 
-    def __init__(self, text: str, linked: int, inside: float, place: str, container: int):
-        self.text, self.linked, self.inside, self.place, self.container = text, linked, inside, place, container
+
+class Doubt:
+    """An element that looks like boilerplate: its leaning, the words of prose
+    it takes to outweigh that, and the number of the doubt around it."""
+
+    __slots__ = ("leaning", "least", "around", "apart", "title", "article", "own", "prose")
+
+    def __init__(self, leaning: float, least: int, around: int, apart: bool = False):
+        self.leaning, self.least, self.around, self.apart = leaning, least, around, apart
+        self.title = self.article = False  # whether it holds an <h1>, an <article>
+        self.own = self.prose = 0.0  # words of prose outside and including further doubts in it
 
 
 def blocks(page: str) -> list[Block]:
     """The page's non-empty blocks of text in order. Unclosed elements end with
     the one around them; markup cut off at the end of the page is dropped."""
     out: list[Block] = []
-    # Open elements: name, leaning towards content (+) or boilerplate (-), number.
-    open_elements: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    doubts = [Doubt(0.0, 0, 0)]  # the first stands for none
+    # Open elements: name, leaning towards content, doubt, number.
+    open_elements: list[tuple[str, float, int, int]] = [("", 0.0, 0, 0)]
     parts: list[str] = []
     linked, links, count, at = 0, 0, 0, 0
 
@@ -65,8 +90,8 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                name, leaning, number = open_elements[-1]
-                out.append(Block(text, min(linked, len(text)), leaning, name, number))
+                name, leaning, doubt, number = open_elements[-1]
+                out.append(Block(text, min(linked, len(text)), leaning, name, number, doubt))
             parts, linked = [], 0
 
     for token in TOKEN.finditer(page):
@@ -95,31 +120,94 @@ def blocks(page: str) -> list[Block]:
         if name == "p" and open_elements[-1][0] == "p":
             open_elements.pop()
         count += 1
-        open_elements.append((name, _leaning(name, token["attributes"], open_elements[-1][1]), count))
+        _, leaning, doubt, _ = open_elements[-1]
+        new = _doubt(name, token["attributes"], leaning, doubt)
+        if new:
+            doubts.append(new)
+            doubt = len(doubts) - 1
+        elif name == "main":  # a page has one, whatever stands around it
+            doubt = 0
+        doubts[doubt].title |= name == "h1"
+        doubts[doubt].article |= name == "article"
+        open_elements.append((name, _leaning(name, token["attributes"], leaning), doubt, count))
     if at < len(page):
         parts.append(page[at:])
         linked += (len(page) - at) * bool(links)
     end_block()
+    _settle(out, doubts)
     return out
 
 
-def _leaning(name: str, attributes: str, around: float) -> float:
-    """How an element leans, given the one around it. Boilerplate inside an
-    article is boilerplate; nothing inside boilerplate turns into an article."""
-    if around <= -6:
-        return around
-    named = " ".join(a or b or c for a, b, c in HINT.findall(attributes)) if attributes else ""
+def _names(attributes: str, but: str = "") -> str:
+    """What an element is called by its attributes, leaving out those of one kind."""
+    return " ".join(a or b or c for kind, a, b, c in HINT.findall(attributes) if kind.lower() != but) if attributes else ""
+
+
+def _doubt(name: str, attributes: str, around: float, doubt: int) -> Doubt | None:
+    """Whether an element looks like boilerplate, given the leaning around it."""
     if name in OUTSIDE or (name == "header" and around < 3):
-        return -8.0
-    if named and name not in ("body", "html", "main", "article") and BAD_NAME.search(named):
-        return -6.0
+        return Doubt(-8.0, 200, doubt, apart=True)
+    if name not in ("body", "html", "main", "article"):
+        named = _names(attributes, but="id" if name in TITLED else "")
+        if named and BAD_NAME.search(named):
+            if APART.search(named):
+                return Doubt(-6.0, 200, doubt, apart=True)
+            return Doubt(-2.0 if around >= 6 else -6.0, 50, doubt)
+        if name == "section" and around < 6 and BAD_NAME.search(every := _names(attributes)):
+            if APART.search(every):
+                return Doubt(-6.0, 200, doubt, apart=True)
+            return Doubt(-1.0, 0, doubt) if around < 3 else None
+    return Doubt(-2.0, 0, doubt) if name == "form" else None
+
+
+def _leaning(name: str, attributes: str, around: float) -> float:
+    """How an element leans towards content, given the one around it."""
     if name in ("article", "main"):
         return max(around, 6.0 if name == "article" else 4.0)
-    if named and GOOD_NAME.search(named):
-        return max(around, 3.0)
+    if around < 3 and GOOD_NAME.search(_names(attributes)):
+        return 3.0
     return around
 
 
+def _settle(found: list[Block], doubts: list[Doubt]) -> None:
+    """Gives the blocks in doubt their leaning. The doubt about the element with
+    most prose is dropped while that outweighs the prose beyond doubt, so
+    wrappers of the page lose theirs and what stands beside its text does not."""
+    if len(doubts) == 1:
+        return
+    for block in found:
+        words = block.text.count(" ") + 1
+        if words >= 10 or block.place in ("p", "blockquote", "pre"):
+            prose = words * (1 - block.linked / len(block.text))
+            # Comments and teasers can be longer than the article they stand beside.
+            doubts[block.doubt].own += prose if block.doubt or block.inside < 3 else 4 * prose
+    within: list[list[int]] = [[] for _ in doubts]
+    for i in range(len(doubts) - 1, 0, -1):
+        doubt, around = doubts[i], doubts[doubts[i].around]
+        doubt.prose += doubt.own
+        around.prose += doubt.prose
+        around.title |= doubt.title
+        around.article |= doubt.article
+        within[doubt.around].append(i)
+    beyond, dropped = doubts[0].own, {0}
+    largest = [(-doubts[i].prose, i) for i in within[0]]
+    heapq.heapify(largest)
+    while largest:
+        i = heapq.heappop(largest)[1]
+        doubt = doubts[i]
+        least = 0 if doubt.title or doubt.article else doubt.least
+        if doubt.prose > least + (50 if doubt.apart and not doubt.title else 5) * beyond:
+            dropped.add(i)
+            beyond += doubt.own
+            for j in within[i]:
+                heapq.heappush(largest, (-doubts[j].prose, j))
+    leaning = [0.0]
+    for i, doubt in enumerate(doubts[1:], 1):
+        leaning.append(min(leaning[doubt.around], 0.0 if i in dropped else doubt.leaning))
+    for block in found:
+        block.inside = leaning[block.doubt] or block.inside
+
+
 def lean(block: Block) -> float:
     """The classifier: what calling the block boilerplate costs, less what calling it content costs."""
     words = block.text.count(" ") + 1

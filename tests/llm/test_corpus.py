@@ -146,6 +146,30 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.extract(p) for p in (None, "", "<p></p>", "<p")] == [""] * 4
 
 
+def test_main_text_inside_elements_named_like_boilerplate():
+    prose = "The river rose by two metres over night, and the old bridge was closed to all traffic until noon."
+    around = "<nav><a href=/>Home</a></nav>", "<footer><p>All rights reserved by the owners of this site.</p></footer>"
+    for start, end in [
+        ("<form id=f>", "</form>"),
+        ('<div class="content-sidebar-wrap"><main>', "</main></div>"),
+        ('<div class="has-sidebar"><article>', "</article></div>"),
+        ('<form><div class="menu-closed comments-open"><h1>News</h1>', "</div></form>"),
+    ]:
+        for page in (f"{around[0]}{start}<p>{prose}</p><p>{prose}</p>{end}{around[1]}", f"{start}{around[0]}<p>{prose}</p><p>{prose}</p>{around[1]}{end}"):
+            assert main_text.extract(page).removeprefix("News ") == f"{prose} {prose}"
+    section = f'<section id="search-api"><h2 id="search-api-1">Search API</h2><p>{prose}</p></section>'
+    for name in ("article", "main", "div"):
+        assert main_text.extract(f"<{name}><p>{prose}</p>{section}</{name}>") == f"{prose} Search API {prose}"
+
+
+def test_main_text_is_not_outweighed_by_long_comments():
+    prose = "The river rose by two metres over night, and the old bridge was closed to all traffic until noon."
+    comments = "".join(f'<li class="comment"><article class="comment-body"><p>{prose} {prose} {prose}</p></article></li>' for _ in range(20))
+    for name in ("article", "main", "div"):
+        page = f'<{name}><h1>News</h1><p>{prose}</p><p>{prose}</p></{name}><div id="comments"><ol>{comments}</ol></div>'
+        assert main_text.extract(page) == f"News {prose} {prose}"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rnd = random.Random(4)
     for _ in range(200):
