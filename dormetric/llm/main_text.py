@@ -22,17 +22,23 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The elements in ``raw`` hold plain text up to their end tag or the end of the
+# page. Drawings may close their titles and styles at once.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?:title|style)(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?/][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+\Z",
     re.S | re.I,
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+# Dropped with all they hold where they are closed; left open, they lose their tag only.
+DROPPED = frozenset("noscript template svg math object select button".split())
 EMPTY = frozenset("area base br col embed hr link meta param source track".split())
+ANY_DROPPED = re.compile(rf"</(?:{'|'.join(sorted(DROPPED))})[\s/>]", re.I)
 # Elements whose text is hardly ever the article's.
 OUTSIDE = frozenset("nav footer aside menu dialog head frameset".split())
 HINT = re.compile(r"(?P<kind>class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -75,6 +81,22 @@ class Doubt:
         self.own = self.prose = 0.0  # words of prose outside and including further doubts in it
 
 
+def _dropped(page: str) -> dict[int, int]:
+    """Where each closed element of :data:`DROPPED` starts and ends."""
+    ends: dict[int, int] = {}
+    starts: dict[str, list[int]] = {name: [] for name in DROPPED}
+    for token in TOKEN.finditer(page):
+        name = (token["name"] or "").lower()
+        if name not in DROPPED:
+            continue
+        if not token["close"]:
+            if name not in ("svg", "math") or not token["attributes"].endswith("/"):
+                starts[name].append(token.start())
+        elif starts[name]:
+            ends[starts[name].pop()] = token.end()
+    return ends
+
+
 def blocks(page: str) -> list[Block]:
     """The page's non-empty blocks of text in order. Unclosed elements end with
     the one around them; markup cut off at the end of the page is dropped."""
@@ -94,7 +116,10 @@ def blocks(page: str) -> list[Block]:
                 out.append(Block(text, min(linked, len(text)), leaning, name, number, doubt))
             parts, linked = [], 0
 
+    dropped = _dropped(page) if ANY_DROPPED.search(page) else {}
     for token in TOKEN.finditer(page):
+        if token.start() < at:  # in a dropped element
+            continue
         if token.start() > at:
             parts.append(page[at : token.start()])
             linked += (token.start() - at) * bool(links)
@@ -103,6 +128,9 @@ def blocks(page: str) -> list[Block]:
         if name is None:
             continue
         name = name.lower()
+        if name in DROPPED:
+            at = dropped.get(token.start(), at)
+            continue
         if name in INLINE:
             if name == "a":
                 links = 0 if token["close"] else 1

@@ -162,6 +162,15 @@ def test_main_text_inside_elements_named_like_boilerplate():
         assert main_text.extract(f"<{name}><p>{prose}</p>{section}</{name}>") == f"{prose} Search API {prose}"
 
 
+def test_main_text_after_elements_left_open_or_named_alike():
+    prose = "The river rose by two metres over night, and the old bridge was closed to all traffic until noon."
+    for start in ("<svg-icon></svg-icon>", "<button-group>", "<title-bar></title-bar>", '<svg class="x"/>', "<math />", "<svg><title/><path/></svg>", "<object data=x>", "<select>", "<button title='it's'>"):
+        for end in ("", "<button>Share</button><svg><svg><text>a</text></svg><text>b</text></svg>"):
+            assert main_text.extract(f"<article>{start}<p>{prose}</p>{end}<p>{prose}</p></article>") == f"{prose} {prose}"
+    for name in ("script", "style", "textarea", "title", "iframe"):
+        assert main_text.extract(f"<article><p>{prose}</p><{name}>left open<p>{prose}</p></article>") == prose
+
+
 def test_main_text_is_not_outweighed_by_long_comments():
     prose = "The river rose by two metres over night, and the old bridge was closed to all traffic until noon."
     comments = "".join(f'<li class="comment"><article class="comment-body"><p>{prose} {prose} {prose}</p></article></li>' for _ in range(20))
