@@ -189,10 +189,11 @@ def _marks(docs: list[set[str]], labels: list[int], most: int, each: int = 4) ->
     comes first, and a text counts until ``each`` stems explain it. Copies of a
     text count once, or words that merely travel with an insult would rise."""
     stems, seen = [], set()
+    same: dict[str, str] = {}  # one string for all equal stems, which saves much memory
     for words, label in zip(docs, labels):
         key = tuple(sorted(words, key=lambda w: zlib.crc32(w.encode()))[:3])
         if key not in seen or not label:
-            stems.append((label, {w[:k] for w in words for k in (4, 5, 6, 40)}))
+            stems.append((label, {same.setdefault(s, s) for w in words for s in (w[:4], w[:5], w[:6], w[:40])}))
         seen.add(key)
     clean = Counter(s for label, own in stems if not label for s in own)
     left = [own for label, own in stems if label]
@@ -236,7 +237,8 @@ def fit(texts: list[str], labels: list[int], landmarks: int = 300, most_words: i
     model = ToxicityModel(np.zeros(CLASSES**3, dtype=np.float32))
     share = (sum(labels) + 0.5) / (len(labels) + 1)
     model.offset = float(np.log(share / (1 - share)))
-    docs = [set(re.findall(r"[^\W_]{2,40}", t.lower())) for t in texts]
+    same: dict[str, str] = {}
+    docs = [{same.setdefault(w, w) for w in re.findall(r"[^\W_]{2,40}", t.lower())} for t in texts]
     marks = _marks(docs, labels, landmarks // 2) if len(set(labels)) == 2 else []
     clean = sorted({w for own, label in zip(docs, labels) if not label for w in own} - set(marks))
     if not marks or not clean:
@@ -281,7 +283,7 @@ def _calibrate(model: ToxicityModel, x: np.ndarray, y: np.ndarray) -> None:
     model.slope, model.offset = max(float(w[0]), 0.0), float(w[1])
 
 
-def fit_from_tables(docs: DataFrame, labels: DataFrame, per_class: int = 1_200, max_chars: int = 20_000) -> ToxicityModel:
+def fit_from_tables(docs: DataFrame, labels: DataFrame, per_class: int = 2_000, max_chars: int = 20_000) -> ToxicityModel:
     """A model from at most ``per_class`` documents of each label, none over ``max_chars``."""
     return fit(*labelled_sample(docs, labels, "toxic", per_class, max_chars))
 

@@ -214,6 +214,12 @@ def test_quality_on_held_out_texts():
     assert quality.fit([], []).prior == 0.5
 
 
+def test_toxicity_learns_from_two_thousand_texts_of_each_label(spark, monkeypatch):
+    docs = spark.range(4_400).selectExpr("id doc_id", "concat('text ', id) text", "cast(id % 2 as int) toxic")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (len(texts), sum(labels)))
+    assert toxicity.fit_from_tables(docs.drop("toxic"), docs.drop("text")) == (4_000, 2_000)
+
+
 def test_toxicity_on_held_out_and_disguised_texts():
     rnd = random.Random(9)
     insults = ["wretchoid", "blockhead", "numbskull"]
