@@ -76,8 +76,8 @@ def mix_sources(
         F.col("source").alias("named"), "source_size", "target"
     )
     placed = dense_positions(sized, [F.desc("size"), F.asc("id")], group=["source"], name="position")
-    # An offset from the middle keeps each running total within about half a document of its expectation.
-    offset = random.Random(seed).uniform(0.4, 0.6)
+    # From the whole unit interval, so each document's chance is its expected number of copies.
+    offset = random.Random(seed).random()
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     crossed = F.floor(expected * F.col("position") + offset) - F.floor(expected * (F.col("position") - 1) + offset)
     return placed.join(targets, F.col("source").eqNullSafe(F.col("named"))).select(

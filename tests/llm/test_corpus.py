@@ -101,6 +101,15 @@ def test_mix_meets_its_targets(spark, texts):
         assert abs(sum(r.size * r.copies for r in own) - target) <= max(r.size for r in own)
 
 
+def test_every_document_can_be_mixed_in(spark):
+    docs = spark.createDataFrame([(i, "word " * (1 + i % 8), "ab"[i // 8]) for i in range(16)], "doc_id int, text string, source string")
+    taken = set()
+    for seed in (0, 1, 5, 7):  # a quarter of source a each time
+        mixed = mixing.mix_sources(docs, weights=(1, 7), seed=seed).where("source = 'a' and copies > 0")
+        taken |= {r.id for r in mixed.collect()}
+    assert taken == set(range(8))
+
+
 def test_targets_are_limited_and_shared_again(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 890), (None, 0)], "source string, size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}
