@@ -21,6 +21,7 @@ from dormetric.llm.labels import labelled_sample
 # Blocks are compressed one by one. A compressor learns a long text by itself,
 # which would hide what the dictionaries add.
 BLOCK = 1_024
+PIECE = 128  # bytes of a text that a dictionary takes in a row, about
 
 
 @dataclass
@@ -50,11 +51,27 @@ def difference(text: str, compressors) -> float:
 
 
 def _dictionary(texts: list[str], size: int) -> bytes:
-    """Equal stretches from as many texts as fit."""
-    if not texts:
-        return b""
-    share = max(size // len(texts), 1_000)
-    return b"\n".join(t.encode("utf-8", "replace")[:share] for t in texts)[:size]
+    """Equal shares of all texts, in pieces spread evenly over each. What short
+    texts leave free goes to the others; ``size`` bytes are the limit in all."""
+    data = [t.encode("utf-8", "replace") for t in texts]
+    left, share = max(size - len(data), 0), 0
+    for i, n in enumerate(sorted(map(len, data))):
+        share = max(share, left // (len(data) - i))
+        if n > share:
+            break
+        left -= n
+    count = max(share // PIECE, 1)
+    width = share // count
+    parts = []
+    for i, text in enumerate(data):
+        if len(text) <= share:
+            parts.append(text)
+            continue
+        room = len(text) - width
+        # A single piece stands at another place in each text.
+        starts = [room * j // (count - 1) for j in range(count)] if count > 1 else [room * (i % 8) // 7]
+        parts.append(b"".join(text[a : a + width] for a in starts))
+    return b"\n".join(parts)[:size]
 
 
 def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[list[float], list[float]]:
@@ -72,6 +89,7 @@ def _isotonic(x: np.ndarray, y: np.ndarray) -> tuple[list[float], list[float]]:
 
 def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 262_144) -> QualityModel:
     """Dictionaries from every second text, the calibration from the others.
+    Each dictionary holds at most ``dictionary_bytes``, shared by all its texts.
     Without examples of both kinds every text gets their share, or 0.5."""
     y = np.array(labels, dtype=float)
     model = QualityModel(b"", b"", prior=float(y.mean()) if len(y) else 0.5)

@@ -223,6 +223,16 @@ def test_quality_on_held_out_texts():
     assert quality.fit([], []).prior == 0.5
 
 
+def test_quality_dictionary_has_a_share_of_every_text():
+    texts = [f"{i:04d}" * 1_000 for i in range(1_000)] + ["short"]
+    found = quality._dictionary(texts, 262_144)
+    assert 250_000 < len(found) <= 262_144
+    assert all(f"{i:04d}".encode() * 20 in part for i, part in enumerate(found.split(b"\n")[:-1])) and found.endswith(b"short")
+    ends = quality._dictionary(["a" * 5_000 + "b" * 5_000 + "c" * 5_000], 3_000)
+    assert all(900 < ends.count(x) < 1_100 for x in (b"a", b"b", b"c"))
+    assert quality._dictionary([], 10) == b"" and quality._dictionary(["ab", "c"], 10) == b"ab\nc"
+
+
 def test_toxicity_learns_from_two_thousand_texts_of_each_label(spark, monkeypatch):
     docs = spark.range(4_400).selectExpr("id doc_id", "concat('text ', id) text", "cast(id % 2 as int) toxic")
     monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (len(texts), sum(labels)))
