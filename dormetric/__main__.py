@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m dormetric resident_arrears /data/housing --out /data/reports/arrears
+    python -m dormetric billing_cycle /data/housing --store housing
     python -m dormetric --list
 
 The session takes its master and resources from the usual Spark settings
@@ -19,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from dormetric import jobs
-from dormetric.session import recommended_settings
+from dormetric.session import STORE_SETTING, recommended_settings
 
 
 def job_names() -> list[str]:
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--store", help="lasting store that the job reads and writes (a database name)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -46,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"dormetric-{args.job}")
     for key, value in recommended_settings().items():
         builder = builder.config(key, value)
+    if args.store:
+        builder = builder.config(STORE_SETTING, args.store)
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:

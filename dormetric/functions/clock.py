@@ -91,3 +91,11 @@ def sql_timestamp(as_of: AsOf = DEFAULT_AS_OF) -> str:
 def utc_date(col: str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int"))
+
+
+def utc_instant(as_of: AsOf = DEFAULT_AS_OF) -> Column:
+    """``as_of``, read as UTC, as an instant; the present one when ``None``."""
+    ts = to_datetime(as_of)
+    if ts is None:
+        return F.current_timestamp()
+    return F.timestamp_micros(F.lit((ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)))

@@ -2,9 +2,11 @@
 
 ``root`` is a folder holding the raw housing tables as ``<name>.parquet``.
 Each job reads what it needs from there and runs with its documented
-defaults (clock 2024-03-15 12:00:00). Jobs that write tables write them
-under the session's shared checkpoint folder and return what they wrote or a
-summary of it.
+defaults (clock 2024-03-15 12:00:00). Jobs that write tables return what they
+wrote or a summary of it. They write to the lasting store that the session
+setting ``spark.dormetric.store`` names and build on what is there; without
+the setting, every run gets a store of its own under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dormetric.plans import (
     cascade,
+    cycles,
     graphs,
     loading,
     lookups,
@@ -26,7 +29,7 @@ from dormetric.plans import (
     sketches,
     workflows,
 )
-from dormetric.session import new_work_dir
+from dormetric.session import STORE_SETTING, new_work_dir
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 from dormetric.streaming import intake
@@ -37,8 +40,9 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
-    """A fresh table store for one run, under the shared checkpoint folder."""
-    return TableStore(spark, new_work_dir(spark, purpose))
+    """The lasting store that the session names, else a fresh one for this run."""
+    name = spark.conf.get(STORE_SETTING, None)
+    return TableStore.named(spark, name) if name else TableStore(spark, new_work_dir(spark, purpose))
 
 
 # ---------------------------------------------------------------- reports
@@ -263,6 +267,17 @@ def assign_stay_ids(spark: SparkSession, root: str) -> DataFrame:
     return workflows.assign_stay_ids(_t(spark, root), _store(spark, "stay_ids"))
 
 
+# ---------------------------------------------------------------- cycles
+
+
+def accommodation_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.accommodation_cycle(_t(spark, root), _store(spark, "season"))
+
+
+def billing_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.billing_cycle(_t(spark, root), _store(spark, "billing"))
+
+
 # ---------------------------------------------------------------- cascade
 
 

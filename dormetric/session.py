@@ -11,6 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Names the lasting store that jobs write to; see :mod:`dormetric.jobs`.
+STORE_SETTING = "spark.dormetric.store"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""

@@ -5,6 +5,10 @@ Every write of a table goes to a new version folder (``<root>/<name>/v00001``)
 and re-points the catalog table at it, so a job never overwrites its input and
 a reader of the previous version is unaffected. Appends add files to the
 current version.
+
+A named store (:meth:`TableStore.named`) is a catalog database that outlives
+the session: opened again, also by a session whose catalog keeps nothing, it
+holds the tables and views that earlier jobs left there.
 """
 
 from __future__ import annotations
@@ -12,12 +16,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from dormetric.sources.schemas import LOAD_ORDER, SCHEMAS
 from dormetric.sources.tables import Tables
 
 VERSION_PROPERTY = "dormetric.version"
+VIEWS = "published_views"
+DROPPED = ".dropped"  # ends the name of the folder that marks a table as dropped
 
 
 class TableStore:
@@ -28,6 +35,32 @@ class TableStore:
         location = f"{self.root}/_catalog".replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> TableStore:
+        """The lasting store ``name``, made in the session's warehouse if it is new."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+        store = cls(spark, spark.catalog.getDatabase(name).locationUri, name)
+        store._restore()
+        return store
+
+    def _restore(self) -> None:
+        """Register the newest complete version of every table the catalog does
+        not know, then the views published over them."""
+        for name in self._folders(self.root):
+            if self.exists(name):
+                continue
+            for folder in sorted(self._folders(f"{self.root}/{name}"), reverse=True):
+                path = f"{self.root}/{name}/{folder}"
+                if folder.endswith(DROPPED):
+                    break
+                if folder.startswith("v") and self._exists(f"{path}/_SUCCESS"):
+                    self._register(name, int(folder[1:].split("-")[0]), path)
+                    break
+        if self.exists(VIEWS):
+            for view in self.read(VIEWS).collect():
+                if not self.exists(view["name"]):
+                    self.spark.sql(f"CREATE VIEW {self.qualified(view['name'])} AS {view['query']}")
+
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
@@ -80,10 +113,18 @@ class TableStore:
         df.write.mode("append").parquet(self.path(name, version))
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def _on_disk(self, path: str):
+        """``path`` as the shared file system sees it, with that file system."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+        p, files = self._on_disk(path)
+        return bool(files.exists(p))
+
+    def _folders(self, path: str) -> list[str]:
+        p, files = self._on_disk(path)
+        return [f.getPath().getName() for f in files.listStatus(p) if f.isDirectory()] if files.exists(p) else []
 
     def _attempts(self, name: str, version: int):
         """Folders one version may live in: the plain one, then retry folders."""
@@ -135,9 +176,19 @@ class TableStore:
         view = self.qualified(name)
         self.spark.sql(f"DROP VIEW IF EXISTS {view}")
         self.spark.sql(f"CREATE VIEW {view} AS {select_sql}")
+        published = self.spark.createDataFrame([(name, select_sql)], "name string, query string")
+        if self.exists(VIEWS):
+            published = published.unionByName(self.read(VIEWS).where(F.col("name") != name))
+        self.write(VIEWS, published)
         return self.spark.table(view)
 
-
+    def drop(self, name: str) -> None:
+        """Drop a table from the store. Its version folders stay where they are,
+        behind a marker that keeps them from being registered again."""
+        _, files = self._on_disk(self.root)
+        marker, _ = self._on_disk(self.path(name, self.version(name)) + DROPPED)
+        files.mkdirs(marker)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
 
 def create_tables(store: TableStore, tables=None) -> list[str]:
@@ -151,13 +202,10 @@ def create_tables(store: TableStore, tables=None) -> list[str]:
 
 
 def drop_tables(store: TableStore, tables=None) -> list[str]:
-    """Drop the housing tables from the catalog, children first; repeatable.
-
-    Only catalog entries are dropped; the version folders stay where they are.
-    """
+    """Drop the housing tables, children first; repeatable."""
     dropped = []
     for name in reversed(tables or LOAD_ORDER):
         if store.exists(name):
-            store.spark.sql(f"DROP TABLE IF EXISTS {store.qualified(name)}")
+            store.drop(name)
             dropped.append(name)
     return dropped

@@ -115,12 +115,35 @@ def test_check_in_out_opens_and_closes(spark, store):
         ],
     )
     got = sorted((r.request_id, r.stay_id or 0, r.status) for r in workflows.check_in_out(t, store).collect())
-    # Both check-outs fall inside both open stays; the earlier one sets the end.
-    assert got == [(1, 6, "done"), (2, 0, "refused"), (3, 5, "done"), (3, 6, "done"), (4, 5, "done"), (4, 6, "done")]
+    # The first check-out ends both open stays; none is left for the second.
+    assert got == [(1, 6, "done"), (2, 0, "refused"), (3, 5, "done"), (3, 6, "done"), (4, 0, "refused")]
     ends = {r.stay_id: r.date_to for r in store.read("stays").collect()}
     assert ends == {5: D(2024, 2, 1), 6: D(2024, 2, 1)}
 
 
+def test_check_outs_only_end_stays_that_began_before_them(spark, store):
+    move = lambda i, kind, day, hour, end=None: (
+        i, kind, dt.datetime(2024, day.month, day.day, hour), "600000001", None, 1, "101", None, None, None, None, None, day, end
+    )
+    t = make(
+        spark,
+        residents=[("600000001", "A", "B")],
+        rooms=[("101", 1, 1)],
+        stays=[(5, D(2024, 1, 10), D(2024, 1, 20), "600000001", "101", 1), (6, D(2024, 3, 1), None, "600000001", "101", 1)],
+        requests=[
+            move(1, "check_out", D(2024, 1, 25), 9),  # stay 5 has ended, stay 6 has not begun
+            move(2, "check_out", D(2024, 2, 1), 8),  # before the arrival of the same day
+            move(3, "check_in", D(2024, 2, 1), 12, D(2024, 2, 20)),
+            move(4, "check_out", D(2024, 2, 1), 18),
+            move(5, "check_out", D(2024, 3, 1), 7),  # stays in the table began before the day's moves
+        ],
+    )
+    got = sorted((r.request_id, r.stay_id or 0, r.status) for r in workflows.check_in_out(t, store).collect())
+    assert got == [(1, 0, "refused"), (2, 0, "refused"), (3, 7, "done"), (4, 7, "done"), (5, 6, "done")]
+    ends = {r.stay_id: r.date_to for r in store.read("stays").collect()}
+    assert ends == {5: D(2024, 1, 20), 6: D(2024, 3, 1), 7: D(2024, 2, 1)}
+
+
 def test_assigned_ids_never_reuse_the_high_water_mark(spark, small, store):
     first = [r.stay_id for r in workflows.assign_stay_ids(small, store).collect()]
     top = small.raw("stays").agg(F.max("stay_id")).first()[0]
