@@ -24,12 +24,15 @@ from dormetric.plans import (
     occupancy,
     publishing,
     quality,
+    rebuilding,
     receivables,
     reports,
     sketches,
     workflows,
 )
 from dormetric.session import STORE_SETTING, new_work_dir
+from dormetric.sources import store as store_tables
+from dormetric.sources.schemas import FULL_LOAD_ORDER
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 from dormetric.streaming import intake
@@ -278,6 +281,31 @@ def billing_cycle(spark: SparkSession, root: str) -> DataFrame:
     return cycles.billing_cycle(_t(spark, root), _store(spark, "billing"))
 
 
+# ---------------------------------------------------------------- the store itself
+
+
+def rebuild_store(spark: SparkSession, root: str) -> DataFrame:
+    return rebuilding.rebuild_store(_t(spark, root), _store(spark, "rebuild"))
+
+
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the housing tables the store lacks, typed and empty, and list all."""
+    store = _store(spark, "create")
+    store_tables.create_tables(store, FULL_LOAD_ORDER)
+    return rebuilding.stored_tables(store)
+
+
+def append_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Append the folder's rows to the store's tables and list them."""
+    return rebuilding.append_tables(_t(spark, root), _store(spark, "append"))
+
+
+def drop_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Drop the store's housing tables and return their names, children first."""
+    dropped = store_tables.drop_tables(_store(spark, "drop"), FULL_LOAD_ORDER)
+    return spark.createDataFrame([(name,) for name in dropped], "table_name string")
+
+
 # ---------------------------------------------------------------- cascade
 
 
@@ -311,6 +339,10 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- publishing
 
 
+def report_book(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.report_book(_t(spark, root), _store(spark, "reports"))
+
+
 def publish_arrears_view(spark: SparkSession, root: str) -> DataFrame:
     return publishing.publish_arrears_view(_t(spark, root), _store(spark, "views"))
 
@@ -389,6 +421,10 @@ def rent_billing_gaps(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- receivables
 
 
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.account_statements(_t(spark, root))
+
+
 def invoice_reissues(spark: SparkSession, root: str) -> DataFrame:
     return receivables.invoice_reissues(_t(spark, root))
 

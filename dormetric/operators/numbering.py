@@ -70,6 +70,43 @@ def dense_positions(
     )
 
 
+def running_totals(
+    df: DataFrame,
+    value: str,
+    order: Sequence[Column],
+    group: Sequence[str],
+    name: str = "total",
+    position: str = "position",
+    block: int = 65_536,
+) -> DataFrame:
+    """Add ``position`` within each ``group`` following ``order`` and ``name``,
+    the sum of ``value`` up to and including each row.
+
+    A group is summed in blocks of ``block`` rows, each starting from the sum
+    of the blocks before it, so the largest group is shared by many tasks.
+    """
+    numbered = dense_positions(df, order, group, position).withColumn(
+        "_block", F.floor((F.col(position) - 1) / block)
+    )
+    within = Window.partitionBy(*group, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        numbered.groupBy(*group, "_block")
+        .agg(F.sum(value).alias("_sum"))
+        .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+        .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_block").alias("_b"), "_before")
+    )
+    same = F.col("_block") == F.col("_b")
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return (
+        numbered.withColumn("_within", F.sum(value).over(within))
+        .join(before, same)
+        .withColumn(name, F.col("_before") + F.col("_within"))
+        .drop("_block", "_b", "_before", "_within", *[f"_g{i}" for i in range(len(group))])
+    )
+
+
 def earliest(df: DataFrame, keys: Sequence[str], first: str, then: str) -> DataFrame:
     """``keys, first, then`` of the earliest row per key, ordered by ``first``
     then ``then``. Two hash aggregations over fixed-width values, so partial

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.functions.text import key_text
-from dormetric.plans.quality import ALL_KINDS, checks_sql, key_sql, violations
+from dormetric.plans.quality import ALL_KINDS, all_violations, checks_sql, key_sql, violations
 from dormetric.sources.schemas import LOAD_ORDER, RULES, SCHEMAS
 from dormetric.session import ensure_checkpoint_dir, materialize
 from dormetric.sources.store import TableStore
@@ -136,7 +136,7 @@ def quarantine_invalid_rows(t: Tables, store: TableStore) -> DataFrame:
     """
     ensure_checkpoint_dir(t.spark)
     broken = (
-        violations(t, ALL_KINDS, LOAD_ORDER)
+        all_violations(t)
         .groupBy("table_name", "row_key")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
         .transform(materialize)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.functions.text import INITIAL_PATTERN, PHONE_PATTERN, ROOM_PATTERN, key_text
+from dormetric.session import materialize
 from dormetric.sources.schemas import CATALOG_KEYS, FOREIGN_KEYS, HOUSING_TABLES, RULES, ForeignKey, TableRules
 from dormetric.sources.tables import Tables
 
@@ -163,6 +164,74 @@ def violations(t: Tables, kinds: Iterable[str] = ALL_KINDS, tables: Iterable[str
     return out.distinct()
 
 
+def _key_value(columns: Iterable[str]) -> Column:
+    """Key columns as one text that also tells NULL from an empty value."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in columns])
+
+
+def _findings(t: Tables, table: str) -> DataFrame:
+    """What one scan of ``table`` says about every rule, as ``table_name, rule,
+    row_key, key_name, key``.
+
+    A broken row rule has no ``key_name``. A row's own unique key and its
+    references carry the key's name and value, to be counted and matched later;
+    own keys have no ``rule``.
+    """
+    rules = RULES[table]
+    row_key = key_text(*rules.key)
+    none = F.lit(None).cast("string")
+
+    def finding(rule: Column, row: Column, key_name: Column = none, key: Column = none) -> Column:
+        return F.struct(rule.alias("rule"), row.alias("row_key"), key_name.alias("key_name"), key.alias("key"))
+
+    found = [
+        F.when(F.coalesce(broken, F.lit(False)), finding(F.lit(name), row_key))
+        for name, broken in row_rule_conditions(rules, ROW_KINDS)
+    ]
+    for key in rules.unique:
+        found.append(finding(none, key_text(*key), F.lit(f"{table}:{','.join(key)}"), _key_value(key)))
+    for fk in FOREIGN_KEYS:
+        if fk.child == table:
+            given = F.lit(True)
+            for column in fk.child_cols:
+                given = given & F.col(column).isNotNull()
+            parent = F.lit(f"{fk.parent}:{','.join(fk.parent_cols)}")
+            found.append(F.when(given, finding(F.lit(fk.rule), row_key, parent, _key_value(fk.child_cols))))
+    return (
+        t.raw(table)
+        .select(F.explode(F.array_compact(F.array(*found))).alias("f"))
+        .select(F.lit(table).alias("table_name"), "f.*")
+    )
+
+
+def all_violations(t: Tables, tables: Iterable[str] = HOUSING_TABLES) -> DataFrame:
+    """Distinct violations of every rule, reading each table once.
+
+    The scan writes down broken row rules and key values. One aggregation over
+    the key values, which shrinks a frequent key to a row per task, then finds
+    both the keys held twice and the references that no row answers.
+    """
+    findings = _union([_findings(t, table) for table in tables]).transform(materialize)
+    own = F.col("rule").isNull()
+    keys = (
+        findings.where(F.col("key_name").isNotNull())
+        .groupBy("key_name", "key")
+        .agg(
+            F.count_if(own).alias("rows"),
+            F.min(F.when(own, F.struct("table_name", "row_key"))).alias("first"),
+        )
+    )
+    twice = keys.where(F.col("rows") > 1).select(
+        "first.table_name",
+        F.concat(F.lit("unique:"), F.substring_index("key_name", ":", -1)).alias("rule"),
+        "first.row_key",
+    )
+    unanswered = keys.where(F.col("rows") == 0).select("key_name", "key")
+    orphans = findings.where(~own).join(unanswered, ["key_name", "key"], "left_semi")
+    broken = findings.where(F.col("key_name").isNull())
+    return _union([part.select(*VIOLATION_COLUMNS) for part in (broken, twice, orphans)]).distinct()
+
+
 def check_not_null(t: Tables) -> DataFrame:
     return violations(t, ["not_null"])
 
@@ -210,7 +279,7 @@ def check_alt_phone(t: Tables) -> DataFrame:
 def data_quality_report(t: Tables) -> DataFrame:
     """Violations of every rule in every table, counted per ``table_name, rule``."""
     return (
-        violations(t)
+        all_violations(t)
         .groupBy("table_name", "rule")
         .agg(F.count(F.lit(1)).alias("violations"))
         .orderBy("table_name", "rule")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dormetric.functions.clock import DEFAULT_AS_OF, AsOf, clock, is_current
-from dormetric.functions.money import total, total_or_zero
+from dormetric.functions.money import as_total, total, total_or_zero
 from dormetric.functions.text import normalize_invoice_no
+from dormetric.operators.numbering import running_totals
 from dormetric.plans.reports import overdue_debt_by_phone
 from dormetric.sources.tables import Tables
 
@@ -242,6 +243,30 @@ def resident_balance(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+
+def account_statements(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Every phone's account up to the clock's day: its invoices and payments in
+    order of date, with the balance owed after each.
+
+    Invoices come before payments of the same day. Paid flags play no part.
+    """
+    invoice = t["invoices"].select(
+        "phone", F.col("issue_date").alias("entry_date"), F.lit("invoice").alias("kind"), "invoice_no", as_total("amount").alias("change")
+    )
+    payment = payments(t).where(F.col("phone").isNotNull()).select(
+        "phone",
+        F.col("event_date").alias("entry_date"),
+        F.lit("payment").alias("kind"),
+        "invoice_no",
+        as_total(-F.coalesce("amount", F.lit(0))).alias("change"),
+    )
+    entries = invoice.unionByName(payment).where(F.col("entry_date") <= F.to_date(clock(as_of)))
+    order = [F.asc("entry_date"), F.asc("kind"), F.asc_nulls_first("invoice_no"), F.asc("change")]
+    return running_totals(entries, "change", order, ["phone"], "balance", "entry_no").select(
+        "phone", "entry_no", "entry_date", "kind", "invoice_no", "change", as_total("balance").alias("balance")
+    )
+
+
 RECEIVABLES_AGING_SQL = """
 WITH inv AS (SELECT DISTINCT * FROM invoices WHERE is_paid = false AND issue_date <= DATE '2024-03-15'),
 a AS (SELECT *, DATE '2024-03-15' - issue_date AS age FROM inv)
@@ -329,3 +354,16 @@ SELECT b.phone, CAST(b.invoices AS BIGINT) AS invoices, CAST(b.invoiced AS DECIM
        CAST(b.flagged AS DECIMAL(18,2)) AS flagged_paid_amount
 FROM b LEFT JOIN pp ON pp.phone = b.phone
 """
+
+ACCOUNT_STATEMENTS_SQL = """
+WITH e AS (
+  SELECT phone, issue_date AS entry_date, 'invoice' AS kind, invoice_no, CAST(amount AS DECIMAL(18,2)) AS change
+  FROM (SELECT DISTINCT * FROM invoices)
+  UNION ALL
+  SELECT phone, event_date, 'payment', invoice_no, CAST(-COALESCE(amount, 0) AS DECIMAL(18,2))
+  FROM (SELECT DISTINCT * FROM requests WHERE kind = 'payment' AND phone IS NOT NULL))
+SELECT phone, row_number() OVER w AS entry_no, entry_date, kind, invoice_no, change,
+       CAST(SUM(change) OVER (w ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS balance
+FROM e WHERE entry_date <= DATE '2024-03-15'
+WINDOW w AS (PARTITION BY phone ORDER BY entry_date, kind, invoice_no NULLS FIRST, change)
+"""

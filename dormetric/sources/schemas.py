@@ -59,6 +59,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("degree", I),
         ("study_mode", S),
     ),
+    "faculties": _schema(("faculty_code", S), ("name", S), ("building_no", L)),
+    "dorm_faculties": _schema(("dorm_id", L), ("faculty_code", S)),
     "requests": _schema(
         ("request_id", L),
         ("kind", S),
@@ -207,7 +209,10 @@ RULES: dict[str, TableRules] = {
     ),
     # The faculty catalog is kept beside the housing tables.
     "faculties": TableRules(
-        key=("faculty_code",), positive=("building_no",), widths={"faculty_code": 6, "name": 64}
+        key=("faculty_code",),
+        positive=("building_no",),
+        widths={"faculty_code": 6, "name": 64},
+        unique=(("faculty_code",),),
     ),
     "dorm_faculties": TableRules(key=("dorm_id", "faculty_code"), widths={"faculty_code": 6}),
 }
@@ -247,3 +252,6 @@ LOAD_ORDER = (
     "rooms",
     "stays",
 )
+
+# The same with the faculty catalog, for a store that holds every table.
+FULL_LOAD_ORDER = ("faculties", *LOAD_ORDER, "dorm_faculties")

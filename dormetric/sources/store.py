@@ -67,6 +67,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def names(self) -> list[str]:
+        """Names of the store's tables and views."""
+        return [t.name for t in self.spark.catalog.listTables(self.database)]
+
     def version(self, name: str) -> int:
         """Current version of ``name``; 0 when it was never written."""
         if not self.exists(name):

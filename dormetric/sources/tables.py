@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dormetric.sources.schemas import SCHEMAS
 
 # Tables whose repeated rows are separate facts.
-BAGS = frozenset({"student_activities"})
+BAGS = frozenset({"student_activities", "dorm_faculties"})
 # Tables whose first column never repeats, so they hold no copies.
 UNIQUE_ROWS = frozenset({"activities", "enrollments", "dormitories", "room_types"})
 # Tables whose rows agreeing on these columns are copies of one row. Removing

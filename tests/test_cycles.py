@@ -11,9 +11,10 @@ from conftest import rows
 from pyspark.sql import functions as F
 
 from dormetric import jobs
-from dormetric.functions.clock import utc_instant
-from dormetric.plans import cycles, workflows
+from dormetric.functions.clock import clock, utc_instant
+from dormetric.plans import cycles, lookups, publishing, rebuilding, workflows
 from dormetric.session import STORE_SETTING, new_work_dir
+from dormetric.sources.schemas import FULL_LOAD_ORDER, SCHEMAS
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 
@@ -124,3 +125,47 @@ def test_dropped_tables_stay_dropped(spark, store):
     assert not again.exists("notes")
     again.write("notes", spark.range(5))
     assert forget(spark, again).read("notes").count() == 5
+
+
+def test_the_store_is_rebuilt_the_same_and_forgets_decided_requests(spark, small, store):
+    first = rows(rebuilding.rebuild_store(small, store))
+    stored = {name: rows(store.read(name)) for name in FULL_LOAD_ORDER}
+    assert all(len(stored[name]) == loaded for name, _, _, _, loaded in first)
+    assert all(store.read(name).schema == SCHEMAS[name] for name in FULL_LOAD_ORDER)
+    workflows.check_in_out(small, store)
+    again = forget(spark, store)
+    assert rows(rebuilding.rebuild_store(small, again)) == first
+    assert {name: rows(again.read(name)) for name in FULL_LOAD_ORDER} == stored
+    assert not again.exists(workflows.LEDGER)
+
+
+def test_tables_are_created_filled_and_dropped_by_jobs(spark, data_dir, store):
+    spark.conf.set(STORE_SETTING, store.database)
+    try:
+        folder = os.path.join(data_dir, "sf0.001")
+        assert {r.row_count for r in jobs.create_tables(spark, folder).collect()} == {0}
+        filled = {r.table_name: r.row_count for r in jobs.append_tables(spark, folder).collect()}
+        assert filled == {name: Tables(spark, folder).raw(name).count() for name in FULL_LOAD_ORDER}
+        assert [r.table_name for r in jobs.drop_tables(spark, folder).collect()] == list(reversed(FULL_LOAD_ORDER))
+        assert jobs.drop_tables(spark, folder).isEmpty()
+    finally:
+        spark.conf.unset(STORE_SETTING)
+
+
+def test_the_book_keeps_every_clock_once(spark, small, store):
+    now, before = dt.datetime(2024, 3, 15, 12), dt.datetime(2023, 3, 15, 12)
+    publishing.report_book(small, store, before)
+    first = rows(publishing.report_book(small, store, now))
+    assert rows(publishing.report_book(small, forget(spark, store), now)) == first
+    for name, report in publishing.BOOK.items():
+        past = store.read(f"past_{name}")
+        for as_of in (now, before):
+            assert rows(past.where(F.col("as_of") == clock(as_of)).drop("as_of")) == rows(report(small, as_of))
+
+
+def test_roommates_of_given_people_are_those_of_everyone(spark, small):
+    pairs = lookups.roommates(small)
+    phones = [r.phone for r in pairs.select("phone").distinct().orderBy("phone").limit(5).collect()]
+    everyone = pairs.where(F.col("phone").isin(phones))
+    assert rows(lookups.roommates(small, phones)) == rows(everyone)
+    assert not everyone.isEmpty()

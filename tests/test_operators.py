@@ -171,3 +171,17 @@ def test_deferred_acceptance_matches_textbook(spark):
     caps = spark.createDataFrame(list(places.items()), "dorm_id long, places long")
     got = deferred_acceptance(choices, caps, [F.desc_nulls_last("score"), F.asc("student_id")])
     assert {r.student_id: (r.dorm_id, r.choice) for r in got.collect()} == want
+
+
+def test_running_totals_carry_over_blocks(spark):
+    from dormetric.operators.numbering import running_totals
+
+    # One group holds most rows and spans many blocks; NULL is a group too.
+    data = [("a" if i % 5 else None if i % 2 else "b", i, i * 7 % 11 - 5) for i in range(400)]
+    df = spark.createDataFrame(data, "g string, i int, v int").repartition(7)
+    got = {(r.g, r.i): (r.position, r.total) for r in running_totals(df, "v", [F.asc("i")], ["g"], block=9).collect()}
+    want, sums = {}, {}
+    for g, i, v in data:
+        n, total = sums.get(g, (0, 0))
+        sums[g] = want[g, i] = (n + 1, total + v)
+    assert got == want
