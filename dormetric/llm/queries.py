@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormetric.llm import bpe, exact_dedup, main_text, mixing, near_dedup, quality, toxicity, vector_search, warc
+from dormetric.llm import bpe, exact_dedup, main_text, mixing, near_dedup, packing, quality, toxicity, vector_search, warc
 from dormetric.llm import repeated_text as repeated
 from dormetric.llm.labels import fold
 from dormetric.session import materialize, new_work_dir
@@ -106,3 +106,18 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1024
+    tokens, with a checksum of its ids."""
+    definition = bpe.read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack_texts(_table(spark, folder, "documents"), definition).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        "length",
+        F.crc32("tokens").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+    )
