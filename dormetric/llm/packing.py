@@ -84,7 +84,7 @@ class Packer:
 
     def _sequence(self) -> list[Piece]:
         room, chosen = self._whole.copy(), []
-        while self._pool and room.min() > 0:
+        while self._pool and room[:2].min() > 0:  # with no room for loss, examples without any still fit
             needs = self._needs[: len(self._pool)]
             alike = needs @ (room / self._whole**2)
             fits = (needs <= room).all(axis=1)
