@@ -141,7 +141,7 @@ def repair_conversations(rows: DataFrame) -> Repair:
     end = F.rtrim(F.coalesce("text", F.lit("")), F.lit(WHITE))
     fault = F.when(end == "", "b").when(F.right(end, F.lit(1)).isin(".", "!", "?"), "-").otherwise("t")
     initial = F.substring("role", 1, 1)
-    given = rows.select(
+    given = materialize(rows.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
         "role",
@@ -150,9 +150,9 @@ def repair_conversations(rows: DataFrame) -> Repair:
         fault.alias("fault"),
         leaf_digest("conv_id", "role", "text").alias("same"),
         F.monotonically_increasing_id().alias("row"),
-    )
-    ranked = dense_positions(given, [F.asc_nulls_first("turn"), F.asc("role"), F.asc("same"), F.asc("row")], group=["conv_id"])
-    ranked = materialize(ranked)
+    ))
+    order = [F.asc_nulls_first("turn"), F.asc("role"), F.asc("same"), F.asc("row")]
+    ranked = materialize(dense_positions(given.drop("text"), order, group=["conv_id"]))
     repeated = ranked.groupBy("same").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     again = (F.col("fault") != "b") & (F.col("position") > F.col("first"))
     code = F.concat("initial", F.when(again, "d").otherwise(F.col("fault")))
@@ -169,7 +169,7 @@ def repair_conversations(rows: DataFrame) -> Repair:
     role = F.when(F.col("e.edit") == "K", F.col("given_role"))
     for letter, name in ROLES.items():
         role = role.when(F.col("e.role") == letter, name)
-    texts = ranked.select("row", F.col("role").alias("given_role"), "text")
+    texts = given.select("row", F.col("role").alias("given_role"), "text")
     turns = edits.join(texts, F.col("e.row") == F.col("row"), "left").select(
         "conv_id", "place", role.alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
