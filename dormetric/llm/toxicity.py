@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dormetric.llm.labels import labelled_sample
+from dormetric.llm.labels import labelled_rows
 
 CLASSES = 128  # of characters; class 0 is the border of an expression, the last one a mark between texts
 BETWEEN = "\ue000"
@@ -284,8 +284,22 @@ def _calibrate(model: ToxicityModel, x: np.ndarray, y: np.ndarray) -> None:
 
 
 def fit_from_tables(docs: DataFrame, labels: DataFrame, per_class: int = 2_000, max_chars: int = 20_000) -> ToxicityModel:
-    """A model from at most ``per_class`` documents of each label, none over ``max_chars``."""
-    return fit(*labelled_sample(docs, labels, "toxic", per_class, max_chars))
+    """A model from at most ``per_class`` documents of each label, none over
+    ``max_chars``. One task of an executor learns it; only the finished model
+    comes to the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))]
+        rows.sort(key=lambda r: (str(r[0]), r[2]))
+        model = fit([text for _, _, text in rows], [label for _, label, _ in rows])
+        values = [[model.weights.tobytes()], [model.bias], [model.slope], [model.offset]]
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["weights", "bias", "slope", "offset"])
+
+    sample = labelled_rows(docs, labels, "toxic", per_class, max_chars).repartition(1)
+    learned = sample.mapInArrow(learn, "weights binary, bias double, slope double, offset double").first()
+    if learned is None:  # an empty sample reaches no task
+        return fit([], [])
+    return ToxicityModel(np.frombuffer(learned["weights"], dtype=np.float32), *learned[1:])
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

@@ -235,8 +235,17 @@ def test_quality_dictionary_has_a_share_of_every_text():
 
 def test_toxicity_learns_from_two_thousand_texts_of_each_label(spark, monkeypatch):
     docs = spark.range(4_400).selectExpr("id doc_id", "concat('text ', id) text", "cast(id % 2 as int) toxic")
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (len(texts), sum(labels)))
-    assert toxicity.fit_from_tables(docs.drop("toxic"), docs.drop("text")) == (4_000, 2_000)
+    given, sample = [], toxicity.labelled_rows
+    monkeypatch.setattr(toxicity, "labelled_rows", lambda *a: given.append(sample(*a)) or given[-1])
+    toxicity.fit_from_tables(docs.drop("toxic"), docs.drop("text"))
+    assert {r.label: r["count"] for r in given[0].groupBy("label").count().collect()} == {0: 2_000, 1: 2_000}
+
+
+def test_toxicity_without_documents_or_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([], "doc_id bigint, toxic int")
+    for texts in (docs, docs.limit(0)):
+        assert toxicity.fit_from_tables(texts, labels).score(["any", None]).tolist() == [0.5, 0.5]
 
 
 def test_toxicity_on_held_out_and_disguised_texts():
