@@ -4,11 +4,13 @@ Texts whose shingle sets are equal are one class. Classes meet in buckets of
 equal MinHash bands. A sketch of 512 parity bits, in which every MinHash sample
 flips one, tells by its differing bits which meetings are worth checking; those
 are compared on their full sets. Within large buckets a longer parity bitmap of
-the full sets rules out pairs for certain before any is written. Groups are found without comparing all their
-members: first each class with the smallest of its buckets, then only classes
-that are still apart, so a bucket of many copies costs little more than its
-size, and every pair the bands bring together is either linked, connected
-through others, or refuted.
+the full sets rules out pairs for certain before any is written.
+
+Groups are found without comparing all their members. First come the pairs that
+are alone in a bucket, and each class with the closest of those that come first in
+its buckets. Then larger buckets are searched for classes that are still apart. So
+a bucket of many copies costs little more than its size, and every pair the bands
+bring together is either linked, connected through others, or refuted.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.llm.shingles import mix, shingle_sets
-from dormetric.operators.components import integer_components
 from dormetric.session import materialize
 
 # At a similarity of 0.8, a pair misses all 32 bands of 5 samples three times in a million.
@@ -194,24 +195,25 @@ def near_duplicates(
 
     most_bits = _most_differing_bits(similarity)
     differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"f_{s}"))) for s in _SKETCH), F.lit(0))
-    stars = (
-        buckets.where("id <> first").select("id", "first").distinct()
+    meetings = buckets.where("id <> first").groupBy("id", "first").agg((F.min("members") == 2).alias("alone"))
+    stars = materialize(
+        meetings
         .join(sketches, "id")
         .join(sketches.select(F.col("id").alias("first"), *[F.col(s).alias(f"f_{s}") for s in _SKETCH]), "first")
-        .select("id", "first", differ.alias("differ")).where(F.col("differ") <= most_bits)
-        .groupBy("id").agg(F.min_by("first", "differ").alias("first"))
-        .select(F.col("first").alias("a"), F.col("id").alias("b"))
+        .select("id", "first", "alone", differ.alias("differ")).where(F.col("differ") <= most_bits)
     )
-    links = materialize(_linked(stars, sets, similarity))
-    groups = _groups(met, links)
+    closest = stars.where("not alone").groupBy("id").agg(F.min_by("first", "differ").alias("first"))
+    checked = stars.where("alone").select("id", "first").unionByName(closest).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    groups = _merged(met.withColumn("grp", F.col("id")), _linked(checked, sets, similarity))
     # First the closest pairs still apart, which joins nearly all that belong together, then every other.
+    crowded = buckets.where("members > 2")
     for nearest in (True, False):
+        mixed = _mixed(crowded, groups)
+        if mixed.isEmpty():
+            break
         marks = sketches.join(sets.select("id", F.size("shingles").cast("long").alias("n"), "parity"), "id")
-        apart = _apart(buckets, groups, marks, _pairs_apart(most_bits, similarity, nearest))
-        found = materialize(_linked(apart, sets, similarity))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = _groups(met, links)
+        apart = _apart(crowded, mixed, groups, marks, _pairs_apart(most_bits, similarity, nearest))
+        groups = _merged(groups, _linked(apart, sets, similarity))
     named = classes.join(groups.select(F.col("id").alias("rep"), "grp"), "rep", "left").select(
         "h1", "h2", F.col("n").alias("size"), F.coalesce("grp", "rep").alias("component")
     )
@@ -223,21 +225,50 @@ def near_duplicates(
     )
 
 
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``id, grp`` for every node: the smallest id that links reach."""
-    found = integer_components(links).select(F.col("node").alias("id"), F.col("component").alias("grp"))
-    return materialize(nodes.join(found, "id", "left").select("id", F.coalesce("grp", "id").alias("grp")))
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, grp`` after joining all groups that ``links`` (``u, v``) connect. A
+    group is named by its smallest id.
+
+    Every group hooks onto the smallest one it is linked with, if that is smaller,
+    and then takes the name at the end of its chain of hooks. Links that still lead
+    from one group to another do the same again, until there are none.
+    """
+    name = lambda old, new: groups.select(F.col("id").alias(old), F.col("grp").alias(new))
+    edges = _between(links.join(name("u", "p"), "u").join(name("v", "q"), "v"))
+    while not edges.isEmpty():
+        hooks = materialize(edges.groupBy("high").agg(F.min("low").alias("up")))
+        while True:
+            further = hooks.select(F.col("high").alias("up"), F.col("up").alias("top"))
+            if hooks.join(further, "up", "left_semi").isEmpty():
+                break
+            hooks = materialize(hooks.join(further, "up", "left").select("high", F.coalesce("top", "up").alias("up")))
+        to = lambda old, new: hooks.select(F.col("high").alias(old), F.col("up").alias(new))
+        groups = materialize(groups.join(to("grp", "up"), "grp", "left").select("id", F.coalesce("up", "grp").alias("grp")))
+        edges = _between(
+            edges.join(to("high", "p"), "high").join(to("low", "q"), "low", "left").select("p", F.coalesce("q", "low").alias("q"))
+        )
+    return groups
+
+
+def _between(pairs: DataFrame) -> DataFrame:
+    """The pairs of different groups ``p, q``, each once, larger one first."""
+    return materialize(pairs.where("p <> q").select(F.greatest("p", "q").alias("high"), F.least("p", "q").alias("low")).distinct())
+
+
+def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keys of buckets that hold more than one group."""
+    spread = buckets.join(groups, "id").groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+    return materialize(spread.where("low < high").select("key"))
 
 
-def _apart(buckets: DataFrame, groups: DataFrame, marks: DataFrame, pairs_apart) -> DataFrame:
-    """Pairs ``a, b`` that share a bucket but no group and have similar
-    sketches. Buckets are cut into packs of a few hundred members, and two
+def _apart(buckets: DataFrame, mixed: DataFrame, groups: DataFrame, marks: DataFrame, pairs_apart) -> DataFrame:
+    """Pairs ``a, b`` that share one of the ``mixed`` buckets but no group and have
+    similar sketches. Buckets are cut into packs of a few hundred members, and two
     packs are compared at once, so no task holds a whole large bucket."""
-    placed = buckets.join(groups, "id").select("key", "id", "grp", "members")
-    mixed = placed.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
+    placed = buckets.join(mixed, "key").join(groups, "id")
     pack = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / PACK)).alias("pack")
     packs = (
-        placed.join(materialize(mixed), "key").select("key", "id", "grp", pack).join(marks, "id")
+        placed.select("key", "id", "grp", pack).join(marks, "id")
         .groupBy("key", "pack").agg(F.collect_list(F.struct("id", "grp", "n", "parity", *_SKETCH)).alias("members"))
     )
     packs = materialize(packs)
