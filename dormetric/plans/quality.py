@@ -189,7 +189,7 @@ def _findings(t: Tables, table: str) -> DataFrame:
         for name, broken in row_rule_conditions(rules, ROW_KINDS)
     ]
     for key in rules.unique:
-        found.append(finding(none, key_text(*key), F.lit(f"{table}:{','.join(key)}"), _key_value(key)))
+        found.append(finding(none, none, F.lit(f"{table}:{','.join(key)}"), _key_value(key)))
     for fk in FOREIGN_KEYS:
         if fk.child == table:
             given = F.lit(True)
@@ -216,15 +216,12 @@ def all_violations(t: Tables, tables: Iterable[str] = HOUSING_TABLES) -> DataFra
     keys = (
         findings.where(F.col("key_name").isNotNull())
         .groupBy("key_name", "key")
-        .agg(
-            F.count_if(own).alias("rows"),
-            F.min(F.when(own, F.struct("table_name", "row_key"))).alias("first"),
-        )
+        .agg(F.count_if(own).alias("rows"))
     )
     twice = keys.where(F.col("rows") > 1).select(
-        "first.table_name",
+        F.substring_index("key_name", ":", 1).alias("table_name"),
         F.concat(F.lit("unique:"), F.substring_index("key_name", ":", -1)).alias("rule"),
-        "first.row_key",
+        F.translate("key", "\0", "").alias("row_key"),
     )
     unanswered = keys.where(F.col("rows") == 0).select("key_name", "key")
     orphans = findings.where(~own).join(unanswered, ["key_name", "key"], "left_semi")
