@@ -55,6 +55,12 @@ APART = re.compile(
     r"related|recommended|sponsor|sponsored|subscribe|subscription)(?:$|[\s_-]|\d)",
     re.I,
 )
+# And of what interrupts an article, where an element's class or role says so.
+INSERTED = re.compile(
+    r"(?:^|[\s_-])(?:alert|breadcrumbs?|complementary|contentinfo|footer|login|menu|modal|nav|navbar|navigation|notices?|overlay|pager|pagination|"
+    r"popup|share|sharing|sidebar|side-bar|signup|skip|social|toolbar|widgets?)(?:$|[\s_-]|\d)",
+    re.I,
+)
 TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())  # their ids are often made from a heading
 GOOD_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.I)
 NEAR, CLOSE = 1.0, 0.5  # cost of parting neighbours, and blocks of one container
@@ -177,15 +183,18 @@ def _doubt(name: str, attributes: str, around: float, doubt: int) -> Doubt | Non
         return Doubt(-8.0, 200, doubt, apart=True)
     if name not in ("body", "html", "main", "article"):
         named = _names(attributes, but="id" if name in TITLED else "")
+        if around >= 6:  # an article's own header holds its headline
+            named = re.sub("header", "", named, flags=re.I)
         if named and BAD_NAME.search(named):
             if APART.search(named):
                 return Doubt(-6.0, 200, doubt, apart=True)
-            return Doubt(-2.0 if around >= 6 else -6.0, 50, doubt)
+            slight = around >= 6 and name != "form" and not INSERTED.search(_names(attributes, but="id"))
+            return Doubt(-2.0 if slight else -6.0, 50, doubt)
         if name == "section" and around < 6 and BAD_NAME.search(every := _names(attributes)):
             if APART.search(every):
                 return Doubt(-6.0, 200, doubt, apart=True)
             return Doubt(-1.0, 0, doubt) if around < 3 else None
-    return Doubt(-2.0, 0, doubt) if name == "form" else None
+    return Doubt(-6.0, 0, doubt) if name == "form" else None
 
 
 def _leaning(name: str, attributes: str, around: float) -> float:

@@ -171,6 +171,20 @@ def test_main_text_inside_elements_named_like_boilerplate():
         assert main_text.extract(f"<{name}><p>{prose}</p>{section}</{name}>") == f"{prose} Search API {prose}"
 
 
+def test_main_text_leaves_out_what_interrupts_the_article():
+    prose = "The river rose by two metres over night, and the old bridge was closed to all traffic until noon."
+    other = "Please enter your name and your address below, and we will send you the weekly letter of this paper."
+    inserted = [("<form>", "</form>"), ('<form class="login">', "</form>")]
+    inserted += [(f'<div class="{name}">', "</div>") for name in ("notice", "sidebar", "page-footer", "share", "login")]
+    for name in ("article", "main", "div"):
+        for start, end in inserted:
+            for text in (f"<p>{other}</p>", other, f"<p>{other}</p><p>{other}</p>"):
+                page = f"<{name}><h1>News</h1><p>{prose}</p><p>{prose}</p>{start}{text}{end}<p>{prose}</p></{name}>"
+                assert main_text.extract(page) == f"News {prose} {prose} {prose}"
+    page = f'<article><div class="entry-header"><h2>News</h2></div><p>{prose}</p><p>{prose}</p></article>'
+    assert main_text.extract(page) == f"News {prose} {prose}"
+
+
 def test_main_text_after_elements_left_open_or_named_alike():
     prose = "The river rose by two metres over night, and the old bridge was closed to all traffic until noon."
     for start in ("<svg-icon></svg-icon>", "<button-group>", "<title-bar></title-bar>", '<svg class="x"/>', "<math />", "<svg><title/><path/></svg>", "<object data=x>", "<select>", "<button title='it's'>"):
