@@ -1,30 +1,36 @@
 """Passages that occur more than once, found by refining buckets of substrings.
 
-Every position gets the bucket of the 25 bytes it begins. Buckets are refined
-by those at later offsets: two of 25 bytes make one of 50, two of these one of
-100, and so on up to the full length, each level reusing the one before. Most
-positions never need the last level. A window's smallest 50-byte bucket is the
-same wherever its text occurs, so only windows whose smallest bucket occurs
-twice go on; of stretches that occur as a whole, one copy speaks for all.
+Windows of 200 bytes start out in buckets of short substrings: a window's
+smallest 50-byte bucket is the same wherever its text occurs, and neighbouring
+windows share it as a run. Buckets with one run are done. So are those whose
+runs all have the same text. Only where different texts meet in a bucket are
+their windows refined, by the smallest of their 150-byte buckets, and what is
+still mixed then is compared window by window.
+
+The bucket of a substring comes from those of its halves, each length reusing
+the one before. Buckets only select: text counts as repeated where 128-bit
+digests of whole runs or windows agree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dormetric.llm.shingles import mix
 from dormetric.session import materialize
 
-LENGTH = 200  # bytes; eight times the first buckets
-SHORT = 50
+LENGTH = 200  # bytes
+LEVELS = (50, 150)  # substring lengths by which windows are put in buckets
 STRETCH = 2_000_000
 _BYTE = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = "array<struct<start:bigint,windows:int,places:int,smallest:bigint,whole:bigint>>"
-_WINDOWS = "array<struct<start:bigint,bucket:bigint>>"
+_RUNS = "array<struct<start:bigint,windows:int,places:int,smallest:bigint,whole:binary>>"
+_WINDOWS = "array<struct<start:bigint,whole:binary>>"
 _CLEANED = "struct<n_bytes:bigint,spans:array<struct<start:bigint,stop:bigint>>,kept:binary>"
 
 
@@ -48,6 +54,16 @@ def window_buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return short, mix(_joined(half, half, 100))
 
 
+def substring_buckets(data: np.ndarray, length: int) -> np.ndarray:
+    """For every position with enough bytes after it, the bucket of the
+    ``length`` bytes it begins."""
+    found, size = _BYTE[data], 1
+    while size < length:
+        step = min(size, length - size)
+        found, size = _joined(found, found, step), size + step
+    return found
+
+
 def _smallest(short: np.ndarray, span: int) -> np.ndarray:
     """The smallest of every ``span`` neighbouring buckets."""
     low, n = short, 1
@@ -56,61 +72,73 @@ def _smallest(short: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(low[: len(low) - (span - n)], low[span - n :]) if n < span else low
 
 
-def _stretches(size: int):
-    """Ranges of window starts that cover a text of any length."""
-    return ((a, min(a + STRETCH, size - LENGTH + 1)) for a in range(0, max(size - LENGTH + 1, 0), STRETCH))
-
-
 def _bytes(text) -> np.ndarray:
     return np.frombuffer(text.as_buffer() or b"", dtype=np.uint8) if text.is_valid else np.zeros(0, np.uint8)
 
 
-def _runs(texts: pa.Array) -> pa.Array:
-    """Neighbouring windows with the same smallest bucket, and whether it stands
-    in one place there or in more, as in periodic text. ``whole`` stands for the
-    run's text: its first and last window cover it."""
-    span = LENGTH - SHORT + 1
-    columns, ends = [[], [], [], [], []], [0]
-    for text in texts:
-        data, total = _bytes(text), 0
-        for a, b in _stretches(len(data)):
-            short, full = window_buckets(data[a : b + LENGTH - 1])
-            low = _smallest(short, span)
-            starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-            sizes = np.diff(np.append(starts, len(low)))
-            # Places that are the smallest of some window; two equal ones in one window mark its run.
-            around = np.zeros(span - 1, np.uint64)
-            least = np.flatnonzero(~_smallest(~np.concatenate([around, low, around]), span) == short)
-            close = (short[least[1:]] == short[least[:-1]]) & (np.diff(least) < span)
-            places = np.ones(len(starts), np.int32)
-            places[np.searchsorted(starts, np.maximum(least[1:][close] - span + 1, 0), side="right") - 1] = 2
-            if sizes.max() > span:  # periodic text: the bucket occurs again and again
-                parts = -(-sizes // span)
-                place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                starts, places = np.repeat(starts, parts) + place * span, np.repeat(places, parts)
-                sizes = np.diff(np.append(starts, len(low)))
-            with np.errstate(over="ignore"):
-                whole = mix(full[starts] * _FACTOR + full[starts + sizes - 1] + sizes.astype(np.uint64))
-            for column, x in zip(columns, (starts + a, sizes.astype(np.int32), places, low[starts].view(np.int64), whole.view(np.int64))):
-                column.append(x)
-            total += len(starts)
-        ends.append(ends[-1] + total)
-    kinds = (np.int64, np.int32, np.int32, np.int64, np.int64)
-    flat = [pa.array(np.concatenate([np.zeros(0, k), *c]).astype(k)) for c, k in zip(columns, kinds)]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, names=["start", "windows", "places", "smallest", "whole"]))
-
-
-def _windows(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """The full-length bucket of every window in the given runs."""
-    starts, buckets, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
-    for text, run in zip(texts, runs):
-        data, total = _bytes(text), 0
-        for a, n in zip(run.values.field("start").to_pylist(), run.values.field("windows").to_pylist()):
-            starts.append(np.arange(a, a + n))
-            buckets.append(window_buckets(data[a : a + n + LENGTH - 1])[1].view(np.int64))
-            total += n
-        ends.append(ends[-1] + total)
-    values = pa.StructArray.from_arrays([pa.array(np.concatenate(starts)), pa.array(np.concatenate(buckets))], names=["start", "bucket"])
+def _ranges(runs) -> Iterator[tuple[int, int]]:
+    """The window starts that a text's runs cover, touching ones joined."""
+    start = runs.values.field("start").to_numpy()
+    order = np.argsort(start)
+    start, stop = start[order], (start + runs.values.field("windows").to_numpy())[order]
+    first = np.concatenate([[True], start[1:] > stop[:-1]])
+    for a, b in zip(start[first].tolist(), stop[np.append(first[1:], True)].tolist()):
+        yield from ((x, min(x + STRETCH, b)) for x in range(a, b, STRETCH))
+
+
+def _split(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows with the same smallest bucket: where each run starts,
+    its windows, whether the bucket stands in one place there or in more, as in
+    periodic text, and the bucket."""
+    short, span = substring_buckets(data, length), LENGTH - length + 1
+    low = _smallest(short, span)
+    starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+    sizes = np.diff(np.append(starts, len(low)))
+    # Places that are the smallest of some window; two equal ones in one window mark its run.
+    around = np.zeros(span - 1, np.uint64)
+    least = np.flatnonzero(~_smallest(~np.concatenate([around, low, around]), span) == short)
+    close = (short[least[1:]] == short[least[:-1]]) & (np.diff(least) < span)
+    places = np.ones(len(starts), np.int32)
+    places[np.searchsorted(starts, np.maximum(least[1:][close] - span + 1, 0), side="right") - 1] = 2
+    if sizes.max() > span:  # periodic text: the bucket occurs again and again
+        parts = -(-sizes // span)
+        place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts, places = np.repeat(starts, parts) + place * span, np.repeat(places, parts)
+        sizes = np.diff(np.append(starts, len(low)))
+    return starts, sizes.astype(np.int32), places, low[starts].view(np.int64)
+
+
+def _runs(length: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """The runs of each text's given windows by their smallest bucket of ``length`` bytes."""
+
+    def split(texts: pa.Array, opened: pa.Array) -> pa.Array:
+        columns, whole, ends = [[np.zeros(0, k)] for k in (np.int64, np.int32, np.int32, np.int64)], [], [0]
+        for text, given in zip(texts, opened):
+            data = _bytes(text)
+            for a, b in _ranges(given):
+                part = data[a : b + LENGTH - 1]
+                starts, sizes, places, smallest = _split(part, length)
+                for column, x in zip(columns, (starts + a, sizes, places, smallest)):
+                    column.append(x)
+                view = memoryview(part)
+                whole += [xxhash.xxh3_128_digest(view[x:y]) for x, y in zip(starts.tolist(), (starts + sizes + LENGTH - 1).tolist())]
+            ends.append(len(whole))
+        flat = [pa.array(np.concatenate(c)) for c in columns] + [pa.array(whole, pa.binary())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, names=["start", "windows", "places", "smallest", "whole"]))
+
+    return split
+
+
+def _windows(texts: pa.Array, opened: pa.Array) -> pa.Array:
+    """The digest of every given window."""
+    starts, whole, ends = [np.zeros(0, np.int64)], [], [0]
+    for text, given in zip(texts, opened):
+        view = memoryview(_bytes(text))
+        for a, b in _ranges(given):
+            starts.append(np.arange(a, b))
+            whole += [xxhash.xxh3_128_digest(view[x : x + LENGTH]) for x in range(a, b)]
+        ends.append(len(whole))
+    values = pa.StructArray.from_arrays([pa.array(np.concatenate(starts)), pa.array(whole, pa.binary())], names=["start", "whole"])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
@@ -138,6 +166,24 @@ def _without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     )
 
 
+def _refined(runs: DataFrame) -> DataFrame:
+    """``id, start, windows, copied, mixed`` of the runs that matter further on:
+    ``copied`` where the whole run's text occurs again, ``mixed`` where other
+    texts share its bucket. One copy of a text speaks for all in the latter."""
+    # Written aggregates let Spark split the rows of a frequent passage in the joins.
+    whole = F.xxhash64("whole")
+    several = (F.min(whole) < F.max(whole)) | (F.max("places") > 1)
+    buckets = materialize(runs.groupBy("smallest").agg(F.sum("places").alias("times"), several.alias("mixed")).where("times > 1").drop("times"))
+    runs = materialize(runs.join(buckets, "smallest").select("id", "start", "windows", "whole", "mixed", F.xxhash64("id", "start").alias("key")))
+    texts = materialize(runs.groupBy("whole").agg((F.count(F.lit(1)) > 1).alias("copied"), F.min("key").alias("speaker")))
+    runs = runs.join(texts, "whole").select("id", "start", "windows", "copied", (F.col("mixed") & (F.col("key") == F.col("speaker"))).alias("mixed"))
+    return materialize(runs.where("copied or mixed"))
+
+
+def _by_text(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+
+
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_bytes, spans, kept``: each text as UTF-8 without every byte that
     belongs to a 200-byte string starting anywhere else too, in this or another
@@ -148,17 +194,16 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     those under 200 bytes stay as they are. Ids must be unique and not null.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    runs = materialize(texts.where(F.octet_length("text") >= LENGTH).select("id", F.inline(F.arrow_udf(_runs, _RUNS)(F.col("text")))))
-    # Written aggregates let Spark split the rows of a frequent passage in the joins.
-    twice = materialize(runs.groupBy("smallest").agg(F.sum("places").alias("times")).where("times > 1").select("smallest"))
-    runs = materialize(runs.join(twice, "smallest", "left_semi").withColumn("key", F.xxhash64("id", "start")))
-    copies = materialize(runs.groupBy("whole").agg(F.count(F.lit(1)).alias("times"), F.min("key").alias("speaker")))
-    runs = materialize(runs.join(copies, "whole").select("id", "start", "windows", F.col("times") > 1, F.col("key") == F.col("speaker")).toDF("id", "start", "windows", "copied", "speaks"))
-    # What is left to compare window by window: stretches met once, and one copy of the others.
-    opened = runs.where("speaks or not copied").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = materialize(texts.join(opened, "id").select("id", F.inline(F.arrow_udf(_windows, _WINDOWS)(F.col("text"), F.col("runs")))))
-    again = materialize(windows.groupBy("bucket").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("bucket"))
-    single = windows.join(again, "bucket", "left_semi").select("id", "start", F.lit(1).alias("windows"))
-    repeated = single.unionByName(runs.where("copied").select("id", "start", "windows"))
-    repeated = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("repeated"))
-    return texts.join(repeated, "id", "left").select("id", F.arrow_udf(_without, _CLEANED)(F.col("text"), F.col("repeated")).alias("r")).select("id", "r.*")
+    every = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.octet_length("text") - (LENGTH - 1)).alias("windows")))
+    opened = texts.where(F.octet_length("text") >= LENGTH).withColumn("runs", every)
+    repeated = []
+    for length in LEVELS:
+        runs = _refined(materialize(opened.select("id", F.inline(F.arrow_udf(_runs(length), _RUNS)(F.col("text"), F.col("runs"))))))
+        repeated.append(runs.where("copied").select("id", "start", "windows"))
+        opened = texts.join(_by_text(runs.where("mixed")), "id")
+    windows = materialize(opened.select("id", F.inline(F.arrow_udf(_windows, _WINDOWS)(F.col("text"), F.col("runs")))))
+    again = materialize(windows.groupBy("whole").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("whole"))
+    found = windows.join(again, "whole", "left_semi").select("id", "start", F.lit(1).alias("windows"))
+    for runs in repeated:
+        found = found.unionByName(runs)
+    return texts.join(_by_text(found), "id", "left").select("id", F.arrow_udf(_without, _CLEANED)(F.col("text"), F.col("runs")).alias("r")).select("id", "r.*")
