@@ -26,7 +26,7 @@ from dormetric.session import materialize
 
 LENGTH = 200  # bytes
 LEVELS = (50, 150)  # substring lengths by which windows are put in buckets
-STRETCH = 2_000_000
+STRETCH = 100_000  # bytes worked on at once
 _BYTE = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _RUNS = "array<struct<start:bigint,windows:int,places:int,smallest:bigint,whole:binary>>"
@@ -86,45 +86,69 @@ def _ranges(runs) -> Iterator[tuple[int, int]]:
         yield from ((x, min(x + STRETCH, b)) for x in range(a, b, STRETCH))
 
 
-def _split(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _blocks(texts: pa.Array, opened: pa.Array) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """The given windows in blocks of bounded size, as pieces: the number of
+    their text, their first window and their bytes."""
+    block, size = [], 0
+    for i, (text, given) in enumerate(zip(texts, opened)):
+        data = _bytes(text)
+        for a, b in _ranges(given):
+            block.append((i, a, data[a : b + LENGTH - 1]))
+            size += b - a + LENGTH
+            if size >= STRETCH:
+                yield block
+                block, size = [], 0
+    if block:
+        yield block
+
+
+def _split(data: np.ndarray, begin: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Neighbouring windows with the same smallest bucket: where each run starts,
     its windows, whether the bucket stands in one place there or in more, as in
-    periodic text, and the bucket."""
+    periodic text, the bucket, and the run's piece. Pieces have windows from
+    ``begin`` to ``stop``; those across two pieces are left out."""
     short, span = substring_buckets(data, length), LENGTH - length + 1
     low = _smallest(short, span)
-    starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-    sizes = np.diff(np.append(starts, len(low)))
+    edge = np.concatenate([[True], low[1:] != low[:-1], [True]])
+    edge[begin] = edge[stop] = True
+    starts = np.flatnonzero(edge)
+    starts, sizes = starts[:-1], np.diff(starts)
     # Places that are the smallest of some window; two equal ones in one window mark its run.
     around = np.zeros(span - 1, np.uint64)
     least = np.flatnonzero(~_smallest(~np.concatenate([around, low, around]), span) == short)
-    close = (short[least[1:]] == short[least[:-1]]) & (np.diff(least) < span)
+    second = least[1:][(short[least[1:]] == short[least[:-1]]) & (np.diff(least) < span)]
     places = np.ones(len(starts), np.int32)
-    places[np.searchsorted(starts, np.maximum(least[1:][close] - span + 1, 0), side="right") - 1] = 2
+    first = np.maximum(second - span + 1, begin[np.searchsorted(begin, second, side="right") - 1])
+    places[np.searchsorted(starts, first, side="right") - 1] = 2
     if sizes.max() > span:  # periodic text: the bucket occurs again and again
         parts = -(-sizes // span)
         place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         starts, places = np.repeat(starts, parts) + place * span, np.repeat(places, parts)
         sizes = np.diff(np.append(starts, len(low)))
-    return starts, sizes.astype(np.int32), places, low[starts].view(np.int64)
+    piece = np.searchsorted(begin, starts, side="right") - 1
+    inside = starts < stop[piece]
+    return starts[inside], sizes[inside].astype(np.int32), places[inside], low[starts[inside]].view(np.int64), piece[inside]
 
 
 def _runs(length: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     """The runs of each text's given windows by their smallest bucket of ``length`` bytes."""
 
     def split(texts: pa.Array, opened: pa.Array) -> pa.Array:
-        columns, whole, ends = [[np.zeros(0, k)] for k in (np.int64, np.int32, np.int32, np.int64)], [], [0]
-        for text, given in zip(texts, opened):
-            data = _bytes(text)
-            for a, b in _ranges(given):
-                part = data[a : b + LENGTH - 1]
-                starts, sizes, places, smallest = _split(part, length)
-                for column, x in zip(columns, (starts + a, sizes, places, smallest)):
-                    column.append(x)
-                view = memoryview(part)
-                whole += [xxhash.xxh3_128_digest(view[x:y]) for x, y in zip(starts.tolist(), (starts + sizes + LENGTH - 1).tolist())]
-            ends.append(len(whole))
+        columns, whole, counts = [[np.zeros(0, k)] for k in (np.int64, np.int32, np.int32, np.int64)], [], np.zeros(len(texts), np.int64)
+        for block in _blocks(texts, opened):
+            number, shift = np.array([i for i, _, _ in block]), np.array([a for _, a, _ in block])
+            data = np.concatenate([x for _, _, x in block])
+            end = np.cumsum([len(x) for _, _, x in block])
+            begin = np.append(0, end[:-1])
+            starts, sizes, places, smallest, piece = _split(data, begin, end - LENGTH + 1, length)
+            for column, x in zip(columns, (starts - begin[piece] + shift[piece], sizes, places, smallest)):
+                column.append(x)
+            view = memoryview(data)
+            whole += [xxhash.xxh3_128_digest(view[x:y]) for x, y in zip(starts.tolist(), (starts + sizes + LENGTH - 1).tolist())]
+            counts += np.bincount(number[piece], minlength=len(texts))
+        ends = np.append(0, np.cumsum(counts)).astype(np.int32)
         flat = [pa.array(np.concatenate(c)) for c in columns] + [pa.array(whole, pa.binary())]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, names=["start", "windows", "places", "smallest", "whole"]))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(flat, names=["start", "windows", "places", "smallest", "whole"]))
 
     return split
 
