@@ -89,6 +89,15 @@ def test_repeated_text(spark, texts):
         assert [(x.start, x.stop) for x in r.spans] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
 
 
+def test_repeated_text_in_texts_of_many_blocks(spark):
+    rnd = random.Random(6)
+    long = "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=3 * repeated_text.STRETCH + 70))
+    a, b = repeated_text.STRETCH - 130, 2 * repeated_text.STRETCH + 250
+    texts = {1: long, 2: "A" + long[a : a + 500], 3: "B" + long[b : b + 200], 4: "C" + long[:199], 5: "D" + long[a : a + 199] + "E" + long[b + 1 : b + 200]}
+    found = {r.id: [tuple(x) for x in r.spans] for r in repeated_text.remove_repeated_text(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    assert found == {1: [(a, a + 500), (b, b + 200)], 2: [(1, 501)], 3: [(1, 201)], 4: [], 5: []}
+
+
 def test_mix_meets_its_targets(spark, texts):
     got = mixing.mix_sources(_docs(spark, texts)).collect()
     assert all(r.size == len(WORD.findall(texts[r.id] or "")) and 0 <= r.copies <= 3 for r in got)
