@@ -27,7 +27,7 @@ from dormetric.session import materialize
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 BITS = 512
-PACK = 250
+PACK = 1_000
 PARITY_BITS = 4_096
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = [f"s{i}" for i in range(BITS // 64)]
@@ -109,7 +109,8 @@ def shingle_hashes(text: Column, words: int) -> Column:
 
 def _pairs_apart(most_bits: int, similarity: float, nearest: bool):
     """Pairs of members of two packs that are in different groups and may be
-    similar enough; with ``nearest`` only each member's closest such partner.
+    similar enough; with ``nearest`` only each member's closest such partner, and
+    whether that passes over any (``more``).
 
     Every place where two parity bitmaps differ is a shingle that only one of
     the sets has, so too many of them refute a pair.
@@ -117,9 +118,9 @@ def _pairs_apart(most_bits: int, similarity: float, nearest: bool):
     # Sets of a and b shingles are similar when they differ in this share of a + b at most.
     share = (1 - similarity) / (1 + similarity) + 1e-9
 
-    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    @F.arrow_udf("struct<pairs:array<struct<a:bigint,b:bigint>>,more:boolean>")
     def pairs(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
+        out, more = [], []
         for x, y in zip(left, right):
             (ids, groups, sizes, sketch, parity), (ids2, groups2, sizes2, sketch2, parity2) = (_members(z.values) for z in (x, y))
             differ = np.zeros((len(ids), len(ids2)), dtype=np.int16)
@@ -130,16 +131,19 @@ def _pairs_apart(most_bits: int, similarity: float, nearest: bool):
             for k in range(PARITY_BITS // 64):
                 apart += np.bitwise_count(parity[i, k] ^ parity2[j, k])
             close = np.flatnonzero(apart <= share * (sizes[i] + sizes2[j]))
+            found = len(close)
             if nearest:
                 close = close[np.argsort(apart[close], kind="stable")]
                 close = np.union1d(close[np.unique(i[close], return_index=True)[1]], close[np.unique(j[close], return_index=True)[1]])
+            more.append(len(close) < found)
             a, b = ids[i[close]], ids2[j[close]]
             out.append(np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0))
         ends = np.concatenate([[0], np.cumsum([len(p) for p in out])]).astype(np.int32)
         both = np.concatenate([np.zeros((0, 2), np.int64), *out])
-        return pa.ListArray.from_arrays(
+        lists = pa.ListArray.from_arrays(
             pa.array(ends), pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(both[:, k])) for k in (0, 1)], names=["a", "b"])
         )
+        return pa.StructArray.from_arrays([lists, pa.array(more, pa.bool_())], names=["pairs", "more"])
 
     return pairs
 
@@ -151,13 +155,13 @@ def _members(pack: pa.StructArray) -> tuple[np.ndarray, ...]:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs ``a, b`` whose full sets are similar enough, as edges ``u, v``."""
+    """Those pairs ``a, b`` whose full sets are similar enough, as links ``p, q``."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
     percent = int(round(100 * similarity))
     union = F.size("left") + F.size("right") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select(F.col("a").alias("p"), F.col("b").alias("q"))
 
 
 def near_duplicates(
@@ -212,8 +216,13 @@ def near_duplicates(
         if mixed.isEmpty():
             break
         marks = sketches.join(sets.select("id", F.size("shingles").cast("long").alias("n"), "parity"), "id")
-        apart = _apart(crowded, mixed, groups, marks, _pairs_apart(most_bits, similarity, nearest))
-        groups = _merged(groups, _linked(apart, sets, similarity))
+        compared = materialize(_compared(crowded, mixed, groups, marks, _pairs_apart(most_bits, similarity, nearest)))
+        apart = compared.select(F.explode("pairs").alias("p")).select("p.a", "p.b").distinct()
+        name = lambda old: groups.select(F.col("id").alias(old), F.col("grp").alias(f"{old}_grp"))
+        links = _linked(apart, sets, similarity).join(name("p"), "p").join(name("q"), "q")
+        groups = _merged(groups, links.select(F.col("p_grp").alias("p"), F.col("q_grp").alias("q")))
+        # Where no pair was passed over, all are settled.
+        crowded = crowded.join(compared.where("more").select("key").distinct(), "key", "left_semi")
     named = classes.join(groups.select(F.col("id").alias("rep"), "grp"), "rep", "left").select(
         "h1", "h2", F.col("n").alias("size"), F.coalesce("grp", "rep").alias("component")
     )
@@ -226,15 +235,14 @@ def near_duplicates(
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``id, grp`` after joining all groups that ``links`` (``u, v``) connect. A
-    group is named by its smallest id.
+    """``id, grp`` after joining all groups that ``links`` (group names ``p, q``)
+    connect. A group is named by its smallest id.
 
     Every group hooks onto the smallest one it is linked with, if that is smaller,
     and then takes the name at the end of its chain of hooks. Links that still lead
     from one group to another do the same again, until there are none.
     """
-    name = lambda old, new: groups.select(F.col("id").alias(old), F.col("grp").alias(new))
-    edges = _between(links.join(name("u", "p"), "u").join(name("v", "q"), "v"))
+    edges = _between(links)
     while not edges.isEmpty():
         hooks = materialize(edges.groupBy("high").agg(F.min("low").alias("up")))
         while True:
@@ -261,20 +269,36 @@ def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(spread.where("low < high").select("key"))
 
 
-def _apart(buckets: DataFrame, mixed: DataFrame, groups: DataFrame, marks: DataFrame, pairs_apart) -> DataFrame:
-    """Pairs ``a, b`` that share one of the ``mixed`` buckets but no group and have
-    similar sketches. Buckets are cut into packs of a few hundred members, and two
-    packs are compared at once, so no task holds a whole large bucket."""
-    placed = buckets.join(mixed, "key").join(groups, "id")
-    pack = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / PACK)).alias("pack")
-    packs = (
-        placed.select("key", "id", "grp", pack).join(marks, "id")
-        .groupBy("key", "pack").agg(F.collect_list(F.struct("id", "grp", "n", "parity", *_SKETCH)).alias("members"))
+def _compared(buckets: DataFrame, mixed: DataFrame, groups: DataFrame, marks: DataFrame, pairs_apart) -> DataFrame:
+    """``key, pairs, more`` of :func:`_pairs_apart` for the ``mixed`` buckets.
+
+    Large buckets are cut into packs of about :data:`PACK` members, and two packs are
+    compared at once, so no task holds a whole one. A group that fills packs has its
+    own, which are not compared with each other: a bucket of many copies of one text
+    with a few strangers costs little more than its size.
+    """
+    placed = buckets.join(mixed, "key").join(groups, "id").select("key", "id", "grp", "members")
+    held = materialize(placed.where(F.col("members") > PACK).groupBy("key", "grp").agg(F.count(F.lit(1)).alias("held")))
+    crowds = held.where(F.col("held") > PACK)
+    strangers = materialize(held.where(F.col("held") <= PACK).groupBy("key").agg(F.sum("held").alias("strangers")))
+    crowd = F.col("held").isNotNull()
+    place = F.struct(
+        crowd.alias("crowd"),
+        F.when(crowd, F.col("grp")).otherwise(0).alias("grp"),
+        F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("held", "strangers", F.lit(1)) / PACK)).alias("number"),
+    )
+    packs = materialize(
+        placed.join(crowds, ["key", "grp"], "left").join(strangers, "key", "left")
+        .select("key", "id", "grp", (F.col("members") > PACK).alias("cut"), place.alias("place")).join(marks, "id")
+        .groupBy("key", "cut", "place").agg(F.collect_list(F.struct("id", "grp", "n", "parity", *_SKETCH)).alias("members"))
+    )
+    other = packs.where("cut").select("key", F.col("place").alias("other"), F.col("members").alias("others"))
+    met = packs.where("cut").join(other, "key").where(
+        "place <= other and not (place.crowd and other.crowd and place.grp = other.grp)"
     )
-    packs = materialize(packs)
-    other = packs.select("key", F.col("pack").alias("other_pack"), F.col("members").alias("others"))
-    pairs = pairs_apart(F.col("members"), F.col("others"))
-    return packs.join(other, "key").where("pack <= other_pack").select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
+    whole = packs.where("not cut").select("key", "members", F.col("members").alias("others"))
+    both = whole.unionByName(met.select("key", "members", "others"))
+    return both.select("key", pairs_apart(F.col("members"), F.col("others")).alias("c")).select("key", "c.*")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -47,22 +47,42 @@ def test_exact_duplicates(spark, texts):
         assert got[i].text_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicates(spark, texts, words):
+def _near_groups(texts, words):
+    """Size, smallest linked id and whether it is one's own, by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
-    group = {i: i for i in texts}
-    for _ in texts:  # spread the smallest id along links
-        for i in texts:
-            for j in texts:
-                if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                    group[i] = group[j] = min(group[i], group[j])
-        if all(group[group[i]] == group[i] for i in texts):
-            break
+    links = [(i, j) for i in texts for j in texts if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    group, before = {i: i for i in texts}, None
+    while group != before:  # spread the smallest id along links
+        before = dict(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+
+
+@pytest.mark.parametrize("words", [2, 5])
+def test_near_duplicates(spark, texts, words):
     got = {r.id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(_docs(spark, texts), words=words).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+    assert got == _near_groups(texts, words)
+
+
+def test_near_duplicates_in_buckets_of_many_packs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PACK", 4)
+    rnd = random.Random(8)
+    texts = {}
+    # Made-up copies of two texts: some are close to each other, some just too far away.
+    for base in (_words(rnd, 100), _words(rnd, 100)):
+        for changes in [1, 2, 3, 4] * 12 + [9, 10, 12, 14] * 6:
+            w = list(base)
+            for k in rnd.sample(range(len(w)), changes):
+                w[k] = f"new{rnd.randrange(10**6)}"
+            texts[len(texts) + 1] = " ".join(w)
+    want = _near_groups(texts, 2)
+    assert 2 < len({g for _, g, _ in want.values()}) < len(texts) - 50
+    got = {r.id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(_docs(spark, texts), words=2).collect()}
+    assert got == want
 
 
 def test_parity_bitmaps_never_refute_a_similar_pair():
