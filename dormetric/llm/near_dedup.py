@@ -212,11 +212,12 @@ def near_duplicates(
     # First the closest pairs still apart, which joins nearly all that belong together, then every other.
     crowded = buckets.where("members > 2")
     for nearest in (True, False):
-        mixed = _mixed(crowded, groups)
+        placed = materialize(crowded.join(groups, "id").select("key", "id", "grp", "members"))
+        mixed = _mixed(placed)
         if mixed.isEmpty():
             break
         marks = sketches.join(sets.select("id", F.size("shingles").cast("long").alias("n"), "parity"), "id")
-        compared = materialize(_compared(crowded, mixed, groups, marks, _pairs_apart(most_bits, similarity, nearest)))
+        compared = materialize(_compared(placed.join(mixed, "key"), marks, _pairs_apart(most_bits, similarity, nearest)))
         apart = compared.select(F.explode("pairs").alias("p")).select("p.a", "p.b").distinct()
         name = lambda old: groups.select(F.col("id").alias(old), F.col("grp").alias(f"{old}_grp"))
         links = _linked(apart, sets, similarity).join(name("p"), "p").join(name("q"), "q")
@@ -263,21 +264,21 @@ def _between(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.where("p <> q").select(F.greatest("p", "q").alias("high"), F.least("p", "q").alias("low")).distinct())
 
 
-def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def _mixed(placed: DataFrame) -> DataFrame:
     """Keys of buckets that hold more than one group."""
-    spread = buckets.join(groups, "id").groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+    spread = placed.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
     return materialize(spread.where("low < high").select("key"))
 
 
-def _compared(buckets: DataFrame, mixed: DataFrame, groups: DataFrame, marks: DataFrame, pairs_apart) -> DataFrame:
-    """``key, pairs, more`` of :func:`_pairs_apart` for the ``mixed`` buckets.
+def _compared(placed: DataFrame, marks: DataFrame, pairs_apart) -> DataFrame:
+    """``key, pairs, more`` of :func:`_pairs_apart` for buckets given as rows ``key,
+    id, grp, members``, the last being the bucket's size.
 
     Large buckets are cut into packs of about :data:`PACK` members, and two packs are
     compared at once, so no task holds a whole one. A group that fills packs has its
     own, which are not compared with each other: a bucket of many copies of one text
     with a few strangers costs little more than its size.
     """
-    placed = buckets.join(mixed, "key").join(groups, "id").select("key", "id", "grp", "members")
     held = materialize(placed.where(F.col("members") > PACK).groupBy("key", "grp").agg(F.count(F.lit(1)).alias("held")))
     crowds = held.where(F.col("held") > PACK)
     strangers = materialize(held.where(F.col("held") <= PACK).groupBy("key").agg(F.sum("held").alias("strangers")))
