@@ -140,15 +140,11 @@ def payment_default_model(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
 # ---------------------------------------------------------------- demand forecast
 
 
-def academic_year(col: F.Column) -> F.Column:
-    """Academic years start on 1 October: 2023-10-01 .. 2024-09-30 is 2023."""
-    return F.when(F.month(col) >= 10, F.year(col)).otherwise(F.year(col) - 1)
-
-
 def application_demand_forecast(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Forecast next academic year's applications per building.
 
-    The forecast is the building's count of the year now ending: backtested
+    Only applications up to the clock's day count, in years that end on that day.
+    The forecast is the building's count of the latest such year: backtested
     on the two latest complete years it beat a least-squares trend through
     the yearly counts, which is reported beside it (built from per-year sums,
     so each building is a handful of numbers) with the building's beds and
@@ -156,11 +152,12 @@ def application_demand_forecast(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataF
     """
     ts = to_datetime(as_of) or dt.datetime.now()
     this_year = ts.year if ts.month >= 10 else ts.year - 1
+    later_in_year = F.month("event_date") * 100 + F.dayofmonth("event_date") > ts.month * 100 + ts.day
+    years_ago = ts.year - F.year("event_date") - later_in_year.cast("int")
     apps = (
         requests_once(t, ("application",))
-        .where(F.col("dorm_id").isNotNull())
-        .withColumn("year", academic_year(F.col("event_date")))
-        .where(F.col("year") <= this_year)
+        .where(F.col("dorm_id").isNotNull() & (F.col("event_date") <= F.lit(ts.date())))
+        .withColumn("year", this_year - years_ago)
         .groupBy("dorm_id", "year")
         .agg(F.count(F.lit(1)).cast("double").alias("y"))
     )
@@ -266,10 +263,11 @@ WHERE COALESCE(bl.billed, 0) < e.expected
 
 
 APPLICATION_DEMAND_FORECAST_SQL = """
-WITH req AS (SELECT DISTINCT * FROM requests WHERE kind = 'application' AND dorm_id IS NOT NULL),
-y AS (SELECT dorm_id, CASE WHEN month(event_date) >= 10 THEN year(event_date) ELSE year(event_date) - 1 END AS yr
+WITH req AS (SELECT DISTINCT * FROM requests
+             WHERE kind = 'application' AND dorm_id IS NOT NULL AND event_date <= DATE '2024-03-15'),
+y AS (SELECT dorm_id, year(event_date) - 1 + CASE WHEN month(event_date) * 100 + day(event_date) > 315 THEN 1 ELSE 0 END AS yr
       FROM req),
-c AS (SELECT dorm_id, yr, CAST(COUNT(*) AS DOUBLE) AS n FROM y WHERE yr <= 2023 GROUP BY 1, 2),
+c AS (SELECT dorm_id, yr, CAST(COUNT(*) AS DOUBLE) AS n FROM y GROUP BY 1, 2),
 f AS (SELECT dorm_id, COUNT(*) AS k, SUM(yr) AS sx, SUM(n) AS sy, SUM(yr * n) AS sxy, SUM(yr * yr) AS sxx,
              max(CASE WHEN yr = 2023 THEN n END) AS last_n FROM c GROUP BY dorm_id),
 t AS (SELECT *, CASE WHEN k * sxx - sx * sx <> 0 THEN (k * sxy - sx * sy) / (k * sxx - sx * sx) ELSE 0 END AS slope FROM f),

@@ -367,7 +367,7 @@ def test_demand_forecast_backtest(spark, data_dir):
         actual = (
             requests_once(t, ("application",))
             .where(F.col("dorm_id").isNotNull())
-            .withColumn("y", models.academic_year(F.col("event_date")))
+            .withColumn("y", F.year(F.add_months("event_date", -9)))
             .where(F.col("y") == year)
             .groupBy("dorm_id")
             .agg(F.count(F.lit(1)).alias("actual"))
@@ -379,3 +379,13 @@ def test_demand_forecast_backtest(spark, data_dir):
         ).first()
         assert errors.forecast <= errors.trend
         assert errors.forecast < 0.15 * errors.mean
+
+
+def test_demand_forecast_ignores_later_applications(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    clock = dt.datetime(2023, 3, 15, 12)
+    past = t.raw("requests").where(F.col("event_date") <= F.lit(clock.date()))
+    assert past.count() < t.raw("requests").count()
+    want = set(models.application_demand_forecast(t, clock).collect())
+    t.raw = lambda name, raw=t.raw: past if name == "requests" else raw(name)
+    assert want and set(models.application_demand_forecast(t, clock).collect()) == want
