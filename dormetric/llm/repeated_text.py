@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dormetric.session import materialize
+from dormetric.session import materialize, passing_tables
 
 LENGTH = 200  # bytes
 LEVELS = (50, 150)  # substring lengths by which windows are put in buckets
@@ -195,13 +195,15 @@ def _refined(runs: DataFrame) -> DataFrame:
     ``copied`` where the whole run's text occurs again, ``mixed`` where other
     texts share its bucket. One copy of a text speaks for all in the latter."""
     # Written aggregates let Spark split the rows of a frequent passage in the joins.
-    whole = F.xxhash64("whole")
-    several = (F.min(whole) < F.max(whole)) | (F.max("places") > 1)
-    buckets = materialize(runs.groupBy("smallest").agg(F.sum("places").alias("times"), several.alias("mixed")).where("times > 1").drop("times"))
-    runs = materialize(runs.join(buckets, "smallest").select("id", "start", "windows", "whole", "mixed", F.xxhash64("id", "start").alias("key")))
-    texts = materialize(runs.groupBy("whole").agg((F.count(F.lit(1)) > 1).alias("copied"), F.min("key").alias("speaker")))
-    runs = runs.join(texts, "whole").select("id", "start", "windows", "copied", (F.col("mixed") & (F.col("key") == F.col("speaker"))).alias("mixed"))
-    return materialize(runs.where("copied or mixed"))
+    with passing_tables(runs.sparkSession) as passing:
+        runs = passing(runs)
+        whole = F.xxhash64("whole")
+        several = (F.min(whole) < F.max(whole)) | (F.max("places") > 1)
+        buckets = passing(runs.groupBy("smallest").agg(F.sum("places").alias("times"), several.alias("mixed")).where("times > 1").drop("times"))
+        runs = passing(runs.join(buckets, "smallest").select("id", "start", "windows", "whole", "mixed", F.xxhash64("id", "start").alias("key")))
+        texts = passing(runs.groupBy("whole").agg((F.count(F.lit(1)) > 1).alias("copied"), F.min("key").alias("speaker")))
+        runs = runs.join(texts, "whole").select("id", "start", "windows", "copied", (F.col("mixed") & (F.col("key") == F.col("speaker"))).alias("mixed"))
+        return materialize(runs.where("copied or mixed"))
 
 
 def _by_text(runs: DataFrame) -> DataFrame:
@@ -222,12 +224,13 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     opened = texts.where(F.octet_length("text") >= LENGTH).withColumn("runs", every)
     repeated = []
     for length in LEVELS:
-        runs = _refined(materialize(opened.select("id", F.inline(F.arrow_udf(_runs(length), _RUNS)(F.col("text"), F.col("runs"))))))
+        runs = _refined(opened.select("id", F.inline(F.arrow_udf(_runs(length), _RUNS)(F.col("text"), F.col("runs")))))
         repeated.append(runs.where("copied").select("id", "start", "windows"))
         opened = texts.join(_by_text(runs.where("mixed")), "id")
-    windows = materialize(opened.select("id", F.inline(F.arrow_udf(_windows, _WINDOWS)(F.col("text"), F.col("runs")))))
-    again = materialize(windows.groupBy("whole").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("whole"))
-    found = windows.join(again, "whole", "left_semi").select("id", "start", F.lit(1).alias("windows"))
+    with passing_tables(docs.sparkSession) as passing:
+        windows = passing(opened.select("id", F.inline(F.arrow_udf(_windows, _WINDOWS)(F.col("text"), F.col("runs")))))
+        again = passing(windows.groupBy("whole").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("whole"))
+        found = materialize(windows.join(again, "whole", "left_semi").select("id", "start", F.lit(1).alias("windows")))
     for runs in repeated:
         found = found.unionByName(runs)
     return texts.join(_by_text(found), "id", "left").select("id", F.arrow_udf(_without, _CLEANED)(F.col("text"), F.col("runs")).alias("r")).select("id", "r.*")

@@ -5,6 +5,7 @@ whose names clash with ones the operators use, null texts and repeated texts."""
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dormetric.llm import bpe, exact_dedup, main_text, mixing, near_dedup, quality, repeated_text, toxicity, vector_search, warc
-from dormetric.session import new_work_dir
+from dormetric.session import checkpoint_root, new_work_dir
 
 SCHEMA = "doc_id bigint, text string, source string, id bigint, size string, hash string, key int, n int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -310,3 +311,13 @@ def test_empty_tables(spark):
         vector_search.top_inner_products(docs.select("id", F.array("id").alias("v")), F.lit(True)),
     ):
         assert result.isEmpty()
+
+
+def test_repeated_text_removes_the_tables_that_only_its_own_steps_read(spark):
+    folder = f"{checkpoint_root(spark)}/dormetric"
+    tables = lambda: {os.path.dirname(p) for p in glob.glob(f"{folder}/**/_SUCCESS", recursive=True)}
+    passage = "".join(chr(97 + i * i % 26) + str(i) for i in range(120))
+    docs = spark.createDataFrame([(1, "a" + passage), (2, "b" + passage)], "doc_id long, text string")
+    before = tables()
+    assert [bytes(r.kept) for r in repeated_text.remove_repeated_text(docs).orderBy("id").collect()] == [b"a", b"b"]
+    assert len(tables() - before) <= 3  # what both levels and the single windows found
