@@ -155,5 +155,6 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     asked = materialize(asked).withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     others = blocks.select(F.col("cell").alias("other"), "block", F.pmod(F.xxhash64("cell", "part"), F.lit(slots)).cast("int").alias("slot"))
-    far = asked.join(others, "slot").where("cell <> other").select(F.inline(search(F.col("pack"), F.col("marks"), F.col("block"))))
+    # A pack stands in every slot, so together they are too large to broadcast, small as their file is.
+    far = asked.hint("merge").join(others, "slot").where("cell <> other").select(F.inline(search(F.col("pack"), F.col("marks"), F.col("block"))))
     return _best(near.drop("rank").unionByName(far), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -321,3 +321,10 @@ def test_repeated_text_removes_the_tables_that_only_its_own_steps_read(spark):
     before = tables()
     assert [bytes(r.kept) for r in repeated_text.remove_repeated_text(docs).orderBy("id").collect()] == [b"a", b"b"]
     assert len(tables() - before) <= 3  # what both levels and the single windows found
+
+
+def test_query_vectors_are_not_broadcast_once_for_every_slot(spark):
+    vectors = spark.range(40).select("id", F.array(F.col("id"), F.lit(1).cast("long")).alias("v"))
+    found = vector_search.top_inner_products(vectors, F.col("id") % 5 == 0, k=2)
+    assert "SortMergeJoin [slot" in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.vec_id for r in found.where("query_id = 5").orderBy("rank").collect()] == [39, 38]
