@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -185,3 +186,13 @@ def test_running_totals_carry_over_blocks(spark):
         n, total = sums.get(g, (0, 0))
         sums[g] = want[g, i] = (n + 1, total + v)
     assert got == want
+
+
+def test_overlap_pairs_meet_only_in_the_month_their_overlap_begins(spark):
+    year = (dt.date(2023, 1, 1), dt.date(2024, 1, 1))
+    df = spark.createDataFrame([(i, 1, *year) for i in range(20)], "id long, room long, date_from date, date_to date")
+    pairs = overlap_pairs(df, ["room"], "id")
+    assert pairs.count() == 20 * 19
+    # Every stay stands in twelve months on one side of the join and in one on the other.
+    joined = re.search(r"Join Inner, .*?\n(.*)", pairs._jdf.queryExecution().optimizedPlan().toString(), re.S).group(1)
+    assert joined.count("Generate explode(sequence(") == 1
