@@ -260,3 +260,15 @@ def test_lookups_take_id_lists_or_dataframes(spark):
     by_list = rows(lookups.student_points(t, [1, 3, 99]))
     by_frame = rows(lookups.student_points(t, spark.createDataFrame([(1,), (3,), (99,)], "id long")))
     assert by_list == by_frame == [(1, 20), (3, 0)]
+
+
+def test_references_are_checked_without_holding_all_parents_in_a_task(spark):
+    frames = {name: spark.createDataFrame([], SCHEMAS[name]) for name in SCHEMAS}
+    invoice = "invoice_no string, issue_date date, is_paid boolean, amount decimal(10,2), phone string"
+    held = [(f"FV/{i}", None, None, None, "600000001" if i % 2 else "600000002") for i in range(40)] + [("FV/none", None, None, None, None)]
+    frames["invoices"] = spark.createDataFrame(held, invoice)
+    frames["residents"] = spark.createDataFrame([("600000001", "Anna", "Nowak")], "phone string, first_name string, last_name string")
+    found = quality.foreign_key_violations(Tables.from_frames(spark, frames), ["invoices"])
+    assert rows(found) == sorted(("invoices", "fk:phone->residents", f"FV/{i}") for i in range(0, 40, 2))
+    # The table of parents is not sent to every task that reads the child rows.
+    assert "LeftAnti" not in found._jdf.queryExecution().executedPlan().toString()
