@@ -53,21 +53,22 @@ def coerce_batch(batch: DataFrame, table: str) -> DataFrame:
     return batch.select(*cols, flags.alias("_conversion"))
 
 
-def _batch_violations(t: Tables, store: TableStore, table: str, batch: DataFrame) -> DataFrame:
-    """Distinct ``rule, row_key`` violations of one batch: the table's checks,
-    conversion failures, and keys clashing with rows already stored."""
-    rules = RULES[table]
-    found = violations(t.with_frame(table, batch.drop("_conversion")), ALL_KINDS, [table]).select("rule", "row_key")
-    conv = batch.select(F.explode("_conversion").alias("rule"), key_text(*rules.key).alias("row_key"))
-    parts = [found, conv]
-    if store.exists(table):
-        stored = store.read(table)
-        for key in rules.unique:
-            clash = batch.select(*key).distinct().join(stored.select(*key).distinct(), list(key), "left_semi")
-            parts.append(clash.select(F.lit("unique:" + ",".join(key)).alias("rule"), key_text(*key).alias("row_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def _batch_violations(t: Tables, store: TableStore, batches: dict[str, DataFrame]) -> DataFrame:
+    """Distinct ``table_name, rule, row_key`` violations of the batches: the tables'
+    checks, conversion failures, and keys clashing with rows already stored."""
+    for table, batch in batches.items():  # references are checked against converted parents
+        t = t.with_frame(table, batch.drop("_conversion"))
+    out = violations(t, ALL_KINDS, batches)
+    for table, batch in batches.items():
+        rules = RULES[table]
+        parts = [batch.select(F.explode("_conversion").alias("rule"), key_text(*rules.key).alias("row_key"))]
+        if store.exists(table):
+            stored = store.read(table)
+            for key in rules.unique:
+                clash = batch.select(*key).distinct().join(stored.select(*key).distinct(), list(key), "left_semi")
+                parts.append(clash.select(F.lit("unique:" + ",".join(key)).alias("rule"), key_text(*key).alias("row_key")))
+        for part in parts:
+            out = out.unionByName(part.withColumn("table_name", F.lit(table)))
     return out.distinct()
 
 
@@ -78,7 +79,7 @@ def admit_batch(t: Tables, store: TableStore, table: str, batch: DataFrame) -> D
     is checkpointed first, so the rows checked are the rows written.
     """
     coerced = coerce_batch(batch, table).transform(materialize)
-    found = _batch_violations(t, store, table, coerced).transform(materialize)
+    found = _batch_violations(t, store, {table: coerced}).select("rule", "row_key").transform(materialize)
     if found.isEmpty():
         store.append(table, coerced.drop("_conversion"))
     return found
@@ -102,15 +103,11 @@ def load_validated_tables(t: Tables, store: TableStore) -> DataFrame:
     if store.exists(LOAD_LEDGER):
         loaded = {r["table_name"] for r in store.read(LOAD_LEDGER).collect()}
     batches = {table: coerce_batch(t.as_stored(table), table) for table in LOAD_ORDER}
-    for table, batch in batches.items():  # references are checked against converted parents
-        t = t.with_frame(table, batch.drop("_conversion"))
     counts = None
-    found = None
     for table, batch in batches.items():
         c = batch.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), "n")
-        v = _batch_violations(t, store, table, batch).select(F.lit(table).alias("table_name"), "rule", "row_key")
         counts = c if counts is None else counts.unionByName(c)
-        found = v if found is None else found.unionByName(v)
+    found = _batch_violations(t, store, batches)
     rows_read = {r["table_name"]: r["n"] for r in counts.collect()}
     bad = {r["table_name"]: r["n"] for r in found.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     results = []
