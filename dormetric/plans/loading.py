@@ -10,14 +10,13 @@ reach the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormetric.functions.text import key_text
 from dormetric.plans.quality import ALL_KINDS, all_violations, checks_sql, key_sql, violations
 from dormetric.sources.schemas import LOAD_ORDER, RULES, SCHEMAS
-from dormetric.session import ensure_checkpoint_dir, materialize
+from dormetric.session import materialize
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
 
@@ -127,42 +126,41 @@ def quarantine_invalid_rows(t: Tables, store: TableStore) -> DataFrame:
     """Write valid rows to the stored tables and invalid rows, with the rules
     they break, to a ``quarantine`` table. Returns per-table counts.
 
-    The violations of all tables are found in one job and materialized; each
-    table is split by one join against its violating keys. The split rows are
-    kept (memory, else disk) while they are written and counted.
+    The violations of all tables are found first and materialized. The rows
+    they name are set aside in one job; each table's other rows then go
+    straight to the store, and are counted there.
     """
-    ensure_checkpoint_dir(t.spark)
     broken = (
         all_violations(t)
         .groupBy("table_name", "row_key")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
         .transform(materialize)
     )
-    summary = []
+    valid, invalid = {}, None
     for table in LOAD_ORDER:
-        rules = RULES[table]
-        raw = t.raw(table)
-        rows = raw.distinct().withColumn("_row_key", key_text(*rules.key))
+        rules, raw = RULES[table], t.raw(table)
+        rows = raw.withColumn("_row_key", key_text(*rules.key))
         mine = broken.where(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "rules")
-        tagged = rows.join(mine, "_row_key", "left").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = tagged.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count(F.when(F.col("rules").isNull(), 1)).alias("rows_accepted"),
-                F.count("rules").alias("rows_quarantined"),
-            ).first()
-            summary.append((table, counts["rows_read"], counts["rows_accepted"], counts["rows_quarantined"]))
-            store.write(table, tagged.where(F.col("rules").isNull()).drop("_row_key", "rules"))
-            if counts["rows_quarantined"]:
-                payload = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
-                store.append(
-                    "quarantine",
-                    tagged.where(F.col("rules").isNotNull()).select(
-                        F.lit(table).alias("table_name"), F.col("_row_key").alias("row_key"), "rules", payload.alias("row")
-                    ),
-                )
-        finally:
-            tagged.unpersist()
+        rest = rows.join(mine.select("_row_key"), "_row_key", "left_anti").drop("_row_key")
+        # Copies of a row hold its key twice, so where the key is unique none of them is left.
+        valid[table] = rest if rules.key in rules.unique else rest.distinct()
+        payload = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
+        found = rows.join(mine, "_row_key").distinct().select(
+            F.lit(table).alias("table_name"), F.col("_row_key").alias("row_key"), "rules", payload.alias("row")
+        )
+        invalid = found if invalid is None else invalid.unionByName(found)
+    invalid = materialize(invalid)
+    counts = invalid.select("table_name", F.lit(False).alias("accepted"))
+    for table, rows in valid.items():
+        store.write(table, rows)
+        counts = counts.unionByName(store.read(table).select(F.lit(table).alias("table_name"), F.lit(True).alias("accepted")))
+    n = {(r["table_name"], r["accepted"]): r["count"] for r in counts.groupBy("table_name", "accepted").count().collect()}
+    if any(not accepted for _, accepted in n):
+        store.append("quarantine", invalid)
+    summary = []
+    for table in LOAD_ORDER:
+        accepted, quarantined = n.get((table, True), 0), n.get((table, False), 0)
+        summary.append((table, accepted + quarantined, accepted, quarantined))
     return t.spark.createDataFrame(summary, QUARANTINE_SCHEMA)
 
 

@@ -7,6 +7,7 @@ Rows built inside these tests (names, phones, requests) are made up for them."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 from decimal import Decimal
@@ -14,9 +15,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from dormetric.plans import cascade, loading, models, sketches, workflows
+from dormetric.plans import cascade, loading, models, quality, sketches, workflows
 from dormetric.plans.receivables import overdue_debt_by_phone
 from dormetric.plans.reports import ranking_scores
+from dormetric.session import materialize
 from dormetric.sources.schemas import SCHEMAS
 from dormetric.sources.store import TableStore
 from dormetric.sources.tables import Tables
@@ -163,6 +165,31 @@ def test_load_rerun_writes_nothing_and_quarantine_adds_up(spark, small, store):
         assert r.rows_accepted + r.rows_quarantined == r.rows_read
 
 
+def test_quarantine_writes_down_only_what_is_wrong(spark, store, monkeypatch):
+    frames = {n: spark.createDataFrame([], s) for n, s in SCHEMAS.items()}
+    phones = [f"6000000{i:02}" for i in range(50)]
+    frames["residents"] = spark.createDataFrame([(p, "Anna", "Nowak") for p in phones], "phone string, first_name string, last_name string")
+    held = [(f"FV/{i}", D(2024, 1, 1), False, Decimal(5), p) for i, p in enumerate(phones)]
+    held += [held[0], held[0], ("FV/1", D(2024, 2, 1), True, Decimal(7), phones[1]), ("FV/x", D(2024, 1, 1), None, Decimal(-5), "700000000")]
+    held += [(None, D(2024, 1, 1), None, Decimal(1), phones[2])]
+    frames["invoices"] = spark.createDataFrame(held, "invoice_no string, issue_date date, is_paid boolean, amount decimal(10,2), phone string")
+    written = []
+    for module in (quality, loading):
+        monkeypatch.setattr(module, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    found = {r.table_name: r[1:] for r in loading.quarantine_invalid_rows(Tables.from_frames(spark, frames), store).collect()}
+    assert found["residents"] == (50, 50, 0) and found["invoices"] == (53, 48, 5)
+    assert sorted(r.invoice_no for r in store.read("invoices").collect()) == sorted(f"FV/{i}" for i in range(2, 50))
+    aside = sorted((r.row_key, r.rules, json.loads(r.row)["amount"]) for r in store.read("quarantine").collect())
+    assert aside == [
+        ("", ["not_null:invoice_no"], 1),
+        ("FV/0", ["unique:invoice_no"], 5),
+        ("FV/1", ["unique:invoice_no"], 5),
+        ("FV/1", ["unique:invoice_no"], 7),
+        ("FV/x", ["fk:phone->residents", "range:amount"], -5),
+    ]
+    assert sum(df.count() for df in written) < 20
+
+
 def test_stream_resumes_without_double_counting(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001", "requests.parquet")
     full = spark.read.schema(SCHEMAS["requests"]).parquet(src)
