@@ -2,9 +2,9 @@
 
 A greedy longest match proposes tokens for each new word. The proposal is what
 merging would give exactly when no merge crosses the border of two adjacent
-tokens, and all borders are tested at once with array operations. Only words
-that fail are merged pair by pair. Words repeat, so each task keeps the tokens
-of those it has met in a bounded table.
+tokens. Only words that fail are merged pair by pair. Every step works on many
+words at once with array operations. Words repeat, so each task keeps the
+tokens of those it has met in a bounded table.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ BROKEN_RUN = f"{WHITE} (?:{WHITE}|$)"
 KNOWN_PIECES = 120_000
 CHUNK_BYTES = 2_000_000
 NEVER = np.int64(1) << 40
+LONG_WORD = 200  # bytes; longer words are merged one by one
 
 
 def _byte_letters() -> dict[str, int]:
@@ -41,6 +42,41 @@ def _byte_letters() -> dict[str, int]:
     return letters
 
 
+class Lookup:
+    """Finds whole numbers by a key, for many keys at once (missing: -1)."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._bits = max(4, (4 * len(keys)).bit_length())
+        self._keys = np.full(1 << self._bits, -1, dtype=np.int64)
+        self._values = np.full(1 << self._bits, -1, dtype=np.int32)
+        place = self._place(keys)
+        while len(keys):
+            free = self._keys[place] < 0
+            self._keys[place[free]] = keys[free]
+            settled = self._keys[place] == keys
+            self._values[place[settled]] = values[settled]
+            keys, values, place = keys[~settled], values[~settled], self._next(place[~settled])
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._bits)).astype(np.int64)
+
+    def _next(self, place: np.ndarray) -> np.ndarray:
+        return (place + 1) & (len(self._keys) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        place = self._place(keys)
+        held = self._keys[place]
+        found = np.where(held == keys, self._values[place], -1)
+        left = np.flatnonzero((held != keys) & (held >= 0))
+        while len(left):
+            place[left] = self._next(place[left])
+            held = self._keys[place[left]]
+            hit = held == keys[left]
+            found[left[hit]] = self._values[place[left[hit]]]
+            left = left[~hit & (held >= 0)]
+        return found
+
+
 class Vocabulary:
     """Tokens, merges and added tokens of a tokenizer file.
 
@@ -72,11 +108,8 @@ class Vocabulary:
         whole[256:] = self._no_merge_crosses(self.left[256:], self.right[256:], np.arange(256, len(tokens)))
         for i in range(256, len(tokens)):
             whole[i] &= whole[self.left[i]] and whole[self.right[i]]
-        self.proposed = {t: i for i, t in enumerate(tokens) if whole[i]}
-        self._longest: dict[bytes, int] = {}  # of the tokens that begin with these three bytes
-        for t in self.proposed:
-            self._longest[t[:3]] = max(len(t), self._longest.get(t[:3], 0))
-        self._id_bytes = [i.tobytes() for i in self.ids]
+        self._grow_tree({t: i for i, t in enumerate(tokens) if whole[i]})
+        self._merge_of = Lookup(codes, np.arange(256, len(tokens)))
         self.added = added_tokens(spec)
         self._added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
         self._forget()
@@ -105,34 +138,78 @@ class Vocabulary:
             x, y = np.where(undo_left, self.right[x], x), np.where(undo_left, y, self.left[y])
         return fine
 
-    def _greedy(self, word: bytes) -> list[int]:
-        out, at, end, known, longest = [], 0, len(word), self.proposed, self._longest
-        while at < end:
-            stop = min(end, at + longest.get(word[at : at + 3], 3))
-            while (token := known.get(word[at:stop])) is None:
-                stop -= 1
-            out.append(token)
-            at = stop
-        return out
-
-    def merge(self, word: bytes) -> list[int]:
-        """Exact merging, lowest rank first, leftmost first among equals."""
-        if len(word) > 100:
-            return self._merge_long(word)
-        merged, token, never = self.merges.get, list(word), len(self.left)
-        ranks = [merged(pair, never) for pair in zip(token, token[1:])]
-        while ranks and (m := min(ranks)) < never:
-            i = ranks.index(m)
-            token[i : i + 2] = [m]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = merged((token[i - 1], m), never)
-            if i < len(ranks):
-                ranks[i] = merged((m, token[i + 1]), never)
-        return token
+    def _grow_tree(self, proposed: dict[bytes, int]) -> None:
+        """The tokens to propose as a tree of bytes: its nodes are their beginnings."""
+        nodes, keys = {b"": 0}, []
+        for token in proposed:
+            for n in range(1, len(token) + 1):
+                if token[:n] not in nodes:
+                    nodes[token[:n]] = len(nodes)
+                    keys.append(nodes[token[: n - 1]] << 8 | token[n - 1])
+        self._child = Lookup(np.array(keys, dtype=np.int64), np.arange(1, len(nodes)))
+        self._token_at = np.array([proposed.get(t, -1) for t in nodes], dtype=np.int32)
+
+    def _propose(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``owner, token`` of each word's greedy longest matches, in order. All
+        words go down the tree together, a byte a step."""
+        owners, tokens = [], []
+        word = np.flatnonzero(starts < ends)
+        at, end = starts[word], ends[word]
+        node, best, after = np.zeros(len(word), dtype=np.int64), np.zeros(len(word), dtype=np.int32), at.copy()
+        while len(word):
+            child = np.where(at < end, self._child.find(node << 8 | text[np.minimum(at, end - 1)]), -1)
+            stuck = child < 0
+            owners.append(word[stuck])
+            tokens.append(best[stuck])
+            token = self._token_at[child]
+            longer = ~stuck & (token >= 0)
+            best, after = np.where(longer, token, best), np.where(longer, at + 1, after)
+            at, node = np.where(stuck, after, at + 1), np.where(stuck, 0, child)
+            go = ~stuck | (after < end)
+            if not go.all():
+                word, at, end, node, best, after = (x[go] for x in (word, at, end, node, best, after))
+        return _in_order(owners, tokens)
+
+    def _merge_all(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``owner, token`` after exact merging of each word, lowest rank first,
+        leftmost first among equals. Words of similar length stand in one table,
+        a word a row, and each step does one merge in every row."""
+        owners, tokens, never, many = [], [], np.int32(len(self.left)), len(self.left)
+        lengths = ends - starts
+
+        def merged(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            rank = self._merge_of.find(np.where(y >= 0, x.astype(np.int64) * many + y, 0))
+            return np.where((rank >= 0) & (y >= 0), rank, never)
+
+        sizes = np.ceil(lengths / 4).astype(np.int64) * 4
+        for size in np.unique(sizes).tolist():
+            word = np.flatnonzero(sizes == size)
+            column = np.arange(size + 1)
+            inside = column < lengths[word][:, None]
+            token = np.where(inside, text[np.where(inside, starts[word][:, None] + column, 0)].astype(np.int32), np.int32(-1))
+            rank = np.full(token.shape, never, dtype=np.int32)
+            rank[:, :-1] = merged(token[:, :-1].ravel(), token[:, 1:].ravel()).reshape(len(word), size)
+            while len(word):
+                i = rank.argmin(axis=1)
+                lowest = rank[np.arange(len(word)), i]
+                done = lowest == never
+                if done.any():
+                    left = token[done]
+                    owners.append(np.repeat(word[done], (left >= 0).sum(axis=1)))
+                    tokens.append(left[left >= 0])
+                    word, token, rank, i, lowest = (x[~done] for x in (word, token, rank, i, lowest))
+                row, behind = np.arange(len(word)), column[:-1] > i[:, None]
+                token[:, :-1] = np.where(behind, token[:, 1:], token[:, :-1])
+                rank[:, :-1] = np.where(behind, rank[:, 1:], rank[:, :-1])
+                token[:, -1], rank[:, -1] = -1, never
+                token[row, i] = lowest
+                rank[row, i] = merged(lowest, token[row, i + 1])
+                row, i, lowest = row[i > 0], i[i > 0], lowest[i > 0]
+                rank[row, i - 1] = merged(token[row, i - 1], lowest)
+        return _in_order(owners, tokens)
 
     def _merge_long(self, word: bytes) -> list[int]:
-        """The same with a heap of candidate merges, n log n for a word of n bytes."""
+        """The same for one word with a heap of candidate merges, n log n for n bytes."""
         token, n = list(word), len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(m, i, *pair) for i, pair in enumerate(zip(token, token[1:])) if (m := self.merges.get(pair)) is not None]
@@ -155,29 +232,36 @@ class Vocabulary:
         """The ids of each word's tokens, as little-endian 32-bit integers."""
         if not words:
             return []
-        proposed = [self._greedy(w) for w in words]
-        sizes = np.fromiter(map(len, proposed), dtype=np.int64, count=len(words))
-        flat = np.fromiter(chain.from_iterable(proposed), dtype=np.int64, count=int(sizes.sum()))
-        owner = np.repeat(np.arange(len(words)), sizes)
+        ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        starts = np.concatenate([[0], ends[:-1]])
+        long = np.flatnonzero(ends - starts > LONG_WORD)
+        text = np.frombuffer(b"".join(words), dtype=np.uint8)
+        owner, token = self._propose(text, starts, np.where(ends - starts > LONG_WORD, starts, ends))
         inside = owner[1:] == owner[:-1]
-        pairs, which = np.unique(flat[:-1][inside] * len(self.left) + flat[1:][inside], return_inverse=True)
+        pairs, which = np.unique(token[:-1][inside].astype(np.int64) * len(self.left) + token[1:][inside], return_inverse=True)
         fine = self._no_merge_crosses(pairs // len(self.left), pairs % len(self.left))
-        failed = np.unique(owner[1:][inside][~fine[which]])
-        ids, ends = self.ids[flat].tobytes(), (4 * np.cumsum(sizes)).tolist()
-        out = [ids[a:b] for a, b in zip([0, *ends], ends)]
-        for i in failed.tolist():
-            out[i] = b"".join(map(self._id_bytes.__getitem__, self.merge(words[i])))
+        failed = np.zeros(len(words), dtype=bool)
+        failed[owner[1:][inside][~fine[which]]] = True
+        again = np.flatnonzero(failed)
+        merged_owner, merged = self._merge_all(text, starts[again], ends[again])
+        kept = ~failed[owner]
+        owner, token = _in_order([owner[kept], again[merged_owner]], [token[kept], merged])
+        ids, stops = self.ids[token].tobytes(), (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        out = [ids[a:b] for a, b in zip([0, *stops], stops)]
+        for i in long.tolist():
+            out[i] = self.ids[self._merge_long(words[i])].tobytes()
         return out
 
     def _learn(self, pieces: set[str], table: int) -> None:
         """Enter the ids of each piece into the table of known pieces. Pieces
         of the second table stand after a space, which belongs to them."""
         lead, known, words = (" " if table else ""), self._known[table], self._words
-        split = [(lead + p,) if p.isalpha() else SPLIT.findall(lead + p) for p in pieces]
-        new = list(set(chain.from_iterable(split)) - words.keys())
+        plain, other = [p for p in pieces if p.isalpha()], [p for p in pieces if not p.isalpha()]
+        spaced, split = [lead + p for p in plain], [SPLIT.findall(lead + p) for p in other]
+        new = list({*spaced, *chain.from_iterable(split)} - words.keys())
         words.update(zip(new, self.encode_words([w.encode() for w in new])))
-        for piece, s in zip(pieces, split):
-            known[piece] = words[s[0]] if len(s) == 1 else b"".join(map(words.__getitem__, s))
+        known.update(zip(plain, map(words.__getitem__, spaced)))
+        known.update(zip(other, [b"".join(map(words.__getitem__, s)) for s in split]))
 
     def _forget(self) -> None:
         self._known, self._words = ({}, {}), {}
@@ -233,6 +317,15 @@ class Vocabulary:
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
 
+def _in_order(owners: list[np.ndarray], tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens found in several steps, put together word by word."""
+    if not owners:
+        return np.array([], dtype=np.int64), np.array([], dtype=np.int32)
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return owner[order], np.concatenate(tokens)[order]
+
+
 def added_tokens(spec: dict) -> dict[str, int]:
     return {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
 

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -160,6 +161,26 @@ def test_bpe_matches_the_tokenizers_library(spark, texts):
         assert r.again == (many[r.doc_id] or "")
 
 
+def test_bpe_encodes_many_new_words_at_once():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    known, vocabulary = Tokenizer.from_file(path), bpe.Vocabulary(bpe.read_definition(path))
+    rnd = random.Random(8)
+    # Made-up words; the last ones are longer than those that are merged together.
+    words = list({"".join(rnd.choice(["th", "er", "on", "a", "ß", "漢", "qu"]) for _ in range(rnd.choice([5, 6, 7, 8]))) for _ in range(12_000)})
+    calls = []
+    sys.setprofile(lambda frame, event, _: calls.append(event) if event == "call" else None)
+    try:
+        got = vocabulary.encode_words([w.encode() for w in words])
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < len(got)  # no step of its own for each word
+    words += [w * 30 for w in words[:50]]
+    got = vocabulary.encode_words([w.encode() for w in words])
+    assert [list(memoryview(ids).cast("i")) for ids in got] == [e.ids for e in known.encode_batch(words, add_special_tokens=False)]
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "same page " * 20 + "WARC/1.1\r\n\r\n</p>"
     pages = {1: "<p>a</p>", 2: long, 3: None, 4: long, 5: "<p>a</p>", 6: "é" * 90, 7: long}
