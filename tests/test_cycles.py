@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 from conftest import rows
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dormetric import jobs
 from dormetric.functions.clock import clock, utc_instant
-from dormetric.plans import cycles, lookups, publishing, rebuilding, workflows
+from dormetric.plans import cycles, lookups, publishing, rebuilding, reports, workflows
 from dormetric.session import STORE_SETTING, new_work_dir
 from dormetric.sources.schemas import FULL_LOAD_ORDER, SCHEMAS
 from dormetric.sources.store import TableStore
@@ -163,6 +164,48 @@ def test_the_book_keeps_every_clock_once(spark, small, store):
             assert rows(past.where(F.col("as_of") == clock(as_of)).drop("as_of")) == rows(report(small, as_of))
 
 
+def test_the_book_reads_invoices_once(spark, small, store):
+    asked = {"distinct": 0, "raw": 0}
+
+    class Counted(Tables):
+        def __getitem__(self, name):
+            asked["distinct"] += name == "invoices"
+            return super().__getitem__(name)
+
+        def raw(self, name):
+            asked["raw"] += name == "invoices"
+            return super().raw(name)
+
+    publishing.report_book(Counted(spark, small.root), store)
+    assert asked == {"distinct": 1, "raw": 1}
+
+
+def test_reports_are_the_same_over_accounts_made_before(spark, small):
+    D = dt.date
+    noon, midnight = dt.datetime(2024, 3, 15, 12), dt.datetime(2024, 3, 15)
+    phones = [r.phone for r in small.raw("students").select("phone").distinct().orderBy("phone").limit(6).collect()]
+    # Made-up invoices: copies, unknown amounts, phones, dates and payment states, and one issued at the cutoff.
+    odd = spark.createDataFrame(
+        [
+            ("FV/1", D(2024, 2, 15), False, Decimal("10.50"), phones[0]),
+            ("FV/1", D(2024, 2, 15), False, Decimal("10.50"), phones[0]),
+            ("FV/2", D(2023, 2, 1), False, None, phones[1]),
+            ("FV/3", D(2023, 2, 1), None, Decimal(7), phones[2]),
+            ("FV/4", None, False, Decimal(8), phones[3]),
+            ("FV/5", D(2023, 2, 1), False, Decimal(9), None),
+            ("FV/6", D(2023, 2, 1), False, Decimal(-9), phones[4]),
+            ("FV/7", D(2023, 2, 1), True, Decimal(5), phones[5]),
+        ],
+        SCHEMAS["invoices"],
+    )
+    for invoices, as_of in ((odd, noon), (odd, midnight), (odd.limit(0), noon)):
+        t = small.with_frame("invoices", invoices)
+        accounts = reports.invoice_accounts(t, as_of)
+        for name in publishing.BOOK.keys() - publishing.WITHOUT_INVOICES:
+            report = publishing.BOOK[name]
+            assert rows(report(t, as_of, accounts=accounts)) == rows(report(t, as_of)), name
+
+
 def test_roommates_of_given_people_are_those_of_everyone(spark, small):
     pairs = lookups.roommates(small)
     phones = [r.phone for r in pairs.select("phone").distinct().orderBy("phone").limit(5).collect()]
