arrears_trend_monthly: find changes where invoices meet payments

Symptom: arrears_trend_monthly shuffled whole invoice rows four times: to find copies, to meet payments, to group by month and to order the months of each invoice.
Evidence: On ten times the tables of sf0.1 (4 million invoices) it wrote 723 MB and read 848 MB of shuffle data and took 715 CPU seconds per GB of input.
Fix: Each month of payments now carries what was paid before and after it, so one join tells when an invoice opens or closes. Only number, month and amount of an invoice go into that join; no invoice is grouped or sorted afterwards.
Effect: at 1 GB of input CPU 1169 -> 600 s, shuffle 7.73 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 612 -> 503 MB; at 6 GB of input CPU 5977 -> 2548 s, shuffle 47.53 -> 16.70 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1197 -> 589 s, shuffle 7.54 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 612 -> 503 MB.

@@ -81,39 +81,48 @@ def arrears_trend_monthly(t: Tables) -> DataFrame:
     which that changes become +1/-1 events; a running sum over the month-end
     calendar gives the trend. No invoice is ever paired with every month.
     """
-    inv = t["invoices"].where(F.col("amount") > 0).withColumn(
-        "invoice_key", normalize_invoice_no(F.col("invoice_no"))
+    inv = t["invoices"].where(F.col("amount") > 0).select(
+        normalize_invoice_no(F.col("invoice_no")).alias("invoice_key"),
+        F.last_day("issue_date").alias("issued"),
+        "amount",
     )
     pays = (
         payments(t)
         .where(F.col("invoice_key").isNotNull() & F.col("event_date").isNotNull())
-        .groupBy("invoice_key", F.last_day("event_date").alias("paid_month"))
+        .groupBy(F.col("invoice_key").alias("paid_key"), F.last_day("event_date").alias("paid_month"))
         .agg(F.sum("amount").alias("paid"))
     )
-    w = Window.partitionBy("invoice_key").orderBy("paid_month").rowsBetween(Window.unboundedPreceding, 0)
-    steps = pays.withColumn("paid_to_date", F.sum("paid").over(w))
-    inv_id = ["invoice_no", "issue_date", "is_paid", "amount", "phone"]
-    # Payments dated before the issue month count from that month on.
-    issued = F.last_day("issue_date")
-    month = F.greatest(F.coalesce("paid_month", issued), issued).alias("month_end")
-    states = (
-        inv.join(steps, "invoice_key", "left")
-        .groupBy(*inv_id, month)
-        .agg(F.max_by(F.coalesce("paid_to_date", F.lit(0)), F.coalesce("paid_month", issued)).alias("paid_to_date"))
-        .withColumn("open", (F.col("paid_to_date") < F.col("amount")).cast("int"))
-        .select(*inv_id, "month_end", "open")
-        .unionByName(inv.select(*inv_id, F.lit(None).cast("date").alias("month_end"), F.lit(1).alias("open")))
+    # What was paid for a number before and after each month with payments, and when that changes next.
+    w = Window.partitionBy("paid_key").orderBy("paid_month")
+    paid = lambda until: F.coalesce(F.sum("paid").over(w.rowsBetween(Window.unboundedPreceding, until)), F.lit(0))
+    steps = pays.select(
+        "paid_key",
+        "paid_month",
+        paid(-1).alias("paid_before"),
+        paid(0).alias("paid_to_date"),
+        F.lag("paid_month").over(w).isNull().alias("is_first"),
+        F.lead("paid_month").over(w).alias("next_month"),
     )
-    # Before its first payment an invoice is open from its issue month.
-    by_invoice = Window.partitionBy(*inv_id).orderBy(F.col("month_end").asc_nulls_first())
-    first_paid = F.min("month_end").over(Window.partitionBy(*inv_id))
+    # An invoice meets the payments in force at the end of its issue month and
+    # all later ones. Without an issue date it counts from its first payment.
+    in_force = F.coalesce(F.col("next_month") > F.col("issued"), F.lit(True))
+    later = F.coalesce(F.col("paid_month") > F.col("issued"), F.col("paid_month").isNotNull())
+    is_open = lambda paid: (F.coalesce(paid, F.lit(0)) < F.col("amount")).cast("int")
+    now_open, was_open = is_open(F.col("paid_to_date")), is_open(F.col("paid_before"))
     changes = (
-        states.withColumn("first_paid", first_paid)
-        .where(F.col("month_end").isNotNull() | (F.col("first_paid") > issued))
-        .withColumn("month_end", F.coalesce("month_end", issued))
-        .withColumn("change", F.col("open") - F.coalesce(F.lag("open").over(by_invoice), F.lit(0)))
-        .where("change <> 0")
-        .select("month_end", F.col("change").alias("dn"), (F.col("change") * F.col("amount")).alias("da"))
+        inv.join(steps, (F.col("invoice_key") == F.col("paid_key")) & in_force, "left")
+        .select(
+            "amount",
+            F.stack(
+                F.lit(2),
+                F.coalesce("issued", "paid_month"),
+                F.when(later, F.col("is_first").cast("int")).otherwise(now_open),
+                F.col("paid_month"),
+                F.when(later, now_open - was_open).otherwise(0),
+            ).alias("month_end", "dn"),
+        )
+        .where(F.col("month_end").isNotNull() & (F.col("dn") != 0))
+        .select("month_end", "dn", (F.col("dn") * F.col("amount")).alias("da"))
     )
     span = t["invoices"].agg(
         F.min(F.when(F.year("issue_date") >= 2000, F.col("issue_date"))).alias("lo"),

@@ -65,6 +65,39 @@ def test_a_refund_reopens_an_invoice(spark):
     assert got == [(1, 0, 0), (2, 1, 100), (3, 1, 100), (4, 1, 7)]
 
 
+def test_the_trend_follows_every_invoice_of_a_number(spark):
+    request = {f.name: None for f in SCHEMAS["requests"].fields}
+    pay = lambda i, number, amount, day: tuple((request | {
+        "request_id": i, "kind": "payment", "received_at": dt.datetime(2024, 1, 1), "invoice_no": number, "amount": amount, "event_date": day
+    }).values())
+    # Made-up rows: copies, a number issued again, unknown dates and amounts, payments before the issue month.
+    invoices = [
+        ("A", D(2024, 1, 5), False, Decimal(100), "600000001"),
+        ("A", D(2024, 1, 5), False, Decimal(100), "600000001"),
+        ("A", D(2024, 1, 5), False, Decimal(100), "600000002"),
+        ("A", D(2024, 3, 5), None, Decimal(30), None),
+        ("B", None, False, Decimal(10), "600000001"),
+        ("C", None, False, Decimal(1000), "600000001"),
+        ("D", D(2024, 2, 5), False, None, "600000001"),
+        ("E", D(1999, 2, 5), False, Decimal(3), "600000001"),
+        (None, D(2024, 4, 5), False, Decimal(2), "600000001"),
+    ]
+    requests = [
+        pay(1, " a ", Decimal(40), D(2023, 12, 9)), pay(1, " a ", Decimal(40), D(2023, 12, 9)), pay(2, "A", Decimal(60), D(2024, 2, 9)),
+        pay(3, "A", Decimal(-1), D(2024, 4, 9)), pay(4, "b", Decimal(4), D(2024, 2, 9)), pay(5, "B", Decimal(6), D(2024, 3, 9)),
+        pay(6, "B", None, D(2024, 4, 9)), pay(7, None, Decimal(2), D(2024, 4, 9)), pay(8, "E", Decimal(3), None),
+    ]
+    t = Tables.from_frames(spark, {
+        "invoices": spark.createDataFrame(invoices, SCHEMAS["invoices"]), "requests": spark.createDataFrame(requests, SCHEMAS["requests"])
+    })
+    trend = receivables.arrears_trend_monthly(t)
+    # Invoices are dealt out twice, to find copies and to meet payments; payments three times; then months.
+    plan = trend._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 6, plan
+    got = [(r.month_end.month, r.outstanding_count, int(r.outstanding_amount)) for r in trend.collect()]
+    assert got == [(1, 3, 203), (2, 2, 13), (3, 1, 3), (4, 4, 205)]
+
+
 def test_load_fills_defaults_and_counts_values_that_do_not_convert(spark, data_dir, tmp_path):
     source = Tables(spark, os.path.join(data_dir, "sf0.001"))
     for name in loading.LOAD_ORDER:
