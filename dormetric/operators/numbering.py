account_statements: sum small accounts in one go

Symptom: account_statements shuffled its entries five times to number and sum them, because every account was treated as if it were too large for one task.
Evidence: On ten times the tables of sf0.1 (4.5 million entries, one account with a tenth of the invoices) it wrote 755 MB and read 908 MB of shuffle data and took 718 CPU seconds per GB of input.
Fix: running_totals counts the rows of each group first. Groups of up to 65,536 rows are numbered and summed in one window; only larger ones are still summed in blocks by many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1204 -> 860 s, shuffle 7.63 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 3.20 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 605 -> 470 MB; at 6 GB of input CPU 5553 -> 3836 s, shuffle 46.09 -> 21.04 GB, spill 0.10 -> 0.00 GB, read 13.55 -> 19.28 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 843 -> 638 MB; with hot keys, at 1 GB of input CPU 1114 -> 950 s, shuffle 7.36 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 3.45 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 606 -> 470 MB.

@@ -82,9 +82,38 @@ def running_totals(
     """Add ``position`` within each ``group`` following ``order`` and ``name``,
     the sum of ``value`` up to and including each row.
 
-    A group is summed in blocks of ``block`` rows, each starting from the sum
-    of the blocks before it, so the largest group is shared by many tasks.
+    A group of up to ``block`` rows is summed by one task. Only larger ones are
+    summed in blocks, so the largest group is shared by many tasks.
     """
+    df = materialize(df)
+    # At most one row for every ``block`` rows of ``df``.
+    large = materialize(
+        df.groupBy(*[F.col(g).alias(f"_l{i}") for i, g in enumerate(group)])
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > block)
+        .drop("_rows")
+    )
+    is_large = F.lit(True)
+    for i, g in enumerate(group):
+        is_large = is_large & F.col(g).eqNullSafe(F.col(f"_l{i}"))
+    # Range partitioning goes over its input twice, so these rows are picked out before.
+    in_blocks = _totals_in_blocks(
+        materialize(df.join(large, is_large, "left_semi")), value, order, group, name, position, block
+    )
+    whole = Window.partitionBy(*group).orderBy(*order)
+    return (
+        df.join(large, is_large, "left_anti")
+        .withColumn(position, F.row_number().over(whole).cast("long"))
+        .withColumn(name, F.sum(value).over(whole.rowsBetween(Window.unboundedPreceding, 0)))
+        .unionByName(in_blocks)
+    )
+
+
+def _totals_in_blocks(
+    df: DataFrame, value: str, order: Sequence[Column], group: Sequence[str], name: str, position: str, block: int
+) -> DataFrame:
+    """:func:`running_totals` of large groups: each block of ``block`` rows
+    starts from the sum of the blocks before it."""
     numbered = dense_positions(df, order, group, position).withColumn(
         "_block", F.floor((F.col(position) - 1) / block)
     )

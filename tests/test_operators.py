@@ -188,6 +188,23 @@ def test_running_totals_carry_over_blocks(spark):
     assert got == want
 
 
+def test_running_totals_deal_out_small_groups_once(spark):
+    from dormetric.operators.numbering import running_totals
+
+    # Groups of one size are summed whole or in blocks; an empty table has neither.
+    data = [(None if i % 40 == 0 else str(i % 40), i // 40, None if i % 7 == 0 else i) for i in range(400)]
+    df = spark.createDataFrame(data, "g string, i int, v int")
+    whole, blocks = (running_totals(df, "v", [F.asc("i")], ["g"], block=n) for n in (10, 9))
+    keyed = lambda out: {(r.g, r.i): r.position for r in out.collect()}
+    assert keyed(whole) == keyed(blocks) == {(g, i): i + 1 for g, i, _ in data}
+    assert {(r.g, r.total) for r in whole.where("i = 9").collect()} == {
+        (g, sum(v or 0 for h, _, v in data if h == g)) for g in {g for g, _, _ in data}
+    }
+    assert running_totals(df.limit(0), "v", [F.asc("i")], ["g"]).isEmpty()
+    ran = whole._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("Exchange hashpartitioning(") == 1, ran
+
+
 def test_overlap_pairs_meet_only_in_the_month_their_overlap_begins(spark):
     year = (dt.date(2023, 1, 1), dt.date(2024, 1, 1))
     df = spark.createDataFrame([(i, 1, *year) for i in range(20)], "id long, room long, date_from date, date_to date")
